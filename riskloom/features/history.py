@@ -2,7 +2,7 @@
 
 Each history table is aggregated before it is joined to anything. The aggregates combine inside
 each task, so an account that holds much of a table sends one row per task to the shuffle, and all
-of them end up partitioned by applicant, which the joins reuse.
+of them end up partitioned by applicant, which the later steps reuse.
 
 Every row counts, repeats included. A mean ratio is the mean of the per-row ratios that exist.
 """
@@ -10,9 +10,11 @@ Every row counts, repeats included. A mean ratio is the mean of the per-row rati
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import columns_except
 from riskloom.functions.numeric import number, safe_divide
 from riskloom.loan_schema import APPLICANT, BUREAU_CREDIT
-from riskloom.operators.joins import salted_lookup
+from riskloom.operators.frames import union_all
+from riskloom.operators.joins import splittable
 from riskloom.sources.tables import Tables
 
 # Monthly statuses of a credit in arrears, from under a month late to written off.
@@ -54,41 +56,37 @@ def _mean_ratio(numerator: str, divisor: str) -> Column:
     return F.avg(safe_divide(number(numerator), number(divisor)))
 
 
-def delinquent_months(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
-    """Months in arrears at other lenders, for the applicants who have any.
-
-    Months carry no applicant and reach one through their credit. Both sides are counted per credit
-    and the counts multiplied, so a credit that is listed many times does not fan out.
-    """
-    months = (
+def _bad_months_per_credit(bureau_balance: DataFrame) -> DataFrame:
+    """Months carry no applicant. Counted per credit, they join to their credits without fan-out."""
+    return splittable(
         bureau_balance.where(F.col("status").cast("string").isin(*DELINQUENT_STATUSES))
         .groupBy(BUREAU_CREDIT)
-        .agg(F.count("*").alias("months"))
+        .agg(F.count("*").alias("bad_months"))
     )
-    listings = bureau.groupBy(BUREAU_CREDIT, APPLICANT).agg(F.count("*").alias("listings"))
+
+
+def delinquent_months(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
+    """Months in arrears at other lenders, for the applicants who have any."""
     return (
-        salted_lookup(listings, months, [BUREAU_CREDIT])
-        .where("months IS NOT NULL")
+        bureau.join(_bad_months_per_credit(bureau_balance), BUREAU_CREDIT)
         .groupBy(APPLICANT)
-        .agg(F.expr("sum(listings * months) AS bureau_balance_bad_month_count"))
+        .agg(F.sum("bad_months").alias("bureau_balance_bad_month_count"))
     )
 
 
 def bureau_features(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
     """Exposure, debt and arrears on credits held at other lenders."""
-    credits = bureau.groupBy(APPLICANT).agg(
+    credits = bureau.join(_bad_months_per_credit(bureau_balance), BUREAU_CREDIT, "left")
+    credit, debt = F.sum(number("amt_credit_sum")), F.sum(number("amt_credit_sum_debt"))
+    return credits.groupBy(APPLICANT).agg(
         F.count("*").alias("bureau_credit_count"),
         F.count_if(F.col("credit_active") == "Active").alias("bureau_active_credit_count"),
-        F.sum(number("amt_credit_sum")).alias("bureau_total_credit_sum"),
-        F.sum(number("amt_credit_sum_debt")).alias("bureau_total_debt_sum"),
+        credit.alias("bureau_total_credit_sum"),
+        debt.alias("bureau_total_debt_sum"),
         F.max(_whole("credit_day_overdue")).alias("bureau_max_days_overdue"),
         F.sum(_whole("cnt_credit_prolong")).alias("bureau_credit_prolong_count"),
-    )
-    debt_ratio = safe_divide("bureau_total_debt_sum", "bureau_total_credit_sum")
-    return (
-        credits.join(delinquent_months(bureau, bureau_balance), APPLICANT, "left")
-        .fillna(0, ["bureau_balance_bad_month_count"])
-        .withColumn("bureau_debt_to_credit_ratio", debt_ratio)
+        F.sum(F.coalesce("bad_months", F.lit(0))).alias("bureau_balance_bad_month_count"),
+        safe_divide(debt, credit).alias("bureau_debt_to_credit_ratio"),
     )
 
 
@@ -140,22 +138,31 @@ def _servicing_features(history: Tables) -> list[DataFrame]:
     ]
 
 
+def _side_by_side(rollups: list[DataFrame]) -> DataFrame:
+    """The full outer join of roll-ups, as one aggregation that needs no sort and no new shuffle."""
+    stacked = union_all(rollups)
+    features = columns_except(stacked, APPLICANT)
+    return stacked.groupBy(APPLICANT).agg(*(F.expr(f"max({name}) AS {name}") for name in features))
+
+
 def payment_behavior_features(history: Tables) -> DataFrame:
     """Instalment, store-loan and card features of everyone who has any of them."""
-    installments, store_loans, cards = _servicing_features(history)
-    return installments.join(store_loans, APPLICANT, "full").join(cards, APPLICANT, "full")
-
-
-def history_features(applicants: DataFrame, history: Tables) -> DataFrame:
-    """``HISTORY_FEATURES`` for each distinct applicant. History of anyone else is ignored."""
-    features = applicants.select(APPLICANT).distinct()
-    for rollup in (
-        bureau_features(history["bureau"], history["bureau_balance"]),
-        previous_application_features(history["previous_application"]),
-        *_servicing_features(history),
-    ):
-        features = features.join(rollup, APPLICANT, "left")
-    return features.fillna(0, HISTORY_COUNTS)
+    return _side_by_side(_servicing_features(history))
+
+
+def with_history(applicants: DataFrame, history: Tables) -> DataFrame:
+    """Add ``HISTORY_FEATURES`` to rows that name an applicant. Others' history is ignored.
+
+    The narrow roll-ups are put together first, so wide application rows are joined only once.
+    """
+    features = _side_by_side(
+        [
+            bureau_features(history["bureau"], history["bureau_balance"]),
+            previous_application_features(history["previous_application"]),
+            *_servicing_features(history),
+        ]
+    )
+    return applicants.join(features, APPLICANT, "left").fillna(0, HISTORY_COUNTS)
 
 
 def history_coverage(applicants: DataFrame, history: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from riskloom.features.application import APPLICATION_FEATURES, with_application_features
-from riskloom.features.history import HISTORY_FEATURES, HISTORY_TYPES, history_features
+from riskloom.features.history import HISTORY_FEATURES, HISTORY_TYPES, with_history
 from riskloom.functions.columns import columns_except
 from riskloom.loan_schema import APPLICANT, APPLICATION_SCHEMA, LABEL, LABELLED, UNLABELLED
 from riskloom.sources.tables import Tables
@@ -32,14 +32,6 @@ def applicant_ids(tables: Tables) -> DataFrame:
     return tables[LABELLED].select(APPLICANT).union(tables[UNLABELLED].select(APPLICANT)).distinct()
 
 
-def with_history(applications: DataFrame, history: Tables) -> DataFrame:
-    """Add the history features.
-
-    The narrow roll-ups are joined to each other first, so the wide rows are joined only once.
-    """
-    return applications.join(history_features(applications, history), APPLICANT, "left")
-
-
 def feature_matrix(applications: DataFrame, history: Tables) -> DataFrame:
     """The id, the raw columns and ``ENGINEERED_FEATURES``, one row per application.
 

@@ -44,7 +44,7 @@ def holdout_report(
     """Score the holdout once, store the analyses of its errors, and return the summary row."""
     if columns_except(data.holdout, APPLICANT, LABEL, "split") != data.pool.features:
         raise DataCheckError("the holdout's features differ from the pool's in name or order")
-    facts = ["split", APPLICANT, LABEL, PROBABILITY, "code_gender"]
+    facts = [APPLICANT, LABEL, PROBABILITY, "code_gender"]
     cases = cut_lineage(
         model.transform(data.holdout).select(*facts, *error_analysis.EXPLANATORY_COLUMNS)
     )
@@ -52,7 +52,7 @@ def holdout_report(
 
     def summary() -> DataFrame:
         validated = F.lit(cv_roc_auc).cast("double")
-        return group_metrics(cases, ["split"], LABEL, PROBABILITY, PLAIN_THRESHOLD).select(
+        return group_metrics(cases, [], LABEL, PROBABILITY, PLAIN_THRESHOLD).select(
             F.col("case_count").alias("holdout_rows"),
             *("positive_count", "positive_rate", "roc_auc", "average_precision"),
             validated.alias("cv_roc_auc"),

@@ -110,32 +110,34 @@ class ModelRegistry:
         stored = self._save(model)
         self.refresh()
         version = max(self.versions, default=0) + 1
-        self.versions[version] = dict.fromkeys(_COLUMN_TYPES) | stored
-        self.versions[version].update(
+        entry = dict.fromkeys(_COLUMN_TYPES) | stored
+        entry.update(
             model_version=version, registered_at=_now(), parameters=parameters, metrics=metrics
         )
-        self._commit()
+        self._commit({version: entry})
         return version
 
     def promote(self, version: int) -> None:
         """Put a version into production from now on. Promoting an older one rolls back."""
         self.refresh()
-        entry = self._entry(version)
         just_after = [moment + timedelta(microseconds=1) for moment, _ in self.promotions()]
-        if entry["promoted_at"]:
-            entry["earlier_promotions"] = [*(entry["earlier_promotions"] or ()), entry["promoted_at"]]
-        entry["promoted_at"] = max([_now(), *just_after])
-        self._commit()
+        promotion = {
+            "promoted_at": max([_now(), *just_after]),
+            "earlier_promotions": [moment for moment, of in self.promotions() if of == version],
+        }
+        self._commit({version: self._entry(version) | promotion})
 
     def copy_to(self, location: str) -> "ModelRegistry":
         """Start a new registry with the same versions and promotions."""
         copy = ModelRegistry(self.spark, location)
         if copy.versions:
             raise DataCheckError(f"there is a registry at {location} already")
-        for version, entry in self.versions.items():
-            stored = copy._save(self.load(version)) if entry["artifact"] else {}
-            copy.versions[version] = entry | stored
-        copy._commit()
+        copy._commit(
+            {
+                version: entry | (copy._save(self.load(version)) if entry["artifact"] else {})
+                for version, entry in self.versions.items()
+            }
+        )
         return copy
 
     def _entry(self, version: int) -> dict:
@@ -156,14 +158,17 @@ class ModelRegistry:
         model.save(f"{self.location}/{artifact}")
         return {"artifact": artifact}
 
-    def _commit(self) -> None:
+    def _commit(self, changes: dict[int, dict]) -> None:
+        """Store the table with these entries added or replaced. They count only once stored."""
         self._require_writable()
+        versions = self.versions | changes
         table = local_table(
             self.spark,
-            [[entry[column] for column in _COLUMN_TYPES] for entry in self.versions.values()],
+            [[entry[column] for column in _COLUMN_TYPES] for entry in versions.values()],
             ", ".join(map(" ".join, _COLUMN_TYPES.items())),
         )
         store_table(table.coalesce(1), self.location)
+        self.versions = versions
 
     def _require_writable(self) -> None:
         if holds_plain_data(self.spark, self.location):

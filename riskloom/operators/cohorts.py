@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.defaults import PLAIN_THRESHOLD
 from riskloom.functions import sql_text
 from riskloom.operators.ranking import ranking_quality
-from riskloom.operators.thresholds import confusion
+from riskloom.operators.thresholds import with_rates
 
 # Per kind of error: its cohort, and the scores that make it borderline or confident.
 _ERROR_BANDS = {
@@ -77,9 +77,11 @@ def error_confidence_bands(cases: DataFrame, by: Sequence[str], score: str) -> D
 def group_metrics(
     cases: DataFrame, by: Sequence[str], label: str, score: str, threshold: float
 ) -> DataFrame:
-    """Ranking quality and decision quality of each group, side by side."""
-    ranking = ranking_quality(cases, by, label, score).drop("case_count", "positive_count")
-    decisions = confusion(cases, by, label, score, threshold)
-    return decisions.join(ranking, list(by)).withColumn(
-        "positive_rate", F.col("positive_count") / F.col("case_count")
-    )
+    """Ranking quality and decision quality of each group, from one pass over the cases."""
+
+    def flagged(count: str) -> Column:
+        return F.sum(F.when(F.col("score") >= threshold, F.expr(count)).otherwise(0))
+
+    decisions = flagged("pos + neg").alias("flagged_count"), flagged("pos").alias("tp")
+    metrics = with_rates(ranking_quality(cases, by, label, score, *decisions))
+    return metrics.withColumn("positive_rate", F.try_divide("positive_count", "case_count"))

@@ -11,6 +11,15 @@ SALT_COUNT = 1024
 MAX_BROADCAST_GROUPS = 100_000
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined on its own key by rows in which that key may be hot.
+
+    Adaptive execution splits a hot partition only when both sides of a join come straight from a
+    shuffle. An aggregate would bring its partitioning along instead, so it is made to give that up.
+    """
+    return aggregate.hint("rebalance")
+
+
 def salted_lookup(
     probes: DataFrame,
     table: DataFrame,

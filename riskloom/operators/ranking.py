@@ -6,7 +6,7 @@ time, so it is not used. Cases need a 0/1 label and a score that is neither null
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.running_totals import running_totals
@@ -18,11 +18,16 @@ _SKETCH_ACCURACY = 10_000
 SKETCHED_AUC_ERROR = 0.002
 
 
-def ranking_quality(cases: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+def ranking_quality(
+    cases: DataFrame, by: Sequence[str], label: str, score: str, *more_figures: Column
+) -> DataFrame:
     """``case_count``, ``positive_count`` and the exact ``roc_auc`` and ``average_precision``.
 
     Tied scores count half in the ROC-AUC and enter the precision curve together. The ROC-AUC is
     null unless both classes occur, and the average precision is null without positives.
+
+    ``more_figures`` are further aggregates over each distinct ``score`` and its numbers of
+    positives and negatives, ``pos`` and ``neg``.
     """
     counts = cases.groupBy(*by, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
@@ -38,6 +43,7 @@ def ranking_quality(cases: DataFrame, by: Sequence[str], label: str, score: str)
             F.expr("coalesce(sum(pos), 0) AS positive_count"),
             F.expr(f"try_divide({wins}, double(sum(pos)) * sum(neg)) AS roc_auc"),
             F.expr(f"try_divide(sum(pos * {precision}), sum(pos)) AS average_precision"),
+            *more_figures,
         )
     )
 

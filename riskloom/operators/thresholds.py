@@ -41,7 +41,7 @@ def decide(rows: DataFrame, threshold: float = OPERATING_THRESHOLD) -> DataFrame
     )
 
 
-def _with_rates(counts: DataFrame) -> DataFrame:
+def with_rates(counts: DataFrame) -> DataFrame:
     """Derive the confusion matrix and its rates from cases, positives, flags and ``tp``."""
     tp, flagged, positives, cases = map(
         F.col, ("tp", "flagged_count", "positive_count", "case_count")
@@ -64,7 +64,7 @@ def confusion(
 ) -> DataFrame:
     """The confusion matrix, precision, recall, F1 and flagged rate of each group."""
     positive, flagged = F.col(label) == 1, F.col(score) >= threshold
-    return _with_rates(
+    return with_rates(
         cases.groupBy(*by).agg(
             F.count("*").alias("case_count"),
             F.count_if(positive).alias("positive_count"),
@@ -102,7 +102,7 @@ def threshold_sweep(
             F.expr("sum(if(reached >= tick, positives, 0)) AS tp"),
         )
     )
-    return _with_rates(counts).withColumn("threshold", F.col("tick") / grid.scale)
+    return with_rates(counts).withColumn("threshold", F.col("tick") / grid.scale)
 
 
 def mark_recall_floor(

@@ -65,7 +65,7 @@ def historical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history features of every known applicant: counts are 0 without history, others null."""
     tables = read_tables(spark, data_dir, LOAN_TABLES)
     applicants = matrix.applicant_ids(tables)
-    features = history.history_features(applicants, tables)
+    features = history.with_history(applicants, tables)
     return require_grain(features, applicants, APPLICANT, "the history features")
 
 
