@@ -11,6 +11,7 @@ from riskloom.functions.columns import require_columns
 from riskloom.loan_schema import APPLICANT, APPLICATION_TABLES, LOAN_KEYS
 from riskloom.operators import integrity
 from riskloom.operators.comparison import compare_category_shares, compare_columns
+from riskloom.operators.duplicates import duplicate_rows
 from riskloom.operators.profiling import column_profile, top_values
 from riskloom.sources.csv_files import read_csv_text, store_csv
 from riskloom.sources.scratch import cut_lineage
@@ -68,7 +69,7 @@ def build_profiles(tables: Tables, keys: integrity.DeclaredKeys) -> DataFrame:
         findings = _sorted_list(*links.drop("table_name").columns)
         return links.groupBy("table_name").agg(findings.alias("foreign_keys"))
 
-    builders = [lambda: integrity.duplicate_rows(tables), columns]
+    builders = [lambda: duplicate_rows(tables), columns]
     builders += [primary_keys] if keys.primary else []
     builders += [foreign_keys] if keys.foreign else []
     profiles, *sections = map_concurrently(spark, lambda build: cut_lineage(build()), builders)

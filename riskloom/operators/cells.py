@@ -11,19 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
+from riskloom.functions.numeric import number
 from riskloom.sources.tables import local_table
 
 
+def _packed(rows: DataFrame, columns: Sequence[str], data_type: str) -> str:
+    types = dict(rows.dtypes)
+    values = (
+        sql_text.name(c) if types.get(c) == data_type else f"{data_type}({sql_text.name(c)})"
+        for c in columns
+    )
+    return sql_text.array(values, data_type)
+
+
 def typed_cells(
     rows: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``keep``, ``position`` and ``value``, cast to ``data_type``. NaN becomes null."""
-    if data_type == "double":
-        values = map(sql_text.number, columns)
-    else:
-        values = (f"CAST({sql_text.name(column)} AS {data_type})" for column in columns)
-    packed = rows.selectExpr(*keep, f"{sql_text.array(values, data_type)} AS _values")
-    return packed.selectExpr(*keep, "posexplode(_values) AS (position, value)")
+    """``keep``, ``position`` and ``value`` as a bigint, double or string. NaN becomes null."""
+    packed = rows.selectExpr(*keep, f"{_packed(rows, columns, data_type)} AS _values")
+    cells = packed.selectExpr(*keep, "posexplode(_values) AS (position, value)")
+    return cells.withColumn("value", number("value")) if data_type == "double" else cells
 
 
 def mixed_cells(
@@ -35,14 +42,14 @@ def mixed_cells(
     """
     packed = rows.selectExpr(
         *keep,
-        f"{sql_text.array(map(sql_text.number, numeric), 'double')} AS _numbers",
-        f"{sql_text.array(map(sql_text.text, text), 'string')} AS _texts",
+        f"{_packed(rows, numeric, 'double')} AS _numbers",
+        f"{_packed(rows, text, 'string')} AS _texts",
     )
     positions = sql_text.array(map(str, range(len(numeric) + len(text))), "int")
     return packed.selectExpr("*", f"explode({positions}) AS position").selectExpr(
         *keep,
         "position",
-        "get(_numbers, position) AS value",
+        "nanvl(get(_numbers, position), NULL) AS value",
         f"get(_texts, position - {len(numeric)}) AS category",
     )
 

@@ -1,4 +1,4 @@
-"""Data checks: duplicates, keys, the grain of a result, placeholders and dates in the future."""
+"""Data checks: keys, the grain of a result, placeholders and dates in the future."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -47,29 +47,6 @@ class DeclaredKeys:
         )
 
 
-def duplicate_rows(tables: Tables) -> DataFrame:
-    """Rows, distinct rows and their difference per table. NaN equals null."""
-
-    def tally(name: str, table: DataFrame) -> DataFrame:
-        values = (
-            sql_text.number(column) if kind in ("float", "double") else sql_text.name(column)
-            for column, kind in table.dtypes
-        )
-        comparable = table.selectExpr(*(f"{value} AS c{i}" for i, value in enumerate(values)))
-        return (
-            comparable.groupBy(*comparable.columns)
-            .count()
-            .selectExpr(
-                f"{sql_text.text_literal(name)} AS table_name",
-                "coalesce(sum(count), 0) AS row_count",
-                "count(*) AS distinct_row_count",
-                "coalesce(sum(count - 1), 0) AS duplicate_row_count",
-            )
-        )
-
-    return union_all(tally(name, table) for name, table in tables.items())
-
-
 def primary_key_check(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
     """Per table, the number of key values that occur in more than one row."""
     repeated = F.count_if(F.col("count") > 1)

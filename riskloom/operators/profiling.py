@@ -20,7 +20,7 @@ MAX_CARDINALITY_FOR_TOP_VALUES = 100
 
 # Scans of at most this many columns stay within Spark's limits for generated code and for
 # keeping sketches in memory. On columnar files they read no byte twice.
-_COLUMNS_PER_SCAN = 64
+_COLUMNS_PER_SCAN = 48
 # 2^14 registers give a standard error of 0.8% in distinct counts.
 _SKETCH_BITS = 14
 # The rank of an approximate median is off by at most one part in this many.

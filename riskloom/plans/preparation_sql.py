@@ -18,7 +18,7 @@ def _numbers(source: str, columns: list[str]) -> str:
     return f"""
     numbers AS ({number_cells(source, columns, _KEYS)}),
     filled AS (
-        SELECT {_KEYS}, feature, place, coalesce(value, middle) AS value
+        SELECT {_KEYS}, feature, place, if(middle IS NULL, NULL, coalesce(value, middle)) AS value
         FROM numbers JOIN (
             SELECT place, median(value) FILTER (is_labelled) AS middle FROM numbers GROUP BY place
         ) USING (place)),
@@ -38,7 +38,7 @@ _TEXTS = f"""
         FROM texts WHERE is_labelled AND value IS NOT NULL GROUP BY feature, place, value),
     completed AS (
         SELECT sk_id_curr, place, coalesce(value, category) AS value
-        FROM texts LEFT JOIN (FROM vocabulary WHERE is_default) USING (place)),
+        FROM texts JOIN (FROM vocabulary WHERE is_default) USING (place)),
     indicators AS (
         SELECT sk_id_curr, list((value = category)::INT ORDER BY place, category) AS indicators,
             (count(DISTINCT place) - count(*) FILTER (value = category))::INT AS unseen_count

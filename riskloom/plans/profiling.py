@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs import profiling as jobs
 from riskloom.loan_schema import APPLICATION_TABLES, LABEL, LOAN_KEYS, LOAN_TABLES
-from riskloom.operators import comparison, integrity, profiling
+from riskloom.operators import comparison, duplicates, integrity, profiling
 from riskloom.operators.frames import report_rank
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import Tables, read_tables
@@ -42,7 +42,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of fully repeated rows in each table."""
-    return integrity.duplicate_rows(_loan_tables(spark, data_dir))
+    return duplicates.duplicate_rows(_loan_tables(spark, data_dir))
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("is_numeric")).alias("categorical_count"),
     )
     return (
-        integrity.duplicate_rows(tables)
+        duplicates.duplicate_rows(tables)
         .join(kinds, "table_name")
         .join(integrity.primary_key_check(tables, LOAN_KEYS.primary), "table_name", "left")
         .select(

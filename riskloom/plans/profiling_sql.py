@@ -1,6 +1,6 @@
 """The profiling queries in DuckDB SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from riskloom.loan_schema import APPLICATION_TABLES, LOAN_KEYS, LOAN_TABLES
 
@@ -15,24 +15,29 @@ _COLUMNS = """(
     FROM information_schema.columns)"""
 
 
-def cells(tables: Iterable[str]) -> str:
-    """Every cell with its column, as ``text`` and, in a numeric column, also as ``number``."""
+def cells(tables: Sequence[str]) -> str:
+    """Every cell with its column, as ``text`` and, in a numeric column, also as ``number``.
+
+    A column of an empty table gets one row, whose ``is_cell`` is null.
+    """
     unpivoted = _stacked(
-        f"""SELECT '{table}' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+        f"""SELECT '{table}' AS table_name, true AS is_cell, *
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))"""
         for table in tables
     )
     return f"""(
-        SELECT table_name, column_name, ordinal, data_type,
-            if(data_type = 'string', NULL, nullif(try_cast(cell AS DOUBLE), 'nan') + 0) AS number,
+        SELECT table_name, column_name, ordinal, data_type, is_cell,
+            if(data_type = 'string', NULL, nullif(try_cast(cell AS DOUBLE), 'nan')) AS number,
             if(data_type = 'double', if(number = 0, '0', number::VARCHAR), cell) AS text
-        FROM ({unpivoted}) JOIN {_COLUMNS} USING (table_name, column_name))"""
+        FROM {_COLUMNS} LEFT JOIN ({unpivoted}) USING (table_name, column_name)
+        WHERE table_name IN {list(tables)})"""
 
 
 PROFILE_TABLES = f"""
-SELECT table_name, column_name, ordinal, data_type, count(*) AS row_count,
-    count(*) - count(text) AS null_count,
-    ((2000000 * null_count + row_count) // (2 * row_count)) / 10000 AS null_pct,
+SELECT table_name, column_name, ordinal, data_type, count(is_cell) AS row_count,
+    row_count - count(text) AS null_count,
+    ((2000000 * null_count + row_count) // nullif(2 * row_count, 0)) / 10000 AS null_pct,
     count(DISTINCT text) AS distinct_count, min(number) AS min_value, max(number) AS max_value,
     avg(number) AS mean_value, median(number) AS median_value
 FROM {cells(LOAN_TABLES)} GROUP BY table_name, column_name, ordinal, data_type"""
@@ -136,7 +141,7 @@ FROM train FULL JOIN test USING (column_name)"""
 
 _SIDE_FIGURES = {
     "count": "count(text)",
-    "nulls": "count(if(text IS NULL, 1, NULL))",
+    "nulls": "count(if(text IS NULL, is_cell, NULL))",
     "distinct": "count(DISTINCT text)",
     "mean": "avg(number)",
     "std": "stddev_samp(number)",

@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so wide stages are better off without fusing.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat the same wide plans per fold and per batch; the default of 100 evicts them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression dominates planning on 150-column tables.

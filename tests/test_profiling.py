@@ -9,6 +9,7 @@ import pytest
 from riskloom.errors import DataCheckError, MissingInputError
 from riskloom.jobs.profiling import profile_tables, write_dictionary, write_scorecard
 from riskloom.operators import comparison, integrity, profiling
+from riskloom.operators.duplicates import duplicate_rows
 from riskloom.operators.integrity import DeclaredKeys, ForeignKey
 from riskloom.sources.tables import local_table, table_path
 from tests.helpers import by_key
@@ -93,9 +94,19 @@ def test_top_values_stop_at_the_cardinality_limit(spark):
     assert [top["just_enough", rank][3:] for rank in (1, 2, 3)] == [(None, 50), ("50", 5), ("51", 5)]
 
 
-def test_duplicates_and_keys(tables):
-    duplicates = by_key(integrity.duplicate_rows(tables), "table_name")
-    assert (duplicates["loans"][1:], duplicates["empty"][1:]) == ((6, 4, 2), (0, 0, 0))
+@pytest.mark.parametrize("max_suspects", [0, 100], ids=["whole_table", "suspects_only"])
+def test_duplicate_rows(spark, tables, max_suspects):
+    same_hash = local_table(spark, [(1, None), (None, 1)], "a bigint, b bigint")
+    counts = duplicate_rows({**tables, "same_hash": same_hash}, max_suspects)
+    assert sorted(counts.collect()) == [
+        ("empty", 0, 0, 0),
+        ("loans", 6, 4, 2),
+        ("people", 4, 4, 0),
+        ("same_hash", 2, 2, 0),
+    ]
+
+
+def test_primary_and_foreign_keys(tables):
     keys = by_key(integrity.primary_key_check(tables, KEYS.among(tables).primary), "table_name")
     assert (keys["people"][2:], keys["loans"][2:]) == ((0, True), (2, False))
     links = by_key(integrity.foreign_key_orphans(tables, KEYS), "table_name")
