@@ -54,10 +54,10 @@ def holdout_report(
         validated = F.lit(cv_roc_auc).cast("double")
         return group_metrics(cases, [], LABEL, PROBABILITY, PLAIN_THRESHOLD).select(
             F.col("case_count").alias("holdout_rows"),
-            *("positive_count", "positive_rate", "roc_auc", "average_precision"),
+            "positive_count", "positive_rate", "roc_auc", "average_precision",
             validated.alias("cv_roc_auc"),
             (F.col("roc_auc") - validated).alias("gap"),
-            *("tn", "fp", "fn", "tp"),
+            "tn", "fp", "fn", "tp",
         )
 
     reports = {

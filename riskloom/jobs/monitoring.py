@@ -65,7 +65,7 @@ def check_prediction_drift(spark: SparkSession, tables_dir: str, registry_path:
         .fillna(0, ["baseline_count", "current_count"])
         .select(
             F.lit(version).cast("bigint").alias("model_version"),
-            *("baseline_count", "current_count", "baseline_mean", "current_mean", "distance"),
+            "baseline_count", "current_count", "baseline_mean", "current_mean", "distance",
             F.col(drift.WASSERSTEIN).alias("drift_score"),
             drift.is_drifted(drift.WASSERSTEIN).alias("is_drifted"),
         )

@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV of applicant ids. An id that is not a whole number becomes null."""
-    lines = read_csv_text(spark, current_path(spark, path, "id list"))
+    lines = read_csv_text(spark, current_path(spark, path, "id list"), strict=False)
     require_columns(lines, [APPLICANT], path)
     # Spreadsheets write the ids of a column with gaps as "123.0".
     digits = F.regexp_extract(APPLICANT, r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
@@ -137,6 +137,6 @@ def review_versions(
         .select(
             "model_version",
             F.col("model_version").eqNullSafe(production).alias("is_production"),
-            *("roc_auc", "precision", "recall", "flagged_rate", "newly_flagged", "newly_passed"),
+            "roc_auc", "precision", "recall", "flagged_rate", "newly_flagged", "newly_passed",
         )
     )

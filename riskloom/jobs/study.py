@@ -14,10 +14,10 @@ from riskloom.jobs import evaluation, experiments
 from riskloom.jobs.training import ModellingData
 from riskloom.ml.classifiers import BoostedTrees, Candidate, Logistic, TrainingSet
 from riskloom.ml.explanation import coefficients
+from riskloom.ml.persistence import store_model
 from riskloom.ml.search import THOROUGH_SEARCH, SearchResult, SearchSpace, random_search
 from riskloom.operators.splitting import POOL
 from riskloom.sources.csv_files import store_csv
-from riskloom.sources.snapshots import new_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,7 @@ def _freeze(data: ModellingData, untuned: Finalist, tuned: Finalist, output_dir:
     }
     store_csv(experiments.gap_report(spark, roc_aucs), f"{output_dir}/overfit_gaps")
     frozen = tuned if tuned.cv_roc_auc - untuned.cv_roc_auc >= MIN_TUNING_GAIN else untuned
-    with new_snapshot(spark, f"{output_dir}/model") as path:
-        frozen.model.save(path)
+    store_model(spark, frozen.model, f"{output_dir}/model")
     log.info("froze %s: %s", frozen.id, frozen.candidate)
     return frozen
 

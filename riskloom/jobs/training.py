@@ -13,6 +13,7 @@ from riskloom.features.matrix import feature_columns, feature_matrix, raw_column
 from riskloom.jobs.splits import read_split
 from riskloom.loan_schema import APPLICANT, HISTORY_TABLES, LABEL, LABELLED
 from riskloom.ml.classifiers import FINAL_MODEL, PROBABILITY, Candidate, TrainingSet
+from riskloom.ml.persistence import load_model, store_model
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.validation import Experiment, Folds
 from riskloom.operators.integrity import require_grain
@@ -97,11 +98,11 @@ def train_final_model(
 ) -> DataFrame:
     """Fit the final model on the development pool and save it with its preprocessing.
 
-    ``model_path`` must be new. Returns the predictions of the model as loaded back from there.
+    Returns the predictions of the model as loaded back from ``model_path``.
     """
     data = ModellingData.load(spark, tables_dir, split_path)
-    data.fit(candidate).save(model_path)
-    return data.predictions(PipelineModel.load(model_path))
+    store_model(spark, data.fit(candidate), model_path)
+    return data.predictions(load_model(spark, model_path))
 
 
 def register_candidate(

@@ -96,7 +96,7 @@ def learn_numeric_rules(rows: DataFrame, columns: Sequence[str]) -> list[Numeric
 
 
 def learn_category_rules(rows: DataFrame, columns: Sequence[str]) -> list[CategoryRule]:
-    """The sorted categories and the commonest one, for each column that has values."""
+    """For each column with values: its sorted categories and the commonest, the first on ties."""
     counts = value_counts(rows, columns, "string").where("value IS NOT NULL")
     seen = counts.limit(MAX_CATEGORIES + 1).collect()
     if len(seen) > MAX_CATEGORIES:
@@ -107,7 +107,8 @@ def learn_category_rules(rows: DataFrame, columns: Sequence[str]) -> list[Catego
     rules = []
     for position, group in groupby(sorted(seen), key=lambda row: row.position):
         frequency = {value: count for _, value, count in group}
-        rules.append(CategoryRule(columns[position], [*frequency], max(frequency, key=frequency.get)))
+        commonest = max(frequency, key=frequency.get)
+        rules.append(CategoryRule(columns[position], list(frequency), commonest))
     return rules
 
 

@@ -44,5 +44,6 @@ def duplicate_rows(tables: Tables, max_suspects: int = MAX_BROADCAST_HASHES) ->
     return local_table(
         spark,
         map_concurrently(spark, tally, tables),
-        "table_name string, row_count bigint, distinct_row_count bigint, duplicate_row_count bigint",
+        "table_name string, row_count bigint, "
+        "distinct_row_count bigint, duplicate_row_count bigint",
     )

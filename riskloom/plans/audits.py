@@ -41,8 +41,8 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution summary of each row-level feature."""
     rows = application.with_application_features(read_table(spark, data_dir, LABELLED))
     return describe(rows, application.APPLICATION_FEATURES).selectExpr(
-        *("column_name AS feature", "value_count", "mean_value", "std_value"),
-        *("min_value", "q1", "median_value", "q3", "max_value"),
+        "column_name AS feature", "value_count", "mean_value", "std_value",
+        "min_value", "q1", "median_value", "q3", "max_value",
     )
 
 

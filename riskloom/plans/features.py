@@ -11,6 +11,7 @@ from riskloom.features.application import (
 from riskloom.functions.columns import columns_except
 from riskloom.jobs.feature_store import build_feature_store
 from riskloom.loan_schema import APPLICANT, APPLICATION_TABLES, LOAN_TABLES, SERVICING_TABLES
+from riskloom.operators.frames import union_all
 from riskloom.operators.integrity import require_grain
 from riskloom.plans.layout import feature_lists
 from riskloom.sources.scratch import scratch_folder
@@ -19,6 +20,16 @@ from riskloom.sources.tables import read_table, read_tables
 _BUREAU_TABLES = ("bureau", "bureau_balance")
 
 
+def applicant_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every known applicant, labelled or not, once."""
+    return matrix.applicant_ids(read_tables(spark, data_dir, APPLICATION_TABLES))
+
+
+def union_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All applications in one table, with a null label where the outcome is not known yet."""
+    return union_all(read_tables(spark, data_dir, APPLICATION_TABLES).values())
+
+
 def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's affordability ratios, age and employment, beside their sources."""
     applications = matrix.all_applications(read_tables(spark, data_dir, APPLICATION_TABLES))
@@ -51,8 +62,8 @@ def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.credit_card_features(read_table(spark, data_dir, "credit_card_balance"))
 
 
-def store_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's worst arrears on store and cash loans."""
+def pos_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's worst arrears on point-of-sale and cash loans."""
     return history.store_loan_features(read_table(spark, data_dir, "pos_cash_balance"))
 
 

@@ -58,7 +58,13 @@ APPLICATIONS = """(
     SELECT * EXCLUDE (target), true AS is_labelled FROM application_train
     UNION ALL BY NAME SELECT *, false AS is_labelled FROM application_test)"""
 
-BASIC_FEATURES = with_ratios(f"(SELECT sk_id_curr, {', '.join(SOURCE_COLUMNS)} FROM {APPLICATIONS})")
+APPLICANT_SPINE = f"SELECT DISTINCT sk_id_curr FROM {APPLICATIONS}"
+
+UNION_APPLICATIONS = "FROM application_train UNION ALL BY NAME FROM application_test"
+
+BASIC_FEATURES = with_ratios(
+    f"(SELECT sk_id_curr, {', '.join(SOURCE_COLUMNS)} FROM {APPLICATIONS})"
+)
 
 DELINQUENT_MONTHS = """
 SELECT sk_id_curr, count(*) AS bureau_balance_bad_month_count
@@ -98,12 +104,12 @@ SELECT sk_id_curr, max(sk_dpd) AS cc_max_dpd,
     avg({_ratio("amt_balance", "amt_credit_limit_actual")}) AS cc_mean_utilization
 FROM credit_card_balance GROUP BY ALL"""
 
-STORE_LOAN_FEATURES = """
+POS_FEATURES = """
 SELECT sk_id_curr, max(sk_dpd) AS pos_max_dpd FROM pos_cash_balance GROUP BY ALL"""
 
 PAYMENT_BEHAVIOR_FEATURES = f"""
 SELECT * FROM ({INSTALLMENT_FEATURES})
-FULL JOIN ({STORE_LOAN_FEATURES}) USING (sk_id_curr)
+FULL JOIN ({POS_FEATURES}) USING (sk_id_curr)
 FULL JOIN ({CREDIT_CARD_FEATURES}) USING (sk_id_curr)"""
 
 _ZERO_FILLED = ", ".join(
@@ -112,7 +118,7 @@ _ZERO_FILLED = ", ".join(
 )
 HISTORICAL_FEATURES = f"""
 SELECT sk_id_curr, {_ZERO_FILLED}
-FROM (SELECT DISTINCT sk_id_curr FROM {APPLICATIONS})
+FROM ({APPLICANT_SPINE})
 LEFT JOIN ({BUREAU_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({PREVIOUS_APPLICATION_FEATURES}) USING (sk_id_curr)
 LEFT JOIN ({PAYMENT_BEHAVIOR_FEATURES}) USING (sk_id_curr)"""

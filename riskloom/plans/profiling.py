@@ -22,8 +22,8 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an exact profile of each loan table and show its figures per column."""
     profiles = jobs.profile_tables(spark, data_dir, scratch_folder(spark, "profiles"), LOAN_TABLES)
     return profiles.select("table_name", "row_count", F.inline("columns")).select(
-        *("table_name", "column_name", "ordinal", "data_type"),
-        *("row_count", "null_count", "null_pct", "distinct_count"),
+        "table_name", "column_name", "ordinal", "data_type",
+        "row_count", "null_count", "null_pct", "distinct_count",
         *jobs.NUMERIC_FIGURES,
     )
 
@@ -86,7 +86,7 @@ def categorical_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         profiling.text_cardinality(_loan_tables(spark, data_dir))
         .select(
             rank.alias("cardinality_rank"),
-            *("table_name", "column_name", "distinct_count"),
+            "table_name", "column_name", "distinct_count",
             profiling.has_top_values().alias("has_top_values"),
         )
         .where(F.col("cardinality_rank") <= WIDEST_CATEGORY_COUNT)
@@ -109,8 +109,8 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "table_name",
             report_rank(F.desc("row_count"), "table_name").alias("size_rank"),
-            *("row_count", "column_count", "numeric_count", "categorical_count"),
-            *("key_column", "is_unique", "duplicate_row_count"),
+            "row_count", "column_count", "numeric_count", "categorical_count",
+            "key_column", "is_unique", "duplicate_row_count",
         )
     )
 
@@ -118,8 +118,8 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile whose distinct counts and medians are close estimates."""
     return profiling.sketched_column_profile(_loan_tables(spark, data_dir)).select(
-        *("table_name", "column_name", "row_count", "null_count", "approx_distinct"),
-        *("min_value", "max_value", "mean_value", "approx_median"),
+        "table_name", "column_name", "row_count", "null_count", "approx_distinct",
+        "min_value", "max_value", "mean_value", "approx_median",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
+from riskloom.sources.csv_records import has_quoted_line_break, read_records
 from riskloom.sources.snapshots import new_snapshot
 
 CSV_OPTIONS = {
@@ -16,6 +17,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The largest file that a single task is asked to parse.
+MAX_UNSPLIT_BYTES = 512 * 2**20
+
 # Column types from the narrowest to the widest, and how values of the first two are written.
 _TYPES = ("bigint", "double", "string")
 _INTEGER = r"^[+-]?[0-9]+\z"
@@ -37,19 +41,28 @@ def store_csv(rows: DataFrame, location: str) -> DataFrame:
     return reader.schema(rows.schema).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", strict: bool = True
+) -> DataFrame:
     """Read a CSV file, or a folder of parts, with every column as text and empty text as null.
 
-    Spark can cut a file into parallel splits only if no record spans lines. A quick parallel scan
-    looks for such a record, and only then is each file parsed from its start.
+    Files in which no record spans lines are read in parallel splits. Otherwise each file takes one
+    task, unless one is too large for that; then records are first put together from their lines.
+    With ``strict``, a record with too many or too few fields is an error.
     """
-    reader = spark.read.options(**CSV_OPTIONS, encoding=encoding, enforceSchema=False)
-    return reader.csv(path, multiLine=_has_quoted_line_break(spark, path))
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    options = CSV_OPTIONS | {"mode": "FAILFAST" if strict else "PERMISSIVE"}
+    spans_lines = has_quoted_line_break(spark, path)
+    reader = spark.read.options(**options, encoding=encoding, enforceSchema=False)
+    rows = reader.csv(path, multiLine=spans_lines)
+    if not spans_lines or _largest_file_size(spark, path) <= MAX_UNSPLIT_BYTES:
+        return rows
+    columns = ", ".join(f"{sql_text.name(column)} string" for column in rows.columns)
+    fields = F.from_csv("record", columns, options).alias("fields")
+    return read_records(spark, path, encoding).select(fields).select("fields.*")
+
+
+def _largest_file_size(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
 
 
 def infer_types(text_rows: DataFrame) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, where losing an executor cannot lose them."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
 import uuid

@@ -61,7 +61,7 @@ def _weekly_drift(counts: DataFrame, weeks: list[date], baseline: DataFrame) ->
         union_all(per_week(counts, weeks, compare))
         .where("current_count > 0")
         .select(
-            *("model_name", "week_start", "current_count", "current_mean"),
+            "model_name", "week_start", "current_count", "current_mean",
             F.col(drift.WASSERSTEIN).alias("drift_score"),
             drift.is_drifted(drift.WASSERSTEIN).alias("is_drifted"),
         )

@@ -95,7 +95,8 @@ def test_wide_applications_are_joined_once(spark, tiny_data, many_partitions):
 
 
 def test_top_values_are_cut_before_they_are_gathered(spark, tiny_data):
-    assert re.search(r"WindowGroupLimit.*Partial", final_plan(profiling.top_values(spark, tiny_data)))
+    plan = final_plan(profiling.top_values(spark, tiny_data))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 def test_payloads_are_parsed_once_and_not_shuffled(spark, tiny_data):

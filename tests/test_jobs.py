@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskloom import cli
@@ -21,11 +20,12 @@ from riskloom.jobs.scoring import review_versions
 from riskloom.jobs.study import run_study
 from riskloom.loan_schema import LABELLED, LOAN_TABLES, UNLABELLED
 from riskloom.ml.classifiers import Prior
+from riskloom.ml.persistence import load_model
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.scorecard import Scorecard
 from riskloom.ml.search import SearchSpace
 from riskloom.sources.csv_files import write_csv
-from riskloom.sources.snapshots import latest_snapshot, load_table, store_table
+from riskloom.sources.snapshots import load_table, store_table
 from riskloom.sources.tables import local_table, read_table, read_tables, table_path
 from tests.helpers import brute_force_auc, by_key
 
@@ -83,9 +83,14 @@ def test_study_freezes_one_model_and_stores_its_evidence(
     labels, scores = ([float(line[c]) for line in holdout] for c in ("y_true", "y_probability"))
     assert len(holdout) == 32
     assert final.holdout_roc_auc == pytest.approx(brute_force_auc(labels, scores))
-    sizes = {"thresholds": 51, "overfit_gaps": 2, "holdout/false_negatives": 9, "holdout/genders": 2}
+    sizes = {
+        "thresholds": 51,
+        "overfit_gaps": 2,
+        "holdout/false_negatives": 9,
+        "holdout/genders": 2,
+    }
     assert {name: len(stored_lines(tmp_path / name)) for name in sizes} == sizes
-    assert PipelineModel.load(latest_snapshot(spark, f"{tmp_path}/model")).stages
+    assert load_model(spark, f"{tmp_path}/model").stages
 
 
 def test_training_and_serving_agree_from_csv_to_decisions(spark, tiny_data, few_trees, tmp_path):

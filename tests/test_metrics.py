@@ -98,7 +98,8 @@ def test_sweep_matches_brute_force_for_scores_on_a_threshold(cases, models, grid
 def test_recall_floor_takes_the_largest_threshold_that_just_meets_it(spark):
     records = [("exact", 1, 0.42)] * 7 + [("exact", 1, 0.1)] * 3
     records += [("too_low", 1, 0.29), ("no_positives", 0, 0.9)]
-    sweep = threshold_sweep(local_table(spark, records, CASES), ["model"], "label", "p", OPERATING_GRID)
+    cases = local_table(spark, records, CASES)
+    sweep = threshold_sweep(cases, ["model"], "label", "p", OPERATING_GRID)
 
     def chosen(floor: Fraction) -> list:
         marked = mark_recall_floor(sweep, ["model"], floor)
@@ -129,4 +130,5 @@ def test_error_cohorts(spark):
     assert bands["false_negative"][1:] == (0, None, None)
     false_positives = contrast_cohorts(cohorts, [], ["p"], "fp", "tn").first()
     assert false_positives[1:] == pytest.approx((4, 1, 0.8, 0.7, 0.1, 0.6))
-    assert contrast_cohorts(cohorts, [], ["p"], "fn", "tp").first()[1:] == (0, 1, 0, None, 0.7, None)
+    false_negatives = contrast_cohorts(cohorts, [], ["p"], "fn", "tp").first()
+    assert false_negatives[1:] == (0, 1, 0, None, 0.7, None)

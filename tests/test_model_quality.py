@@ -107,3 +107,9 @@ def test_study_freezes_a_model_that_holds_up(run):
     ledger = run(models.model_selection_study)
     [final] = ledger[ledger.status == "final"].itertuples()
     assert len(ledger) == 6 and final.holdout_roc_auc >= 0.70 and 0.3 <= final.threshold <= 0.55
+
+
+def test_retrained_candidate_is_measured_but_not_promoted(run):
+    [row] = run(drift.retrain_on_drift).itertuples()
+    assert (row.retrained, row.production_version, row.candidate_version) == (True, 4, 6)
+    assert min(row.candidate_cv_auc, row.candidate_holdout_auc, row.production_holdout_auc) >= 0.70

@@ -91,7 +91,8 @@ def test_top_values_stop_at_the_cardinality_limit(spark):
     )
     top = by_key(profiling.top_values({"t": table}), "column_name", "value_rank")
     assert top.keys() == {("just_enough", rank) for rank in range(1, 11)}
-    assert [top["just_enough", rank][3:] for rank in (1, 2, 3)] == [(None, 50), ("50", 5), ("51", 5)]
+    leaders = [top["just_enough", rank][3:] for rank in (1, 2, 3)]
+    assert leaders == [(None, 50), ("50", 5), ("51", 5)]
 
 
 @pytest.mark.parametrize("max_suspects", [0, 100], ids=["whole_table", "suspects_only"])
@@ -134,8 +135,8 @@ def test_sentinel_groups_rank_null_last(spark, many_partitions):
 
 def test_schema_diff_notices_missing_and_moved_columns(tables):
     people = tables["people"]
-    moved = comparison.schema_diff(people, people.selectExpr("amount", "id", "1 AS extra"), "active")
-    diff = by_key(moved, "column_name")
+    moved = people.selectExpr("amount", "id", "1 AS extra")
+    diff = by_key(comparison.schema_diff(people, moved, "active"), "column_name")
     assert diff["id"][1:] == ("both", 1, 2, "bigint", "bigint", False)
     assert (diff["grade"].presence, diff["extra"].presence) == ("train_only", "test_only")
     assert comparison.schema_diff(people, people.drop("active"), "active").first().features_align

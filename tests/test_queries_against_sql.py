@@ -41,7 +41,8 @@ def test_query_matches_sql(spark, small_data, query, sql):
 
 
 def test_sketched_profile_stays_within_its_bounds(spark, small_data):
-    sketched = by_key(profiling.approx_column_profile(spark, small_data), "table_name", "column_name")
+    profile = profiling.approx_column_profile(spark, small_data)
+    sketched = by_key(profile, "table_name", "column_name")
     bounds = f"""
         SELECT * FROM ({profiling_sql.PROFILE_TABLES}) JOIN (
             SELECT table_name, column_name, quantile_disc(number, [0.49, 0.51]) AS middle
@@ -65,7 +66,8 @@ def test_sketched_roc_auc_encloses_the_exact_one(spark, small_data):
     assert len(sketched) == len(exact_rows)
     for exact in exact_rows:
         row = sketched[exact["model_name"]]
-        assert (row.case_count, row.positive_count) == (exact["case_count"], exact["positive_count"])
+        assert row.case_count == exact["case_count"]
+        assert row.positive_count == exact["positive_count"]
         assert row.auc_low <= exact["roc_auc"] <= row.auc_high <= row.auc_low + 0.005
 
 

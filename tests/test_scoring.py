@@ -86,12 +86,13 @@ def test_scorecard_terms_that_lack_something_add_nothing(spark):
     records = [(2.0, "a"), (math.nan, None), (None, "A"), (-1e300, "a ")]
     rows = local_table(spark, records, "x double, kind string")
     scored = Scorecard(-1.0, numeric, categories).transform(rows).collect()
-    assert [row.probability for row in scored] == [logistic(-0.25), logistic(-0.75), logistic(-1), 0]
+    assert [row.probability for row in scored] == [*map(logistic, (-0.25, -0.75, -1)), 0]
 
 
 def test_registry_numbers_versions_and_moves_production_only_when_told(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
-    assert registry.register(PipelineModel([ConstantProbability(0.1)]), {"a": "b"}, {"auc": 0.5}) == 1
+    pipeline = PipelineModel([ConstantProbability(0.1)])
+    assert registry.register(pipeline, {"a": "b"}, {"auc": 0.5}) == 1
     with pytest.raises(MissingInputError, match="no model has been promoted"):
         registry.load()
     registry.promote(1)
@@ -106,8 +107,8 @@ def test_registry_numbers_versions_and_moves_production_only_when_told(spark, tm
     assert [version for _, version in reopened.promotions()] == [1, 2, 1]
     assert reopened.versions[1]["parameters"] == {"a": "b"}
     assert reopened.versions[1]["metrics"] == {"auc": 0.5}
-    scores = [reopened.load(name).transform(spark.range(1)).first()[1] for name in ("production", 2)]
-    assert scores == [0.1, 0.5]
+    for name, probability in (("production", 0.1), (2, 0.5)):
+        assert reopened.load(name).transform(spark.range(1)).first().probability == probability
 
 
 def test_a_model_that_cannot_be_saved_is_not_listed(spark, tmp_path):

@@ -37,7 +37,8 @@ def test_split_meets_its_quotas_whatever_the_layout(labelled, many_partitions):
     held_out = [row for row in split.values() if row["split"] == "valid"]
     assert Counter(row.y for row in held_out) == {0: 368, 1: 33}
     assert sum(row.id for row in held_out) / 401 == pytest.approx(1001, abs=90)
-    assert by_key(stratified_split(labelled.orderBy(F.rand(1)).coalesce(1), "id", "y"), "id") == split
+    reordered = labelled.orderBy(F.rand(1)).coalesce(1)
+    assert by_key(stratified_split(reordered, "id", "y"), "id") == split
 
 
 def test_another_seed_moves_rows_but_keeps_the_counts(labelled):

@@ -1,5 +1,6 @@
 """Snapshots, CSV files, landing and merging, including runs that stop half way."""
 
+import csv
 import math
 from datetime import datetime
 from types import SimpleNamespace
@@ -9,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
-from riskloom.errors import MissingInputError
+from riskloom.errors import DataCheckError, MissingInputError
 from riskloom.jobs.landing import land_folder, landed_columns
 from riskloom.operators.upsert import upsert
+from riskloom.sources import csv_files
 from riskloom.sources.csv_files import read_csv_text, read_csv_typed, store_csv
 from riskloom.sources.scratch import scratch_folder, shared_folder
 from riskloom.sources.snapshots import load_table, store_table
@@ -58,6 +60,37 @@ def test_a_file_without_quoted_line_breaks_is_read_in_parallel(spark, tmp_path,
     assert broken.groupBy("b").count().collect() == [("x\ny", 1000)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_quoted_line_breaks_are_read_in_parallel_too(
+    spark, tmp_path, monkeypatch, configure, many_partitions, line_end
+):
+    texts = [*AWKWARD_TEXTS, "\n\n", 'x\n1,"looks like",a record\ny', None]
+    records = [(str(i), texts[i % len(texts)], texts[i // 30]) for i in range(300)]
+    for part in (0, 1):
+        with open(tmp_path / f"part{part}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end)
+            writer.writerows([("id", "a", "b.c"), *records[part::2]])
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    rows = read_csv_text(spark, str(tmp_path))
+    assert rows.columns == ["id", "a", "b.c"]
+    assert sorted(rows.collect(), key=lambda row: int(row.id)) == records
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "t.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 100_001)
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
+    with pytest.raises(DataCheckError, match="never closed"):
+        read_csv_text(spark, str(tmp_path))
+
+
+def test_surplus_fields_are_not_dropped_silently(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n1,2\n1,2,3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv_typed(spark, str(tmp_path))
+
+
 def test_landing_redoes_only_unfinished_tables(spark, tmp_path):
     source, target = tmp_path / "extracts", str(tmp_path / "tables")
     source.mkdir()
@@ -106,7 +139,8 @@ def test_upsert_replaces_whole_rows_and_widens_the_table(spark, tmp_path):
     delivery = local_table(spark, second, "id string, score double, desk string")
     expected = sorted([("A", 3.0, None), ("b", 5.0, None), *second], key=repr)
     for _ in range(2):
-        assert sorted(map(tuple, upsert(delivery, location, ["id"]).collect()), key=repr) == expected
+        merged = upsert(delivery, location, ["id"])
+        assert sorted(map(tuple, merged.collect()), key=repr) == expected
 
 
 def test_upsert_takes_over_a_plain_table_and_keeps_nan(spark, tmp_path):
