@@ -81,6 +81,7 @@ _ARGUMENTS = {
     "--space": {"type": _search_space, "metavar": "{thorough,compact}"},
     "--promote": {"action": argparse.BooleanOptionalAction},
     "--threshold": {"type": float, "help": "flag applicants from this probability on"},
+    "--store-path": {"help": "take the feature columns from this feature store"},
     "--weeks": {"nargs": "+", "type": date.fromisoformat, "metavar": "MONDAY"},
     "--interval": {"help": "keep running and look for input this often, such as '10 seconds'"},
     "--files-per-batch": {"type": int},

@@ -89,7 +89,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .withColumn("_tokens", F.explode(F.array(tokens)))
         .withColumn("form", F.explode(F.array(form)))
         .withColumn("bad_fields", bad_fields)
-        .selectExpr(*requests.columns, "form", "bad_fields", "size(bad_fields) = 0 AS is_valid")
+        .withColumn("is_valid", F.size("bad_fields") == 0)
+        .drop("_json", "_tokens")
     )
 
 

@@ -12,6 +12,11 @@ def name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def names(columns: Iterable[str]) -> list[str]:
+    """Several column names, each quoted."""
+    return [name(column) for column in columns]
+
+
 def number(column: str) -> str:
     """A column as a double, with NaN read as null."""
     return f"nanvl(double({name(column)}), NULL)"

@@ -26,7 +26,7 @@ from riskloom.operators import drift
 from riskloom.operators.frames import union_all
 from riskloom.operators.splitting import HOLDOUT
 from riskloom.operators.upsert import upsert
-from riskloom.operators.weekly import per_week
+from riskloom.operators.weekly import per_week, weeks_in
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.snapshots import load_table, store_table
@@ -114,7 +114,6 @@ def _weekly_report(requests: DataFrame, scored: DataFrame, columns: Sequence[str
     """The drift of each column in each week. A request weights its applicant's row."""
     spark = requests.sparkSession
     requests = cut_lineage(requests)
-    weeks = [row.week_start for row in requests.select("week_start").distinct().collect()]
 
     def compare(weighted: DataFrame, week_columns: list[str]) -> DataFrame:
         weights = weighted.groupBy(APPLICANT).agg(*(F.sum(w).alias(w) for w in week_columns))
@@ -123,7 +122,7 @@ def _weekly_report(requests: DataFrame, scored: DataFrame, columns: Sequence[str
         return drift.column_drift(rows.where(takes_part), columns, week_columns)
 
     empty = local_table(spark, [], _WEEKLY_REPORT_SCHEMA)
-    return union_all([empty, *per_week(requests, weeks, compare)])
+    return union_all([empty, *per_week(requests, weeks_in(requests), compare)])
 
 
 def _weekly_alerts(report: DataFrame) -> DataFrame:

@@ -94,12 +94,17 @@ def score_forms(
     registry_path: str,
     output_dir: str,
     threshold: float = OPERATING_THRESHOLD,
+    store_path: str | None = None,
 ) -> DataFrame:
-    """Validate and score the application forms of people who have no stored history."""
+    """Validate and score the application forms of people who have no stored history.
+
+    Forms are widened to the standard application fields, or to those of the store if one is given.
+    """
+    schema = read_feature_store(spark, store_path).schema if store_path else standard_store_schema()
     model = ModelRegistry(spark, registry_path).load()
     forms = load_table(spark, requests_path, "requests").where(F.col("endpoint") == APPLY)
     validated = screen_requests(forms, f"{output_dir}/rejects")
-    answers = answer_forms(validated, standard_store_schema(), model, threshold)
+    answers = answer_forms(validated, schema, model, threshold)
     return store_table(answers, f"{output_dir}/answers")
 
 

@@ -7,6 +7,7 @@ Fitting any candidate gives a ``PipelineModel`` that takes feature rows and adds
 import logging
 import math
 import threading
+from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -34,11 +35,8 @@ BALANCED, POSITIVE_ONLY = "balanced_weight", "positive_only_weight"
 # be worth starting, and no more than an executor can keep cached.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 100_000
 
-_MLLIB_COLUMNS = {
-    "featuresCol": VECTOR_COLUMN,
-    "labelCol": LABEL,
-    "predictionCol": "",
-}
+# Decisions come from a threshold of our own, so MLlib is not asked for a predicted class.
+_MLLIB_COLUMNS = {"featuresCol": VECTOR_COLUMN, "labelCol": LABEL, "predictionCol": ""}
 
 
 class PositiveProbability(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -101,13 +99,14 @@ class TrainingSet:
 
 
 @dataclass(frozen=True)
-class Candidate:
+class Candidate(ABC):
     """A kind of model with its settings."""
 
     kind: ClassVar[str]
 
+    @abstractmethod
     def fit(self, training: TrainingSet) -> PipelineModel:
-        raise NotImplementedError
+        """Fit on the training set and return the model together with its preprocessing."""
 
     def parameters(self) -> dict[str, str]:
         """The kind and the settings as text, for the registry."""

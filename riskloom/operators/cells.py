@@ -28,6 +28,7 @@ def typed_cells(
     rows: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``keep``, ``position`` and ``value`` as a bigint, double or string. NaN becomes null."""
+    keep = sql_text.names(keep)
     packed = rows.selectExpr(*keep, f"{_packed(rows, columns, data_type)} AS _values")
     cells = packed.selectExpr(*keep, "posexplode(_values) AS (position, value)")
     return cells.withColumn("value", number("value")) if data_type == "double" else cells
@@ -40,6 +41,7 @@ def mixed_cells(
 
     Positions run over the numeric columns first and then over the text columns.
     """
+    keep = sql_text.names(keep)
     packed = rows.selectExpr(
         *keep,
         f"{_packed(rows, numeric, 'double')} AS _numbers",

@@ -49,7 +49,7 @@ def contrast_cohorts(
         .agg(*sizes, F.array(*map(means, features)).alias("means"))
         .select("*", F.inline("means"))
         .selectExpr(
-            *by,
+            *sql_text.names(by),
             "feature",
             f"{wrong}_count",
             f"{right}_count",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions import sql_text
 from riskloom.functions.numeric import number
 from riskloom.operators.joins import attach_group_figures
 
@@ -37,7 +38,7 @@ def histogram(rows: DataFrame, by: Sequence[str], column: str, bins: int = 30) -
         )
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .selectExpr(
-            *by,
+            *sql_text.names(by),
             "bin",
             "low + bin * width AS bin_low",
             f"if(bin = {bins - 1}, high, low + (bin + 1) * width) AS bin_high",

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import names
 from riskloom.sources.scratch import cut_lineage
 
 
@@ -32,14 +33,13 @@ def running_totals(
     stacked = ranged.withColumn("_is_data", F.lit(True)).unionByName(
         _range_offsets(ranged, by, order[0], weights), allowMissingColumns=True
     )
-    window = (
-        f"PARTITION BY {', '.join(['_range', *by])} ORDER BY {', '.join(['_is_data', *order])}"
-    )
+    partition, sort = (", ".join(names(keys)) for keys in (["_range", *by], ["_is_data", *order]))
+    window = f"PARTITION BY {partition} ORDER BY {sort}"
     earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     following = f"coalesce(lead({order[0]}) OVER ({window}), first(_next_start) {earlier})"
     return (
         stacked.selectExpr(
-            *rows.columns,
+            *names(rows.columns),
             "_is_data",
             *(f"sum({weight}) {earlier} AS {weight}_before" for weight in weights),
             *(f"first({weight}_total) {earlier} AS {weight}_total" for weight in weights),
@@ -57,11 +57,11 @@ def _range_offsets(
     sums = ranged.groupBy("_range", *by).agg(
         F.min(leading).alias("_start"), *(F.expr(f"sum({w}) AS _{w}") for w in weights)
     )
-    group = f"PARTITION BY {', '.join(by) or 'true'}"
+    group = f"PARTITION BY {', '.join(names(by)) or 'true'}"
     earlier = f"OVER ({group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return sums.selectExpr(
         "_range",
-        *by,
+        *names(by),
         "false AS _is_data",
         *(f"coalesce(sum(_{weight}) {earlier}, 0) AS {weight}" for weight in weights),
         *(f"sum(_{weight}) OVER ({group}) AS {weight}_total" for weight in weights),

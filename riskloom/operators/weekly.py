@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 WEEKS_PER_PASS = 13
 
 
+def weeks_in(counts: DataFrame) -> list[date]:
+    """The distinct ``week_start`` dates. The calendar bounds their number, not the data's size."""
+    return sorted(week for (week,) in counts.select("week_start").distinct().collect())
+
+
 def per_week(
     counts: DataFrame, weeks: Iterable[date], compare: Callable[[DataFrame, list[str]], DataFrame]
 ) -> Iterator[DataFrame]:

@@ -144,7 +144,8 @@ _SIDE_FIGURES = {
     "nulls": "count(if(text IS NULL, is_cell, NULL))",
     "distinct": "count(DISTINCT text)",
     "mean": "avg(number)",
-    "std": "stddev_samp(number)",
+    # DuckDB's one-pass deviation loses digits on large ids unless they are moved towards 0.
+    "std": "stddev_samp(number - lowest)",
     "min": "min(number)",
     "q1": "quantile_cont(number, 0.25)",
     "median": "median(number)",
@@ -158,7 +159,10 @@ _BOTH_SIDES = ", ".join(
 )
 COMPARE_TRAIN_TEST = f"""
 SELECT column_name, data_type, {_BOTH_SIDES}
-FROM {cells(APPLICATION_TABLES)} WHERE column_name <> 'target' GROUP BY ALL"""
+FROM (
+    SELECT *, min(number) OVER (PARTITION BY column_name) AS lowest
+    FROM {cells(APPLICATION_TABLES)} WHERE column_name <> 'target')
+GROUP BY ALL"""
 
 CATEGORY_SHARE_COMPARISON = f"""
 SELECT *, train_rows / nullif(sum(train_rows) OVER same_column, 0) AS train_share,

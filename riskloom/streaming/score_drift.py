@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.concurrency import map_concurrently
 from riskloom.functions.dates import week_start
 from riskloom.functions.numeric import number
 from riskloom.loan_schema import APPLICANT, LABELLED
@@ -19,8 +20,8 @@ from riskloom.operators import drift
 from riskloom.operators.frames import union_all
 from riskloom.operators.joins import salted_lookup
 from riskloom.operators.upsert import upsert
-from riskloom.operators.weekly import per_week
-from riskloom.sources import files
+from riskloom.operators.weekly import per_week, weeks_in
+from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.snapshots import find_current_path, load_table, store_table, write_once
 from riskloom.sources.tables import local_table, read_table, stream_table
 from riskloom.streaming.batches import start_batches
@@ -30,8 +31,7 @@ WEEKLY_DRIFT_SCHEMA = (
     "model_name string, week_start date, current_count bigint, current_mean double, "
     "drift_score double, is_drifted boolean"
 )
-_COUNTS_SCHEMA = "model_name string, value double, count bigint, batch bigint, week_start date"
-_WEEK_FOLDER = "week_start="
+_COUNTS_SCHEMA = "model_name string, value double, count bigint, week_start date, batch bigint"
 
 
 def _usable(scores: DataFrame) -> DataFrame:
@@ -87,22 +87,22 @@ def track_score_drift(
     counts_dir = f"{output_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (
+        counts = cut_lineage(
             salted_lookup(_usable(batch), labelled, [APPLICANT])
             .where("is_labelled IS NULL")
             .groupBy("model_name", week_start("scored_at").alias("week_start"), "value")
             .count()
         )
-        folder = f"{counts_dir}/batch={batch_id}"
-        write_once(spark, folder, counts.write.partitionBy("week_start").parquet)
-        touched = [
-            date.fromisoformat(name.removeprefix(_WEEK_FOLDER))
-            for name in files.child_names(spark, folder)
-            if name.startswith(_WEEK_FOLDER)
-        ]
-        if touched:
-            so_far = spark.read.schema(_COUNTS_SCHEMA).parquet(counts_dir)
-            results = _weekly_drift(so_far, touched, baseline)
+        folders = {week: f"{counts_dir}/week_start={week}" for week in weeks_in(counts)}
+
+        def file_under(week: date) -> None:
+            of_week = counts.where(F.col("week_start") == week).drop("week_start")
+            write_once(spark, f"{folders[week]}/batch={batch_id}", of_week.write.parquet)
+
+        if folders:
+            map_concurrently(spark, file_under, folders)
+            so_far = spark.read.schema(_COUNTS_SCHEMA).option("basePath", counts_dir)
+            results = _weekly_drift(so_far.parquet(*folders.values()), list(folders), baseline)
             upsert(results, f"{output_dir}/weeks", ["model_name", "week_start"])
 
     scores = stream_table(spark, scores_path, SCORE_SCHEMA, files_per_batch)

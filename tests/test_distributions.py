@@ -48,8 +48,8 @@ def present(values: np.ndarray) -> np.ndarray:
 def test_running_totals_cross_partition_borders(spark):
     sizes = {"hot": 500, "small": 3, "single": 1, None: 40}
     records = [(group, i * 0.5, i % 7) for group, size in sizes.items() for i in range(size)]
-    rows = local_table(spark, records[::-1], "team string, value double, n bigint")
-    totals = by_key(running_totals(rows, ["team"], ["value"], ["n"]), "team", "value")
+    rows = local_table(spark, records[::-1], "`our team` string, value double, n bigint")
+    totals = by_key(running_totals(rows, ["our team"], ["value"], ["n"]), "our team", "value")
     assert len(totals) == len(records)
     for (group, value), row in totals.items():
         place, size = int(value * 2), sizes[group]

@@ -52,14 +52,14 @@ def test_a_strict_audit_stops_on_a_foreign_split(spark, tiny_data, tmp_path):
         audit_features(spark, tiny_data, f"{tmp_path}/split.csv", strict=True)
 
 
-def test_baselines_replace_their_own_ledger_rows(spark, tiny_data, tmp_path):
+def test_baselines_replace_their_own_ledger_rows(spark, small_data, tmp_path):
     earlier = local_table(spark, [("B0", 0.1), ("X9", 0.9)], "id string, roc_auc double")
     store_table(earlier, f"{tmp_path}/ledger")
-    ledger = experiments.run_baselines(spark, tiny_data, f"{tmp_path}/split", f"{tmp_path}/ledger")
+    ledger = experiments.run_baselines(spark, small_data, f"{tmp_path}/split", f"{tmp_path}/ledger")
     rows = by_key(ledger, "id")
     assert (rows["B0"].roc_auc, rows["X9"].roc_auc, rows["X9"].model) == (0.5, 0.9, None)
-    assert rows["B1"].roc_auc == round(rows["B1"].roc_auc, 4)
-    assert len(stored_lines(tmp_path / "split")) == 160
+    assert rows["B1"].roc_auc == round(rows["B1"].roc_auc, 4) > 0.6
+    assert len(stored_lines(tmp_path / "split")) == 1600
 
 
 def test_study_freezes_one_model_and_stores_its_evidence(
