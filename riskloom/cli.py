@@ -43,6 +43,7 @@ JOBS: dict[str, Callable] = {
     "baselines": experiments.run_baselines,
     "compare-models": experiments.compare_candidates,
     "tune": experiments.tune,
+    "overfit-gap": experiments.overfit_gaps,
     "choose-threshold": evaluation.choose_threshold,
     "evaluate": evaluation.evaluate_on_holdout,
     "explain": evaluation.explain_model,
@@ -56,6 +57,7 @@ JOBS: dict[str, Callable] = {
     "score-forms": scoring.score_forms,
     "answer-requests": request_scoring.serve_requests,
     "drift-report": monitoring.write_drift_report,
+    "prediction-drift": monitoring.check_prediction_drift,
     "monitor": monitoring.monitor_weeks,
     "retrain": monitoring.retrain_on_drift,
     "fix-score-baseline": score_drift.fix_baseline,

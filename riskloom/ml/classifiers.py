@@ -31,9 +31,9 @@ log = logging.getLogger(__name__)
 PROBABILITY = "probability"
 BALANCED, POSITIVE_ONLY = "balanced_weight", "positive_only_weight"
 
-# Fitting makes hundreds of passes, each paying for every task it starts. Tasks get enough rows to
-# be worth starting, and no more than an executor can keep cached.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 100_000
+# Fitting makes hundreds of passes, and in each one every task sends a full set of statistics. So
+# tasks are kept few: one per core, unless that leaves them nearly idle or too large to cache.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 500_000
 
 # Decisions come from a threshold of our own, so MLlib is not asked for a predicted class.
 _MLLIB_COLUMNS = {"featuresCol": VECTOR_COLUMN, "labelCol": LABEL, "predictionCol": ""}

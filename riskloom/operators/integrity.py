@@ -101,7 +101,11 @@ def foreign_key_orphans(tables: Tables, keys: DeclaredKeys) -> DataFrame:
 
 
 def grain_check(result: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """One row: how far ``result``'s row count is from ``source``'s, and its repeated keys."""
+    """One row: how far ``result``'s row count is from ``source``'s, and its repeated keys.
+
+    Only the key is read. Spark skips the joins that provably cannot add a row, so checking a
+    feature table does not build it.
+    """
     per_key = result.groupBy(key).count().selectExpr("count AS built", "0L AS expected")
     expected = source.selectExpr("0L AS built", "count(*) AS expected")
     return per_key.unionByName(expected).selectExpr(

@@ -1,4 +1,4 @@
-"""Queries that judge bought-in scores against the known outcomes, model by model.
+"""Queries that measure bought-in scores against the known outcomes, model by model.
 
 A case is an outside score that has a probability and belongs to a labelled applicant. An applicant
 who was scored several times counts each time.

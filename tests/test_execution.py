@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features.history import delinquent_months
+from riskloom.features.matrix import feature_matrix
+from riskloom.loan_schema import LABELLED, LOAN_TABLES
 from riskloom.ml.error_analysis import labelled_cases
+from riskloom.operators.integrity import grain_check
 from riskloom.operators.joins import attach_group_figures, salted_lookup
 from riskloom.operators.running_totals import running_totals
 from riskloom.operators.upsert import merge_by_key
 from riskloom.plans import evaluation, features, profiling, scoring
+from riskloom.sources.tables import read_tables
 from tests.helpers import final_plan
 
 ROWS = 90_000
@@ -76,6 +80,12 @@ def test_an_applicant_scored_very_often_is_split(spark, hot_keys, low_skew_limit
     assert "skew=true" in final_plan(labelled_cases(scores, applicants))
 
 
+def test_probes_that_are_equal_throughout_are_split(spark, hot_keys, low_skew_limits):
+    probes = hot_keys.selectExpr("if(id < 200, id, 0) AS key")
+    table = spark.range(ROWS).selectExpr("id AS key", "id + 1 AS answer")
+    assert "skew=true" in final_plan(salted_lookup(probes, table, ["key"]))
+
+
 def test_a_hot_stored_key_is_split_when_merging(spark, hot_keys, low_skew_limits):
     delivery = spark.range(1, 1000).selectExpr("id", "id AS key")
     assert "skew=true" in final_plan(merge_by_key(hot_keys, delivery, ["key"]))
@@ -94,6 +104,12 @@ def test_wide_applications_are_joined_once(spark, tiny_data, many_partitions):
     assert len(re.findall(r"Exchange hashpartitioning\(sk_id_curr", plan)) == 6
 
 
+def test_checking_the_grain_does_not_roll_up_history(spark, tiny_data):
+    tables = read_tables(spark, tiny_data, LOAN_TABLES)
+    matrix = feature_matrix(tables[LABELLED], tables)
+    assert "Join" not in final_plan(grain_check(matrix, tables[LABELLED], "sk_id_curr"))
+
+
 def test_top_values_are_cut_before_they_are_gathered(spark, tiny_data):
     plan = final_plan(profiling.top_values(spark, tiny_data))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

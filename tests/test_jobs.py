@@ -17,8 +17,10 @@ from riskloom.jobs.end_to_end import decide_from_extracts
 from riskloom.jobs.feature_audit import audit_features
 from riskloom.jobs.feature_store import build_feature_store, read_feature_store
 from riskloom.jobs.scoring import review_versions
+from riskloom.jobs.splits import read_split
 from riskloom.jobs.study import run_study
-from riskloom.loan_schema import LABELLED, LOAN_TABLES, UNLABELLED
+from riskloom.jobs.training import train_final_model
+from riskloom.loan_schema import HISTORY_TABLES, LABELLED, LOAN_TABLES, UNLABELLED
 from riskloom.ml.classifiers import Prior
 from riskloom.ml.persistence import load_model
 from riskloom.ml.registry import ModelRegistry
@@ -62,6 +64,35 @@ def test_baselines_replace_their_own_ledger_rows(spark, small_data, tmp_path):
     assert len(stored_lines(tmp_path / "split")) == 1600
 
 
+def test_holdout_labels_do_not_influence_the_saved_model(
+    spark, tiny_data, tiny_split, few_trees, tmp_path
+):
+    for name in HISTORY_TABLES:
+        shutil.copyfile(table_path(tiny_data, name), table_path(str(tmp_path), name))
+    flipped = (
+        read_table(spark, tiny_data, LABELLED)
+        .join(read_split(spark, tiny_split), "sk_id_curr")
+        .withColumn("target", F.expr("if(split = 'valid', 1 - target, target)"))
+    )
+    flipped.drop("split").write.parquet(table_path(str(tmp_path), LABELLED))
+    honest, tampered = (
+        train_final_model(spark, tables_dir, tiny_split, f"{tmp_path}/model", few_trees)
+        for tables_dir in (tiny_data, str(tmp_path))
+    )
+    assert sorted(honest.drop("target").collect()) == sorted(tampered.drop("target").collect())
+
+
+def test_overfit_gaps_are_measured_against_the_first_setting(
+    spark, tiny_data, tiny_split, few_trees
+):
+    settings = {"prior": Prior(), "trees": few_trees}
+    gaps = by_key(experiments.overfit_gaps(spark, tiny_data, tiny_split, settings), "setting")
+    assert gaps["prior"][1:] == (0.5, 0.5, 0, 0)
+    trees = gaps["trees"]
+    assert trees.gap == trees.train_roc_auc - trees.cv_roc_auc > 0
+    assert trees.tuning_gain == trees.cv_roc_auc - 0.5
+
+
 def test_study_freezes_one_model_and_stores_its_evidence(
     spark, tiny_data, tiny_split, few_trees, tmp_path
 ):
