@@ -1,8 +1,8 @@
 """Strict reading of typed fields from raw JSON text.
 
-``json_object`` parses a payload once. The other functions take one of its fields as JSON text
-(see ``to_json``), in which ``12`` and ``"12"`` still differ, and return the typed value, or null
-when the field is missing or of the wrong kind.
+``json_object`` takes a payload apart. The readers below it take one of its fields as JSON text (see
+``to_json``), in which ``12`` and ``"12"`` still differ, and return the typed value, or null when
+the field is missing or of the wrong kind.
 """
 
 from collections.abc import Iterable
@@ -23,18 +23,23 @@ TRUE_WORDS = ("true", "yes", "on", "t", "y", "1")
 FALSE_WORDS = ("false", "no", "off", "f", "n", "0")
 
 
-def json_object(payload: Column, fields: Iterable[str]) -> Column:
-    """The named fields as a struct of variants; null unless the text is exactly one object.
+def is_one_object(payload: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object; false or null if not.
 
-    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the
-    first of two array elements, and counts only if the second is the mark that was put behind it.
-    The mark is the payload's own hash, so a payload cannot supply it.
+    ``from_json`` ignores whatever follows the first value, and recovers from errors inside the
+    fields it is asked for. So it is asked for none of them here, only for a mark that is put behind
+    the payload. The mark is the payload's own hash, which a payload cannot supply.
     """
-    mark = F.xxhash64(payload)
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
-    members = ", ".join(f"{sql_text.name(field)}: variant" for field in fields)
-    parsed = F.from_json(framed, f"array<struct<{members}, {_END_MARK}: bigint>>", _STRICT_JSON)
-    return F.when(F.get(parsed, 1)[_END_MARK] == mark, F.get(parsed, 0))
+    mark = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<struct<{_END_MARK}: string>>", _STRICT_JSON)
+    return payload.rlike(r"^\s*\{") & (F.get(parsed, 1)[_END_MARK] == mark)
+
+
+def json_object(payload: Column, fields: Iterable[str]) -> Column:
+    """The named fields as a struct of variants; null unless the text is exactly one object."""
+    members = ", ".join(f"{sql_text.name(field)} variant" for field in fields)
+    return F.when(is_one_object(payload), F.from_json(payload, members, _STRICT_JSON))
 
 
 def number(token: Column) -> Column:

@@ -80,7 +80,7 @@ def score_store(
 def screen_requests(requests: DataFrame, rejects_path: str) -> DataFrame:
     """Validate requests, storing the invalid ones with their payload and faulty fields.
 
-    Payloads are parsed once. Returns all validated requests, the invalid ones too.
+    Returns all validated requests, the invalid ones too, without parsing them again.
     """
     only_if_invalid = F.when(~F.col("is_valid"), F.col("payload"))
     validated = cut_lineage(validate_requests(requests).withColumn("payload", only_if_invalid))

@@ -101,8 +101,9 @@ def _sorted_rows(table) -> list[dict]:
     exact = [name for name in table.column_names if name not in inexact]
 
     def order(row: dict) -> list[str]:
-        rounded = (f"{row[name]:.6g}" if isinstance(row[name], float) else "" for name in inexact)
-        return [*(repr(row[name]) for name in exact), *rounded]
+        numbers = [row[name] if isinstance(row[name], float) else math.inf for name in inexact]
+        coarse_then_fine = (f"{number:.{digits}g}" for digits in (6, 17) for number in numbers)
+        return [*(repr(row[name]) for name in exact), *coarse_then_fine]
 
     return sorted(table.to_pylist(), key=order)
 

@@ -115,7 +115,7 @@ def test_top_values_are_cut_before_they_are_gathered(spark, tiny_data):
     assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
-def test_payloads_are_parsed_once_and_not_shuffled(spark, tiny_data):
+def test_payloads_are_parsed_in_one_step_and_not_shuffled(spark, tiny_data):
     plan = final_plan(scoring.application_form_to_raw(spark, tiny_data))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
     assert "Exchange" not in plan and "EqualTo(endpoint,apply)" in plan

@@ -1,6 +1,7 @@
 """Validation of raw requests. All payloads are made up, the broken ones on purpose."""
 
 import json
+import random
 
 import pytest
 
@@ -37,6 +38,23 @@ def test_anything_but_one_well_formed_object_is_a_bad_payload(spark):
         assert (row.bad_fields, row.is_valid) == (["payload"], False), payload
 
 
+def test_damaged_payloads_are_refused_exactly_when_python_refuses_them(spark):
+    def is_object(payload: str) -> bool:
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    generator, intact = random.Random(5), form_with(origin='{"tags": ["a\\n", 1.5e3, null]}')
+    payloads = []
+    for _ in range(5000):
+        cut = generator.choice([0, len(intact), *generator.sample(range(len(intact)), 8)])
+        noise = "".join(generator.choices('{}[]",:\\ \n0.e-+/x\0é', k=generator.randint(0, 2)))
+        payloads.append(intact[:cut] + noise + intact[cut + generator.randint(0, 2) :])
+    for row in validate(spark, "apply", payloads):
+        assert (row.bad_fields != ["payload"]) == is_object(row.payload), row.payload
+
+
 def test_whole_numbers(spark):
     cases = {
         **{"7": 7, "7.0": 7, '"7"': 7, '"-7.00"': -7, "7e2": 700, "0.7E1": 7},
