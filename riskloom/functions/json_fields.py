@@ -62,8 +62,7 @@ def truth_value(token: Column) -> Column:
 
 def choice(token: Column, options: Iterable[str]) -> Column:
     """A JSON string that equals one of ``options`` exactly."""
-    word = _unquoted(token)
-    return F.when(token.startswith('"') & word.isin(*options), word)
+    return F.when(token.isin([f'"{option}"' for option in options]), _unquoted(token))
 
 
 def _unquoted(token: Column) -> Column:

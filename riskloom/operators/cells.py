@@ -15,7 +15,8 @@ from riskloom.functions.numeric import number
 from riskloom.sources.tables import local_table
 
 
-def _packed(rows: DataFrame, columns: Sequence[str], data_type: str) -> str:
+def packed(rows: DataFrame, columns: Sequence[str], data_type: str) -> str:
+    """SQL for the columns as one array of ``data_type``."""
     types = dict(rows.dtypes)
     values = (
         sql_text.name(c) if types.get(c) == data_type else f"{data_type}({sql_text.name(c)})"
@@ -29,8 +30,10 @@ def typed_cells(
 ) -> DataFrame:
     """``keep``, ``position`` and ``value`` as a bigint, double or string. NaN becomes null."""
     keep = sql_text.names(keep)
-    packed = rows.selectExpr(*keep, f"{_packed(rows, columns, data_type)} AS _values")
-    cells = packed.selectExpr(*keep, "posexplode(_values) AS (position, value)")
+    arrays = rows.selectExpr(*keep, f"{packed(rows, columns, data_type)} AS _values")
+    # The inner form has Spark build each array a second time, just to see that it is not empty.
+    explode = "posexplode_outer" if columns else "posexplode"
+    cells = arrays.selectExpr(*keep, f"{explode}(_values) AS (position, value)")
     return cells.withColumn("value", number("value")) if data_type == "double" else cells
 
 
@@ -42,13 +45,13 @@ def mixed_cells(
     Positions run over the numeric columns first and then over the text columns.
     """
     keep = sql_text.names(keep)
-    packed = rows.selectExpr(
+    arrays = rows.selectExpr(
         *keep,
-        f"{_packed(rows, numeric, 'double')} AS _numbers",
-        f"{_packed(rows, text, 'string')} AS _texts",
+        f"{packed(rows, numeric, 'double')} AS _numbers",
+        f"{packed(rows, text, 'string')} AS _texts",
     )
     positions = sql_text.array(map(str, range(len(numeric) + len(text))), "int")
-    return packed.selectExpr("*", f"explode({positions}) AS position").selectExpr(
+    return arrays.selectExpr("*", f"explode({positions}) AS position").selectExpr(
         *keep,
         "position",
         "nanvl(get(_numbers, position), NULL) AS value",

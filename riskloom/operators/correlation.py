@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import sql_text
-from riskloom.operators.cells import name_at, name_positions, typed_cells
+from riskloom.operators.cells import name_at, name_positions, packed, typed_cells
 
 
 def _correlation(x: str, y: str) -> Column:
@@ -42,11 +41,12 @@ def pairwise_correlation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     features = sorted(features)
     return (
-        rows.selectExpr(f"{sql_text.array(map(sql_text.number, features), 'double')} AS values")
+        rows.selectExpr(f"{packed(rows, features, 'double')} AS values")
         .selectExpr("values", "posexplode(values) AS (a, x)")
-        .where("x IS NOT NULL")
+        .dropna(subset="x")
         .selectExpr("a", "x", "posexplode(values) AS (b, y)")
-        .where("a < b AND y IS NOT NULL")
+        .where("a < b")
+        .dropna(subset="y")
         .groupBy("a", "b")
         .agg(F.count("*").alias("pair_rows"), _correlation("x", "y"))
         .select(

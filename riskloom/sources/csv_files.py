@@ -57,8 +57,9 @@ def read_csv_text(
     if not spans_lines or _largest_file_size(spark, path) <= MAX_UNSPLIT_BYTES:
         return rows
     columns = ", ".join(f"{sql_text.name(column)} string" for column in rows.columns)
-    fields = F.from_csv("record", columns, options).alias("fields")
-    return read_records(spark, path, encoding).select(fields).select("fields.*")
+    # A generator parses each record once; selecting the struct's fields would do so per column.
+    fields = F.inline(F.array(F.from_csv("record", columns, options)))
+    return read_records(spark, path, encoding).select(fields)
 
 
 def _largest_file_size(spark: SparkSession, path: str) -> int:
