@@ -132,14 +132,14 @@ def _fingerprints(lines: Column, min_lines: int, min_chars: int) -> Column:
 
 
 def _extensions(lines: Column, anchors: Column, min_lines: int, min_chars: int) -> Column:
-    """Every long run of up to ``min_lines`` lines that covers one of the anchors."""
+    """Every long run of up to ``min_lines`` lines, or two, that covers one of the anchors."""
 
     def covering(length: int) -> Column:
         firsts = F.flatten(F.transform(anchors, lambda at: F.sequence(at - length + 1, at)))
         inside = F.filter(F.array_distinct(firsts), lambda at: at.between(0, F.size(lines) - length))
         return F.transform(inside, lambda first: F.slice(lines, first + 1, length))
 
-    runs = F.concat(*(covering(length) for length in range(1, min_lines + 1)))
+    runs = F.concat(*(covering(length) for length in range(1, max(min_lines, 2) + 1)))
     return F.transform(
         F.filter(runs, lambda run: _is_long(run, min_lines, min_chars)),
         lambda run: F.struct(

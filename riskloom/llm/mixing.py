@@ -8,7 +8,7 @@ permutation of its block indices, and the blocks are joined to the slots by inde
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +132,7 @@ def mix_sources(
         shard_blocks,
         seed,
     )
-    blocks = _pack(_with_offsets(sized, lanes), schedule).join(
+    blocks = _pack(_with_offsets(sized, lanes), block_tokens).join(
         schedule.slots(spark).hint("shuffle_hash"), ["source_no", "block"]
     )
     documents = _with_offsets(sizes, lanes).drop("source").join(sources, "source_no")
@@ -213,11 +213,6 @@ class _Schedule:
             "wanted": np.minimum(length, words_in_epoch - position * length),
         }
 
-    def final_cuts(self) -> np.ndarray:
-        """The offset in each source at which its last slot stops."""
-        last = self.place(np.arange(len(self.sizes)), np.maximum(self.slot_counts() - 1, 0))
-        return last["block"] * self.block_tokens + last["wanted"]
-
     def slots(self, spark: SparkSession) -> DataFrame:
         """One row per shard and slot."""
 
@@ -261,18 +256,15 @@ def _with_offsets(sized: DataFrame, lanes: DataFrame) -> DataFrame:
     )
 
 
-def _pack(placed: DataFrame, schedule: _Schedule) -> DataFrame:
+def _pack(placed: DataFrame, length: int) -> DataFrame:
     """One row per source and block, with the ``pieces`` of documents that fill it, in order."""
-    length, final_cuts = schedule.block_tokens, schedule.final_cuts().tolist()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, pieces = Words(batch["text"]), []
-        places = zip(batch["source_no"].to_pylist(), batch["offset"].to_pylist())
-        for row, (source, offset) in enumerate(places):
+        for row, offset in enumerate(batch["offset"].to_pylist()):
             end, shift = offset + int(words.counts[row]), int(words.bounds[row]) - offset
-            inner = {*range(offset - offset % length, end, length), final_cuts[source]}
-            cuts = [offset, *sorted(at for at in inner if offset < at < end), end]
-            for first, last in zip(cuts, cuts[1:]):
+            cuts = [offset, *range(offset - offset % length + length, end, length), end]
+            for first, last in pairwise(cuts):
                 text = words.data[words.starts[first + shift] : words.ends[last + shift - 1]]
                 pieces.append((row, *divmod(first, length), last - first, text.tobytes()))
         rows, *numbers, texts = zip(*pieces)
@@ -298,8 +290,16 @@ def _pack(placed: DataFrame, schedule: _Schedule) -> DataFrame:
 
 
 def _fill_slots(blocks: DataFrame) -> DataFrame:
+    """Spell out the ``wanted`` words of each block: all of them, but for a source's last slot."""
+
+    def shortened(piece: Column) -> Column:
+        room = F.col("wanted") - piece["position"]
+        words = F.slice(F.split(piece["text"], r"(?<=\S)(?=\s)"), 1, room.cast("int"))
+        cut = piece.withField("text", F.array_join(words, "")).withField("tokens", room)
+        return F.when(room < piece["tokens"], cut).otherwise(piece)
+
     wanted = F.filter("pieces", lambda piece: piece["position"] < F.col("wanted"))
-    return blocks.withColumn("pieces", wanted).select(
+    return blocks.withColumn("pieces", F.transform(wanted, shortened)).select(
         "shard",
         "slot",
         "source",

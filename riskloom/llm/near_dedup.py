@@ -187,8 +187,8 @@ def _tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare a tile's probes with its other texts, and return the links that join groups.
 
-    Where the probe is the star's centre, the members that it misses are probed in their turn, and
-    are also returned with a null ``other``.
+    Where the probe is the star's centre, the members that it misses are probed in their turn. Those
+    that even then stay outside its group are strays, and are returned with a null ``other``.
     """
     nodes, centre = tile["node"].to_numpy(), tile["centre"][0].as_py()
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
@@ -216,8 +216,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     for at in np.flatnonzero(tile["is_probe"].to_numpy()):
         probe(at)
         if nodes[at] == centre:
-            for stray in np.flatnonzero(groups != groups[at]):
-                found.append((nodes[stray], None))
-                probe(stray)
+            for missed in np.flatnonzero(groups != groups[at]):
+                probe(missed)
+            found.extend((stray, None) for stray in nodes[groups != groups[at]])
     columns = [[centre] * len(found), [link[0] for link in found], [link[1] for link in found]]
     return pa.table([pa.array(values, pa.int64()) for values in columns], ["centre", "node", "other"])
