@@ -70,12 +70,20 @@ def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
     )
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labelled ids, picked by hash.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, per_class: bool = False
+) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of labelled ids picked by hash.
 
-    An id with several texts contributes the one that sorts last.
+    There are at most ``max_rows``, in all or ``per_class``. An id with several texts contributes
+    the one that sorts last.
     """
-    chosen = agreed_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+    def pick(ids: DataFrame) -> DataFrame:
+        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+    ids = agreed_labels(labels, label)
+    chosen = pick(ids.where("label = 0")).union(pick(ids.where("label = 1"))) if per_class else pick(ids)
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")

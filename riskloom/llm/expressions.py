@@ -21,6 +21,11 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def is_among(text: Column, choices: Iterable[str]) -> Column:
+    """Whether a string is one of the choices, which Spark looks up in a set."""
+    return text.isin(sorted(choices))
+
+
 def indices(count: Column) -> Column:
     """0, 1, ... up to but excluding ``count``; empty if it is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
@@ -44,11 +49,6 @@ def running_sums(numbers: Column) -> Column:
     return let(numbers.cast("array<int>"), scan)
 
 
-def number_table(numbers: Iterable[float]) -> Column:
-    """A constant array of doubles, sent to the JVM in one call however long it is."""
-    return F.split(F.lit(",".join(repr(float(n)) for n in numbers)), ",").cast("array<double>")
-
-
 def merged_spans(spans: Column) -> Column:
     """The union of structs with ``start`` and an exclusive ``end``, as sorted disjoint spans."""
 

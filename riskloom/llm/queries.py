@@ -8,10 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import find_contamination
+from riskloom.llm.licence_scan import fit_licence_model, scan_licences
 from riskloom.llm.line_dedup import deduplicate_lines
 from riskloom.llm.mixing import mix_sources, repeating_weights
 from riskloom.llm.near_dedup import Similarity, near_duplicate_groups
 from riskloom.llm.quality_classifier import fit_rule_ensemble, score_quality
+from riskloom.llm.quality_rules import apply_quality_rules
+from riskloom.llm.secret_scan import (
+    KNOWN_FORMS,
+    RANDOM,
+    fit_character_models,
+    label_tokens,
+    scan_secrets,
+)
+from riskloom.llm.token_counts import section_token_counts
+from riskloom.llm.toxicity import fit_on_documents, score_toxicity
 from riskloom.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,6 +35,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's byte-level BPE tokens, and how they divide among its lines."""
+    return section_token_counts(read_table(spark, data_dir, "documents"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that the corpus has had before."""
     return deduplicate_lines(read_table(spark, data_dir, "documents"))
@@ -40,6 +56,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document's paragraphs declare, with the evidence."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, fit_licence_model(docs))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a rule ensemble that has not seen a third of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
@@ -47,6 +69,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, model), held_out)
 
 
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    docs = read_table(spark, data_dir, "documents")
+    found = scan_secrets(docs, fit_character_models(label_tokens(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(form.kind).alias(f"n_{form.kind}") for form in KNOWN_FORMS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark, and of which items."""
     found = find_contamination(
@@ -63,6 +105,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether rules with a certified risk per language keep it."""
+    verdicts = apply_quality_rules(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.documents.select("doc_id", *counts, "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a string-kernel machine that has not seen a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = fit_on_documents(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out)
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
