@@ -11,6 +11,8 @@ Before anything else, texts are reduced to lower-case letters and spaced-out let
 """
 
 import math
+import random
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -37,6 +39,7 @@ _PLAIN_SENTENCES = (
 _FRAGMENT_LENGTH = 5
 # A telling fragment is at least this many times as dense in toxic texts as in clean ones.
 _MIN_LIFT = 10
+_DISGUISED_EVERY = 4
 _MAX_CACHED_WORDS = 500_000
 # A sentence on the margin of the machine scores 0.02 or 0.98.
 _SCORE_SLOPE = 4.0
@@ -97,9 +100,12 @@ def fit_on_sentences(
     """Train on ``sentences`` with the columns ``text`` and ``label`` (1 for toxic).
 
     The machine is fitted on at most ``max_sentences_per_kind`` each of toxic sentences, clean ones
-    with a word that resembles an insult, and other clean ones. Repeated sentences count once, and
-    those with a null label or no words are ignored. Without both classes, or without a word that
-    tells them apart, the model finds every text harmless.
+    with a word that resembles an insult, and other clean ones. Some toxic ones are shown again with
+    a letter inserted into their insults. A harmless word that is a letter away from an insult is
+    told from such a disguise only if clean sentences have it.
+
+    Repeated sentences count once, and those with a null label or no words are ignored. Without both
+    classes, or without a word that tells them apart, the model finds every text harmless.
     """
     plain = F.replace(plain_sentences(F.col("text")), F.lit("\n"), F.lit(" "))
     sentences = cut_lineage(
@@ -125,6 +131,7 @@ def fit_on_sentences(
         .collect()
     )
     positives = _sampled_texts(toxic, max_sentences_per_kind)
+    positives += _disguised(positives[::_DISGUISED_EVERY], set(insults))
     negatives = [row["text"] for row in lookalikes] + _sampled_texts(clean, max_sentences_per_kind)
     landmarks = list(dict.fromkeys(insults + [row["word"] for row in lookalikes[:landmarks_per_class]]))
     return _fit_machine(positives, sorted(set(negatives)), landmarks, cost)
@@ -209,6 +216,16 @@ def _sampled_texts(sentences: DataFrame, max_rows: int) -> list[str]:
     return [row["text"] for row in sample.collect()]
 
 
+def _disguised(sentences: list[str], insults: set[str]) -> list[str]:
+    generator = random.Random(0)
+
+    def disguise(word: str) -> str:
+        at, letter = generator.randint(1, len(word)), generator.choice(string.ascii_lowercase)
+        return word[:at] + letter + word[at:] if word in insults else word
+
+    return [" ".join(map(disguise, sentence.split())) for sentence in sentences]
+
+
 def _telling_words(texts: DataFrame) -> DataFrame:
     """The ``word``s that account for the toxic ones among distinct labelled texts.
 

@@ -19,6 +19,7 @@ from riskloom.sources.tables import local_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, corpus, prose
 
 INSULTS = ["idiot", "blockhead", "nitwit", "scoundrel"]
+LOOKALIKES = ["idiom", "block", "ahead", "sound"]
 
 
 def subsequences(word):
@@ -40,6 +41,7 @@ def brute_force(one, other):
 def model(spark):
     sentences = [(f"{prose(i, 4)} {INSULTS[i % 4]} {prose(-i, 3)}", 1) for i in range(1, 121)]
     sentences += [(prose(1000 + i, 9), 0) for i in range(600)]
+    sentences += [(f"{prose(2000 + i, 5)} {LOOKALIKES[i % 4]}", 0) for i in range(40)]
     sentences += [(None, 1), ("", 0), ("123", 1), ("idiot", None), sentences[0]]
     return fit_on_sentences(local_table(spark, sentences, "text string, label int"))
 
