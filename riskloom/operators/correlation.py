@@ -44,10 +44,9 @@ def pairwise_correlation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         rows.selectExpr(f"{packed(rows, features, 'double')} AS values")
         .selectExpr("values", "posexplode(values) AS (a, x)")
         .dropna(subset="x")
-        .selectExpr("a", "x", "posexplode(values) AS (b, y)")
-        .where("a < b")
+        .selectExpr("a", "x", "posexplode(slice(values, a + 2, size(values))) AS (later, y)")
         .dropna(subset="y")
-        .groupBy("a", "b")
+        .groupBy("a", F.expr("a + 1 + later AS b"))
         .agg(F.count("*").alias("pair_rows"), _correlation("x", "y"))
         .select(
             name_at(features, "a").alias("feature_a"),

@@ -15,9 +15,10 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined on its own key by rows in which that key may be hot.
 
     Adaptive execution splits a hot partition only when both sides of a join come straight from a
-    shuffle. An aggregate would bring its partitioning along instead, so it is made to give that up.
+    shuffle. An aggregate would bring its partitioning along instead. Behind a generator, Spark no
+    longer knows that partitioning, and the join's own shuffle is the only one added.
     """
-    return aggregate.hint("rebalance")
+    return aggregate.select(F.inline(F.array(F.struct("*"))))
 
 
 def salted_lookup(

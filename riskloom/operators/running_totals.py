@@ -1,18 +1,25 @@
 """Running sums over sorted groups of any size.
 
 Exact quantiles, ROC curves, distribution distances and stratified ranks all need a running sum in
-sort order. A plain window would sort each group in a single task. Here a group is cut into ranges
-that are summed in parallel, and each range is told what the ranges before it add up to.
+sort order. A plain window would sort each group in a single task. Here the rows are cut into ranges
+at fixed bounds, each range goes to a task of its own, and is told what the ranges before it add up
+to. The rows are shuffled once.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskloom.functions.sql_text import names
 from riskloom.sources.scratch import cut_lineage
 
+# With this many sampled keys per range, the largest range is within about 1.5 times the mean.
+_SAMPLES_PER_RANGE = 50
+_ROWS_PER_COALESCED_RANGE = 50_000
+
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]
@@ -25,10 +32,9 @@ def running_totals(
     Rows must be distinct in ``by`` and ``order``. Count equal values first; that also shrinks a
     hot value to one row.
     """
-    # Range bounds come from a sample. The checkpoint pins them for the two reads below.
-    ranged = cut_lineage(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    )
+    rows, key = cut_lineage(rows), F.struct(*names([*by, *order]))
+    bounds = _range_bounds(rows, key)
+    ranged = rows.withColumn("_range", _bounds_reached(rows, key, bounds))
     # Each range's offsets travel as an extra first row, which spares a join and its sort.
     stacked = ranged.withColumn("_is_data", F.lit(True)).unionByName(
         _range_offsets(ranged, by, order[0], weights), allowMissingColumns=True
@@ -38,7 +44,8 @@ def running_totals(
     earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     following = f"coalesce(lead({order[0]}) OVER ({window}), first(_next_start) {earlier})"
     return (
-        stacked.selectExpr(
+        stacked.repartitionById(len(bounds) + 1, "_range")
+        .selectExpr(
             *names(rows.columns),
             "_is_data",
             *(f"sum({weight}) {earlier} AS {weight}_before" for weight in weights),
@@ -50,6 +57,42 @@ def running_totals(
     )
 
 
+def _range_count(spark: SparkSession, row_count: int) -> int:
+    """One range per shuffle partition, or fewer where adaptive execution would merge them."""
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return min(ranges, math.ceil(row_count / _ROWS_PER_COALESCED_RANGE))
+    return min(ranges, row_count)
+
+
+def _range_bounds(rows: DataFrame, key: Column) -> list[str]:
+    """Keys, as JSON, that cut the rows into ranges of about equal size.
+
+    The sample only balances the work. Any bounds give the same totals.
+    """
+    row_count = rows.count()
+    ranges = _range_count(rows.sparkSession, row_count)
+    if ranges <= 1:
+        return []
+    share = min(1.0, _SAMPLES_PER_RANGE * ranges / row_count)
+    sample = rows.sample(share, seed=0).select(key.alias("key")).repartition(1)
+    keys = sample.sortWithinPartitions("key").select(F.to_json("key")).collect()
+    return [keys[len(keys) * cut // ranges][0] for cut in range(1, ranges)]
+
+
+def _bounds_reached(rows: DataFrame, key: Column, bounds: list[str]) -> Column:
+    """How many of the bounds are at or below the key, by binary search."""
+    key_type = rows.select(key).schema[0].dataType
+    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(key_type)))
+    strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(F.get(ordered, further - 1) <= key, further).otherwise(reached)
+
+    return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
+
+
 def _range_offsets(
     ranged: DataFrame, by: Sequence[str], leading: str, weights: Sequence[str]
 ) -> DataFrame:
