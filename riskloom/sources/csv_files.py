@@ -1,12 +1,14 @@
 """Headered CSV that keeps commas, quotes, line breaks, outer spaces and microseconds."""
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.errors import DataCheckError
 from riskloom.functions import sql_text
-from riskloom.sources.csv_records import has_quoted_line_break, read_records
+from riskloom.sources.csv_records import fields, is_well_quoted, read_records
 from riskloom.sources.snapshots import new_snapshot
 
 CSV_OPTIONS = {
@@ -17,9 +19,6 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# The largest file that a single task is asked to parse.
-MAX_UNSPLIT_BYTES = 512 * 2**20
-
 # Column types from the narrowest to the widest, and how values of the first two are written.
 _TYPES = ("bigint", "double", "string")
 _INTEGER = r"^[+-]?[0-9]+\z"
@@ -46,24 +45,36 @@ def read_csv_text(
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts, with every column as text and empty text as null.
 
-    Files in which no record spans lines are read in parallel splits. Otherwise each file takes one
-    task, unless one is too large for that; then records are first put together from their lines.
-    With ``strict``, a record with too many or too few fields is an error.
+    ``csv_records`` has the rules. With ``strict``, a record with too many or too few fields is an
+    error. Without it, surplus fields are ignored and missing ones are null. A record that spans
+    lines must be flawless either way, because it may be several that stray quotes have joined.
     """
-    options = CSV_OPTIONS | {"mode": "FAILFAST" if strict else "PERMISSIVE"}
-    spans_lines = has_quoted_line_break(spark, path)
-    reader = spark.read.options(**options, encoding=encoding, enforceSchema=False)
-    rows = reader.csv(path, multiLine=spans_lines)
-    if not spans_lines or _largest_file_size(spark, path) <= MAX_UNSPLIT_BYTES:
-        return rows
-    columns = ", ".join(f"{sql_text.name(column)} string" for column in rows.columns)
-    # A generator parses each record once; selecting the struct's fields would do so per column.
-    fields = F.inline(F.array(F.from_csv("record", columns, options)))
-    return read_records(spark, path, encoding).select(fields)
-
-
-def _largest_file_size(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    header, records = read_records(spark, path, encoding)
+    if any("\r" in name.replace("\r\n", "") for name in header):
+        raise DataCheckError(f"the lines of {path} must end with a line feed")
+    record, values = F.col("text"), F.col("values")
+    is_complete = F.size(values) == len(header)
+    is_sound = F.when(record.contains("\n"), is_complete & is_well_quoted(record)).otherwise(
+        is_complete | F.lit(not strict)
+    )
+    excerpt = F.left(record, F.lit(200))
+    refusal = F.raise_error(F.concat(F.lit(f"MALFORMED record in {path}: "), excerpt))
+    # Generators split and check each record once; a projection would do so for every column.
+    return (
+        records.withColumn("values", F.explode_outer(F.array(fields(record))))
+        .select(F.explode_outer(F.array(F.when(is_sound, values).otherwise(refusal))).alias("row"))
+        .selectExpr(*(f"nullif(get(row, {position}), '')" for position in range(len(header))))
+        .toDF(*_column_names(header))
+    )
+
+
+def _column_names(header: list[str]) -> list[str]:
+    """The header's names, with the position added to those that are empty or repeated."""
+    uses = Counter(name.lower() for name in header)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(header)
+    ]
 
 
 def infer_types(text_rows: DataFrame) -> dict[str, str]:

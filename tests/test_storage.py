@@ -13,7 +13,6 @@ from riskloom.concurrency import map_concurrently
 from riskloom.errors import DataCheckError, MissingInputError
 from riskloom.jobs.landing import land_folder, landed_columns
 from riskloom.operators.upsert import upsert
-from riskloom.sources import csv_files
 from riskloom.sources.csv_files import read_csv_text, read_csv_typed, store_csv
 from riskloom.sources.scratch import scratch_folder, shared_folder
 from riskloom.sources.snapshots import load_table, store_table
@@ -60,17 +59,22 @@ def test_a_file_without_quoted_line_breaks_is_read_in_parallel(spark, tmp_path,
     assert broken.groupBy("b").count().collect() == [("x\ny", 1000)]
 
 
+@pytest.fixture(params=["128m", "24"], ids=["one split", "many splits"])
+def split_size(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_large_files_with_quoted_line_breaks_are_read_in_parallel_too(
-    spark, tmp_path, monkeypatch, configure, many_partitions, line_end
+def test_files_with_quoted_line_breaks_are_read_in_parallel_too(
+    spark, tmp_path, configure, many_partitions, line_end
 ):
     texts = [*AWKWARD_TEXTS, "\n\n", 'x\n1,"looks like",a record\ny', None]
     records = [(str(i), texts[i % len(texts)], texts[i // 30]) for i in range(300)]
+    records[7] = ("7", "a field that fills several splits\n" * 60, "\r")
     for part in (0, 1):
         with open(tmp_path / f"part{part}.csv", "w", encoding="utf-8", newline="") as file:
             writer = csv.writer(file, lineterminator=line_end)
             writer.writerows([("id", "a", "b.c"), *records[part::2]])
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     rows = read_csv_text(spark, str(tmp_path))
     assert rows.columns == ["id", "a", "b.c"]
@@ -78,11 +82,34 @@ def test_large_files_with_quoted_line_breaks_are_read_in_parallel_too(
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
 
 
-def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
-    (tmp_path / "t.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 100_001)
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 1000)
+@pytest.mark.parametrize("last", ["x", '"a\r\nb"'], ids=["whole lines", "joined lines"])
+def test_the_same_rules_hold_however_a_file_is_read(spark, tmp_path, split_size, last):
+    notes = ['5" pipe', "plain", '"so" called', "note", '7" pipe', last]
+    lines = ["id,note", *(f"{i},{note}" for i, note in enumerate(notes)), ""]
+    (tmp_path / "one.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig") + b"\r\n")
+    expected = [(str(i), note) for i, note in enumerate([*notes[:-1], last.strip('"')])]
+    for strict in (True, False):
+        assert sorted(read_csv_text(spark, str(tmp_path), strict=strict).collect()) == expected
+
+    (tmp_path / "two.csv").write_text("note,id\nswapped,9\n")
+    with pytest.raises(DataCheckError, match="different headers"):
+        read_csv_text(spark, str(tmp_path), strict=False)
+
+
+def test_stray_quotes_cannot_swallow_records(spark, tmp_path, split_size):
+    (tmp_path / "open.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 20)
+    (tmp_path / "pair.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 20 + '3,"again\n')
     with pytest.raises(DataCheckError, match="never closed"):
-        read_csv_text(spark, str(tmp_path))
+        read_csv_text(spark, f"{tmp_path}/open.csv", strict=False)
+    with pytest.raises(PySparkException, match="MALFORMED"):
+        read_csv_text(spark, f"{tmp_path}/pair.csv", strict=False).collect()
+
+
+def test_only_a_files_first_record_is_its_header(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("\nx,,X\n1,2,3\nx,,X\n")
+    rows = read_csv_text(spark, str(tmp_path))
+    assert rows.columns == ["x0", "_c1", "X2"]
+    assert rows.collect() == [("1", "2", "3"), ("x", None, "X")]
 
 
 def test_surplus_fields_are_not_dropped_silently(spark, tmp_path):
