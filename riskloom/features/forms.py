@@ -74,23 +74,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     however broken, raises an error.
     """
     readers = {field: read for form in FORMS.values() for field, read in form.items()}
-    parsed = json_fields.json_object(F.col("payload"), readers)
-    tokens = F.expr(f"struct({', '.join(f'to_json(_json.{f}) AS {f}' for f in readers)})")
+    tokens = json_fields.json_tokens(F.col("payload"), list(readers))
     form = F.struct(*(read(F.col(f"_tokens.{f}")).alias(f) for f, read in readers.items()))
     faults = " ".join(
         f"WHEN endpoint = '{endpoint}' THEN {_faulty_fields(fields)}"
         for endpoint, fields in FORMS.items()
     )
-    bad_fields = F.expr(f"CASE WHEN _json IS NULL THEN array('payload') {faults} END")
+    bad_fields = F.expr(f"CASE WHEN _tokens IS NULL THEN array('payload') {faults} END")
     return (
         requests.where(F.col("endpoint").isin(*FORMS))
         # Filters cannot be pushed below a generator, where they would parse the payload again.
-        .withColumn("_json", F.explode(F.array(parsed)))
         .withColumn("_tokens", F.explode(F.array(tokens)))
         .withColumn("form", F.explode(F.array(form)))
         .withColumn("bad_fields", bad_fields)
         .withColumn("is_valid", F.size("bad_fields") == 0)
-        .drop("_json", "_tokens")
+        .drop("_tokens")
     )
 
 

@@ -1,62 +1,88 @@
 """Strict reading of typed fields from raw JSON text.
 
-``json_object`` takes a payload apart. The readers below it take one of its fields as JSON text (see
-``to_json``), in which ``12`` and ``"12"`` still differ, and return the typed value, or null when
-the field is missing or of the wrong kind.
+``json_tokens`` takes a payload apart. The readers below it take one of its fields as JSON text, in
+which ``12`` and ``"12"`` still differ, and return the typed value, or null when the field is
+missing or of the wrong kind.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
+from riskloom.functions.numeric import finite
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
 
+# From the end of the last match: anything but numbers, and then a JSON number that is not a name.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*+:)"
+)
 _NUMBER = r'^(-?[0-9][0-9.eE+-]*|"[+-]?[0-9]+(\.[0-9]+)?")\z'
-_WHOLE_DIGITS = r'^"?([+-]?[0-9]+)(\.0+)?"?\z'
+_NUMBER_PARTS = r"([+-]?)([0-9]+)\.?([0-9]*)[eE]?([0-9+-]*)"
 
 # Accepted spellings of a truth value, in any case.
 TRUE_WORDS = ("true", "yes", "on", "t", "y", "1")
 FALSE_WORDS = ("false", "no", "off", "f", "n", "0")
 
 
-def is_one_object(payload: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object; false or null if not.
+def json_tokens(payload: Column, fields: Sequence[str]) -> Column:
+    """The named fields as a struct of JSON texts; null unless the payload is exactly one object.
 
-    ``from_json`` ignores whatever follows the first value, and recovers from errors inside the
-    fields it is asked for. So it is asked for none of them here, only for a mark that is put behind
-    the payload. The mark is the payload's own hash, which a payload cannot supply.
+    Numbers keep the digits that they were written with. Spark's parser would round them, so it gets
+    them as strings that begin with a mark. The mark is the payload's own hash, which a payload
+    cannot supply.
     """
     mark = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.from_json(framed, f"array<struct<{_END_MARK}: string>>", _STRICT_JSON)
-    return payload.rlike(r"^\s*\{") & (F.get(parsed, 1)[_END_MARK] == mark)
+    as_string = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    marked = F.regexp_replace(payload, F.lit(_NEXT_NUMBER), as_string)
+    members = ", ".join(f"{sql_text.name(field)} variant" for field in fields)
 
+    def parse(text: Column) -> Column:
+        values = F.from_json(text, members, _STRICT_JSON).alias("values")
+        prefix = F.concat(F.lit('"'), mark).alias("prefix")
+        return F.when(_is_one_object(text, mark), F.struct(values, prefix))
 
-def json_object(payload: Column, fields: Iterable[str]) -> Column:
-    """The named fields as a struct of variants; null unless the text is exactly one object."""
-    members = ", ".join(f"{sql_text.name(field)} variant" for field in fields)
-    return F.when(is_one_object(payload), F.from_json(payload, members, _STRICT_JSON))
+    def tokens(parsed: Column) -> Column:
+        def unmarked(token: Column) -> Column:
+            digits = _unquoted(F.substr(token, F.length(parsed["prefix"]) + 1))
+            return F.when(token.startswith(parsed["prefix"]), digits).otherwise(token)
+
+        return F.transform(F.array(*(F.to_json(parsed["values"][f]) for f in fields)), unmarked)
+
+    def named(texts: Column) -> Column:
+        return F.struct(*(texts[at].alias(field) for at, field in enumerate(fields)))
+
+    # Passing through arrays of at most one element computes each step once.
+    objects = F.array_compact(F.transform(F.array(marked), parse))
+    return F.get(F.transform(F.transform(objects, tokens), named), 0)
 
 
 def number(token: Column) -> Column:
-    """A JSON number, or a plain decimal in quotes, as a double."""
-    return F.when(token.rlike(_NUMBER), _unquoted(token).try_cast("double"))
+    """A JSON number, or a plain decimal in quotes, as a finite double."""
+    return F.when(token.rlike(_NUMBER), finite(_unquoted(token).try_cast("double")))
 
 
 def whole_number(token: Column) -> Column:
-    """A number without a fraction that fits 64 bits. Plain digits never pass through a double."""
-    digits = F.regexp_extract(token, _WHOLE_DIGITS, 1).try_cast("bigint")
-    scientific = F.when(F.lower(token).contains("e"), number(token))
-    return F.coalesce(digits, F.when(scientific % 1 == 0, scientific.try_cast("bigint")))
+    """A number without a fraction that fits 64 bits, judged by its digits and never as a double."""
+    parts = (F.regexp_extract(token, _NUMBER_PARTS, group) for group in (1, 2, 3, 4))
+    sign, whole, fraction, exponent = parts
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = power + F.length(whole) - F.length(digits)
+    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    value = F.when(digits == "", 0).when(zeros.between(0, 18), spelled_out.try_cast("bigint"))
+    return F.when(token.rlike(_NUMBER), F.coalesce(token.try_cast("bigint"), value))
 
 
 def truth_value(token: Column) -> Column:
     """A JSON boolean, 1 or 0, or one of the accepted words in quotes."""
-    word = F.lower(_unquoted(token))
+    is_number = token.rlike("^[0-9-]")
+    digit = F.when(is_number, whole_number(token).cast("string"))
+    word = digit.otherwise(F.lower(_unquoted(token)))
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
@@ -67,3 +93,15 @@ def choice(token: Column, options: Iterable[str]) -> Column:
 
 def _unquoted(token: Column) -> Column:
     return F.btrim(token, F.lit('"'))
+
+
+def _is_one_object(text: Column, mark: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object; false or null if not.
+
+    ``from_json`` ignores whatever follows the first value, and recovers from errors inside the
+    fields it is asked for. So it is asked for none of them here, only for the mark, which is put
+    behind the text.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(framed, f"array<struct<{_END_MARK}: string>>", _STRICT_JSON)
+    return text.rlike(r"^\s*\{") & (F.get(parsed, 1)[_END_MARK] == mark)

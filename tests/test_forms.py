@@ -32,6 +32,7 @@ def test_anything_but_one_well_formed_object_is_a_bad_payload(spark):
         *('{"sk_id_curr": 1', '{"sk_id_curr": 1,}', "{'sk_id_curr': 1}", "{sk_id_curr: 1}"),
         *('{"sk_id_curr": 1} x', '{"sk_id_curr": 1}]', '{"sk_id_curr": 1}, {"sk_id_curr": 2}'),
         *('{"sk_id_curr": 01}', '{"sk_id_curr": NaN}', '{"sk_id_curr": 1, "note": [1,}'),
+        *('{"sk_id_curr": 1, 2: 3}', '{"sk_id_curr": 1.}', '{"sk_id_curr": -}', '{"a": 1 2}'),
         '{"sk_id_curr": 1},{"_end_of_payload": 0}]',
     ]
     for payload, row in zip(payloads, validate(spark, "score", payloads)):
@@ -59,6 +60,9 @@ def test_whole_numbers(spark):
     cases = {
         **{"7": 7, "7.0": 7, '"7"': 7, '"-7.00"': -7, "7e2": 700, "0.7E1": 7},
         **{"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "1e19": None},
+        **{"1e-400": None, "9.223372036854775808e18": None, "9007199254740993e0": 2**53 + 1},
+        **{"-9.223372036854775808E+18": -(2**63), "700e-2": 7, f"7.{'0' * 50}1": None},
+        **{"1e99999999999": None, f"7.{'0' * 1200}": 7},
         **dict.fromkeys(["7.5", '"7e2"', '" 7"', '"7\\n"', '""', "true", "null", "[7]", "{}"]),
     }
     rows = validate(spark, "score", [f'{{"sk_id_curr": {text}}}' for text in cases])
@@ -85,6 +89,7 @@ def test_each_faulty_field_is_named(spark):
         (form_with(), []),
         (form_with(amt_credit='"-12.5"', age_years="0", amt_annuity="1.5e3"), []),
         (form_with(name_housing_type='"House \\/ apartment"', remark='"extra"'), []),
+        (form_with(serial="9" * 1200, is_employed="1.0"), []),
         (form_with(amt_credit='"12,5"', age_years=None), ["age_years", "amt_credit"]),
         (form_with(amt_credit='"NaN"', amt_annuity="true"), ["amt_annuity", "amt_credit"]),
         (form_with(amt_credit='{"a": 1, "a": 2}'), ["amt_credit"]),
