@@ -1,7 +1,9 @@
 """Submitting independent Spark jobs side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,17 @@ def map_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Put off ``compute`` until it is needed. Threads that need it meanwhile wait for the first."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run unrelated actions at the same time and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)

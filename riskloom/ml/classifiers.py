@@ -6,8 +6,8 @@ Fitting any candidate gives a ``PipelineModel`` that takes feature rows and adds
 
 import logging
 import math
-import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -19,11 +19,12 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import once
 from riskloom.defaults import SEED
 from riskloom.errors import DataCheckError
 from riskloom.loan_schema import APPLICANT, LABEL
 from riskloom.ml.preprocessing import VECTOR_COLUMN, Preprocessor, PreprocessorModel
-from riskloom.operators.splitting import class_sizes
+from riskloom.operators.splitting import ClassSizes, class_sizes
 from riskloom.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -63,25 +64,27 @@ class ConstantProbability(Transformer, DefaultParamsReadable, DefaultParamsWrita
 class TrainingSet:
     """Labelled rows and everything learned from them alone: class sizes and preprocessing.
 
-    Candidates fitted on the same set, even at the same time, share one encoded copy of it.
+    Candidates fitted on the same set, even at the same time, share one encoded copy of it:
+    ``prepared()`` gives the fitted preprocessor, and the rows as vectors with both kinds of class
+    weight. ``sizes`` and ``learn`` supply what has been worked out for several sets together.
     """
 
-    def __init__(self, rows: DataFrame, features: list[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: list[str],
+        sizes: ClassSizes | None = None,
+        learn: Callable[[], PreprocessorModel] | None = None,
+    ):
         self.rows, self.features = rows, features
-        self.sizes = class_sizes(rows, LABEL)
-        self._prepared: tuple[PreprocessorModel, DataFrame] | None = None
-        self._lock = threading.Lock()
-
-    def prepared(self) -> tuple[PreprocessorModel, DataFrame]:
-        """The fitted preprocessor, and the rows as vectors with both kinds of class weight."""
-        with self._lock:
-            self._prepared = self._prepared or self._prepare()
-            return self._prepared
+        self.sizes = sizes or class_sizes(rows, LABEL)
+        self._learn = learn or (lambda: Preprocessor(features).fit(rows))
+        self.prepared = once(self._prepare)
 
     def _prepare(self) -> tuple[PreprocessorModel, DataFrame]:
         if not (self.sizes.negatives and self.sizes.positives):
             raise DataCheckError(f"a classifier needs rows of both classes, but got {self.sizes}")
-        preprocessor = Preprocessor(self.features).fit(self.rows)
+        preprocessor = self._learn()
         # A fixed layout makes the fit independent of how the input happened to be stored.
         laid_out = self.rows.repartition(self._task_count(), APPLICANT)
         encoded = preprocessor.transform(laid_out.sortWithinPartitions(APPLICANT)).select(

@@ -1,11 +1,17 @@
-"""What a fitted model relies on."""
+"""What a model relies on, overall and in each decision."""
+
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.ml.preprocessing import SLOT_SCHEMA
+from riskloom.functions import sql_text
+from riskloom.loan_schema import APPLICANT
+from riskloom.ml.scorecard import Scorecard
+from riskloom.operators.cells import name_at
 from riskloom.operators.frames import report_rank, whole_report
+from riskloom.operators.thresholds import decide
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import local_table
 
@@ -13,9 +19,51 @@ from riskloom.sources.tables import local_table
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A logistic model's ``coefficient`` per ``slot_name``, and its intercept."""
     preprocessor, regression, _ = model.stages
-    names = [slot.slot_name for slot in preprocessor.slots]
-    records = [*zip(names, regression.coefficients.toArray()), ("intercept", regression.intercept)]
-    return local_table(spark, records, "slot_name string, coefficient double")
+    slopes = enumerate(regression.coefficients.toArray())
+    named = preprocessor.slots(spark).join(
+        local_table(spark, slopes, "slot int, coefficient double"), "slot"
+    )
+    intercept = [(regression.numFeatures, "intercept", regression.intercept)]
+    return (
+        local_table(spark, intercept, "slot int, slot_name string, coefficient double")
+        .union(named.select("slot", "slot_name", "coefficient"))
+        .orderBy("slot")
+        .drop("slot")
+    )
+
+
+def reason_codes(
+    scorecard: Scorecard, rows: DataFrame, baseline: DataFrame, threshold: float
+) -> DataFrame:
+    """Per applicant and feature: its ``contribution`` to the log-odds, and its ``reason_rank``.
+
+    A contribution is the feature's effect less its mean effect over ``baseline``, which for an
+    additive model is its Shapley value. With ``base_value`` they sum to the log-odds. Reasons are
+    a high-risk applicant's contributions that are positive to six places, largest first and then by
+    name. They are ranked inside each row, so nothing is shuffled.
+    """
+    effects = scorecard.effects()
+    averages = sql_text.array((f"nvl(avg({sql}), 0D)" for sql in effects.values()), "double")
+    means = baseline.selectExpr(averages).first()[0]
+    shares = map("{} - {}".format, effects.values(), map(sql_text.double_literal, means))
+    entries = F.transform(
+        F.expr(sql_text.array(shares, "double")),
+        lambda share, at: F.struct(
+            (-F.round(share, 6)).alias("order"), at.alias("position"), share.alias("contribution")
+        ),
+    )
+    return (
+        decide(scorecard.transform(rows), threshold)
+        .select(APPLICANT, "is_high_risk", F.posexplode(F.sort_array(entries)).alias("at", "entry"))
+        .select(
+            APPLICANT,
+            name_at(list(effects), "entry.position").alias("feature"),
+            "entry.contribution",
+            F.lit(math.fsum([scorecard.intercept, *means])).alias("base_value"),
+            "is_high_risk",
+            F.expr("if(is_high_risk AND entry.order < 0, at + 1, NULL) AS reason_rank"),
+        )
+    )
 
 
 def split_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -37,7 +85,7 @@ def split_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     gain_pct = F.try_divide(100 * F.col("gain"), F.sum("gain").over(whole_report()))
     leading = F.when(F.col("importance_rank") <= 20, F.col("gain_pct"))
     return (
-        local_table(spark, preprocessor.slots, SLOT_SCHEMA)
+        preprocessor.slots(spark)
         .join(splits, "slot", "left")
         .fillna(0, ["split_count", "gain"])
         .select(

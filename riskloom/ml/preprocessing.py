@@ -3,35 +3,43 @@
 MLlib's own ``Imputer`` and ``RobustScaler`` use approximate quantiles, and the scaler zeroes a
 column whose quartiles agree, which would erase every rare flag. This stage learns exact statistics
 and applies them as plain column expressions.
+
+A text feature may have any number of categories. Those of a feature with few are part of its rule.
+The others stay in a table, the vocabulary, which is joined to the rows and saved with the model.
 """
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
-from riskloom.errors import DataCheckError
 from riskloom.functions import sql_text
 from riskloom.functions.columns import require_columns, split_by_kind
 from riskloom.loan_schema import APPLICANT, LABEL
+from riskloom.operators.cells import name_at, typed_cells
 from riskloom.operators.distributions import filled_quartiles, value_counts
+from riskloom.operators.joins import attach_group_figures
+from riskloom.operators.running_totals import running_totals
+from riskloom.sources.scratch import cut_lineage
+from riskloom.sources.tables import local_table
 
 VECTOR_COLUMN = "features"
-# Categories become part of the model. More than this many means that free text or an id was passed.
-MAX_CATEGORIES = 20_000
-
-SLOT_SCHEMA = (
-    "slot int, slot_name string, feature string, center double, spread double, "
-    "category string, is_default boolean"
-)
+# A feature with more categories than this keeps them in the vocabulary.
+MAX_LISTED_CATEGORIES = 100
 
 
 class NumericRule(NamedTuple):
@@ -50,66 +58,116 @@ class NumericRule(NamedTuple):
 
 
 class CategoryRule(NamedTuple):
-    """A gap is filled with ``default``; the value then becomes one indicator per category."""
+    """A gap is filled with ``default``; the value then becomes ``size`` indicators.
+
+    ``categories`` are in code point order, or None if they are in the vocabulary.
+    """
 
     feature: str
-    categories: list[str]
+    categories: list[str] | None
     default: str
+    size: int
 
     def filled(self) -> str:
         return f"coalesce({sql_text.text(self.feature)}, {sql_text.text_literal(self.default)})"
 
-    def position(self) -> str:
-        """The value's place among the categories from 1, or 0 if it was not seen in training."""
+    def place(self) -> str:
+        """The value's place among the categories from 0, or ``size`` if training never saw it."""
+        if self.categories is None:
+            return f"coalesce({sql_text.name(self.looked_up)}, {self.size})"
         categories = sql_text.array(map(sql_text.text_literal, self.categories), "string")
-        return f"int(array_position({categories}, {self.filled()}))"
+        return f"pmod(int(array_position({categories}, {self.filled()})) - 1, {self.size + 1})"
 
     def indicators(self) -> str:
         """A window on a constant strip of zeros with a single 1, so one lookup sets them all."""
-        size = len(self.categories)
-        strip = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
-        return f"slice({strip}, {size + 1} - {self.position()}, {size})"
+        size = self.size
+        strip = f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size - 1}))"
+        return f"slice({strip}, {size + 1} - {self.place()}, {size})"
 
+    @property
+    def looked_up(self) -> str:
+        """The column that ``with_places`` adds for a feature in the vocabulary."""
+        return f"_place_of_{self.feature}"
+
+
+def _counts(rows: DataFrame, columns: Sequence[str], data_type: str, folds: int) -> DataFrame:
+    """``part``, ``position``, ``value`` and ``count``, from one pass over the rows.
+
+    Without ``folds``, part 0 is all the rows. With them, part ``k`` is those not in ``fold`` k.
+    """
+    if not folds:
+        return value_counts(rows, columns, data_type).withColumn("part", F.lit(0))
+    return (
+        typed_cells(rows, columns, data_type, keep=["fold"])
+        .groupBy("position", "value")
+        .agg(F.array(*(F.count_if(F.col("fold") != k) for k in range(folds))).alias("counts"))
+        .select("position", "value", F.posexplode("counts").alias("part", "count"))
+        .where("count > 0")
+    )
+
+
+def _numeric_rules(rows: DataFrame, columns: Sequence[str], folds: int) -> list[list[NumericRule]]:
+    rules = [[] for _ in range(folds or 1)]
+    if columns:
+        quartiles = filled_quartiles(_counts(rows, columns, "double", folds), ["part", "position"])
+        for part, position, q1, median, q3 in sorted(quartiles.collect()):
+            if median is not None:
+                rules[part].append(NumericRule(columns[position], median, q3 - q1 or 1.0))
+    return rules
 
-class Slot(NamedTuple):
-    """One entry of the model's input vector."""
 
-    slot: int
-    slot_name: str
-    feature: str
-    center: float | None = None
-    spread: float | None = None
-    category: str | None = None
-    is_default: bool | None = None
+def _category_rules(
+    rows: DataFrame, columns: Sequence[str], folds: int
+) -> tuple[list[list[CategoryRule]], DataFrame | None]:
+    """Each part's rules, and the vocabulary of all parts if any feature needs one."""
+    counts = _counts(rows, columns, "string", folds).where("value IS NOT NULL")
+    commonest_first = Window.partitionBy("part", "position").orderBy(F.desc("count"), "value")
+    rank = F.row_number().over(commonest_first).alias("rank")
+    leading = counts.select("part", "position", rank, "value")
+    leading = sorted(leading.where(F.col("rank") <= MAX_LISTED_CATEGORIES + 1).collect())
+    per_feature = groupby(leading, lambda row: (row.part, row.position))
+    values = {key: [row.value for row in group] for key, group in per_feature}
+
+    crowded = {at for (_, at), seen in values.items() if len(seen) > MAX_LISTED_CATEGORIES}
+    vocabulary, sizes = None, {}
+    if crowded:
+        vocabulary = _numbered(counts.where(F.col("position").isin(crowded)), columns)
+        sizes = {row[:2]: row[2] for row in vocabulary.groupBy("part", "feature").count().collect()}
+    rules = [[] for _ in range(folds or 1)]
+    for (part, position), seen in values.items():
+        feature, listed = columns[position], None if position in crowded else sorted(seen)
+        size = sizes.get((part, feature), len(seen))
+        rules[part].append(CategoryRule(feature, listed, seen[0], size))
+    return rules, vocabulary
+
+
+def _numbered(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    ones = counts.withColumn("one", F.lit(1))
+    ranked = running_totals(ones, ["part", "position"], ["value"], ["one"])
+    return cut_lineage(
+        ranked.select(
+            "part",
+            name_at(columns).alias("feature"),
+            F.col("value").alias("category"),
+            F.col("one_before").cast("int").alias("place"),
+        )
+    )
+
+
+def _part_of(vocabulary: DataFrame, part: int) -> DataFrame:
+    return vocabulary.where(F.col("part") == part).drop("part")
 
 
 def learn_numeric_rules(rows: DataFrame, columns: Sequence[str]) -> list[NumericRule]:
     """The median and the interquartile range after filling, for each column that has values."""
-    if not columns:
-        return []
-    quartiles = filled_quartiles(value_counts(rows, columns, "double"), ["position"])
-    return [
-        NumericRule(columns[position], median, q3 - q1 or 1.0)
-        for position, q1, median, q3 in sorted(quartiles.collect())
-        if median is not None
-    ]
-
-
-def learn_category_rules(rows: DataFrame, columns: Sequence[str]) -> list[CategoryRule]:
-    """For each column with values: its sorted categories and the commonest, the first on ties."""
+    return _numeric_rules(rows, columns, folds=0)[0]
+
+
+def learn_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """The commonest value of each text column that has any; on ties the first by code point."""
     counts = value_counts(rows, columns, "string").where("value IS NOT NULL")
-    seen = counts.limit(MAX_CATEGORIES + 1).collect()
-    if len(seen) > MAX_CATEGORIES:
-        raise DataCheckError(
-            f"the text features hold more than {MAX_CATEGORIES} categories; "
-            "leave ids and free text out of the model"
-        )
-    rules = []
-    for position, group in groupby(sorted(seen), key=lambda row: row.position):
-        frequency = {value: count for _, value, count in group}
-        commonest = max(frequency, key=frequency.get)
-        rules.append(CategoryRule(columns[position], list(frequency), commonest))
-    return rules
+    modes = counts.groupBy("position").agg(F.expr("min(struct(-count, value)).value"))
+    return {columns[position]: mode for position, mode in modes.collect()}
 
 
 class Preprocessor(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -120,25 +178,41 @@ class Preprocessor(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
         self._set(inputCols=[name for name in features if name.lower() not in (APPLICANT, LABEL)])
 
     def _fit(self, dataset: DataFrame) -> "PreprocessorModel":
-        numeric, text = split_by_kind(dataset, self.getInputCols())
-        return PreprocessorModel(
-            *run_concurrently(
-                dataset.sparkSession,
-                lambda: learn_numeric_rules(dataset, numeric),
-                lambda: learn_category_rules(dataset, text),
-            )
+        return self.fit_per_fold(dataset, 0)[0]
+
+    def fit_per_fold(self, rows: DataFrame, folds: int) -> list["PreprocessorModel"]:
+        """For each value of the column ``fold``, the model of all other rows, learned together."""
+        numeric, text = split_by_kind(rows, self.getInputCols())
+        numeric_rules, (category_rules, vocabulary) = run_concurrently(
+            rows.sparkSession,
+            lambda: _numeric_rules(rows, numeric, folds),
+            lambda: _category_rules(rows, text, folds),
         )
+        return [
+            PreprocessorModel(*rules, vocabulary and _part_of(vocabulary, part))
+            for part, rules in enumerate(zip(numeric_rules, category_rules))
+        ]
 
 
 class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the gap-free vector ``features``: scaled numbers first, then indicators."""
+    """Adds the gap-free vector ``features``: scaled numbers first, then indicators.
 
-    numericRules = Param(Params._dummy(), "numericRules", "feature, center and spread")
-    categoryRules = Param(Params._dummy(), "categoryRules", "feature, categories and default")
+    The vector is sparse wherever that is smaller, so its size follows the features and not their
+    categories.
+    """
 
-    def __init__(self, numeric: Sequence[NumericRule] = (), text: Sequence[CategoryRule] = ()):
+    numericRules = Param(Params._dummy(), "numericRules", "feature, center and spread")
+    categoryRules = Param(Params._dummy(), "categoryRules", "feature, categories, default and size")
+
+    def __init__(
+        self,
+        numeric: Sequence[NumericRule] = (),
+        text: Sequence[CategoryRule] = (),
+        vocabulary: DataFrame | None = None,
+    ):
         super().__init__()
         self._set(numericRules=list(numeric), categoryRules=list(text))
+        self.vocabulary = vocabulary
 
     @property
     def numeric_rules(self) -> list[NumericRule]:
@@ -148,28 +222,91 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def category_rules(self) -> list[CategoryRule]:
         return [CategoryRule(*rule) for rule in self.getOrDefault(self.categoryRules)]
 
-    @property
-    def slots(self) -> list[Slot]:
-        """What each entry of the vector stands for."""
-        slots = [
-            Slot(slot, f"numeric__{rule.feature}", *rule)
-            for slot, rule in enumerate(self.numeric_rules)
-        ]
-        for feature, categories, default in self.category_rules:
-            for value in categories:
-                name = f"categorical__{feature}_{value}"
-                slots.append(
-                    Slot(len(slots), name, feature, category=value, is_default=value == default)
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """What each entry of the vector stands for, with its ``slot`` number and ``slot_name``."""
+        numeric, text = self.numeric_rules, self.category_rules
+        firsts = accumulate((rule.size for rule in text), initial=len(numeric))
+        blocks = local_table(
+            spark,
+            [(first, *rule, [None], None) for first, rule in enumerate(numeric)]
+            + [(first, rule[0], None, None, *rule[1:3]) for first, rule in zip(firsts, text)],
+            "first int, feature string, center double, spread double, "
+            "listed array<string>, mode string",
+        )
+        entries = blocks.select("*", F.posexplode("listed").alias("place", "category"))
+        if self.vocabulary:
+            entries = entries.unionByName(self.vocabulary.join(F.broadcast(blocks), "feature"))
+        return entries.selectExpr(
+            "first + place AS slot",
+            "if(category IS NULL, 'numeric__' || feature, "
+            "'categorical__' || feature || '_' || category) AS slot_name",
+            "feature",
+            "center",
+            "spread",
+            "category",
+            "category = mode AS is_default",
+        )
+
+    def with_places(self, rows: DataFrame) -> DataFrame:
+        """The rows ready for ``encoded``: their values have been looked up in the vocabulary."""
+        rules = (*self.numeric_rules, *self.category_rules)
+        require_columns(rows, (rule.feature for rule in rules), "the model's input")
+        for rule in self.category_rules:
+            if rule.categories is None:
+                places = self.vocabulary.where(F.col("feature") == rule.feature).select(
+                    F.col("category").alias("_category"), F.col("place").alias(rule.looked_up)
                 )
-        return slots
+                filled = rows.withColumn("_category", F.expr(rule.filled()))
+                rows = attach_group_figures(filled, places, ["_category"]).drop("_category")
+        return rows
 
     def encoded(self) -> Column:
-        """The vector as an array of doubles."""
-        numbers = sql_text.array((rule.scaled() for rule in self.numeric_rules), "double")
-        blocks = [numbers, *(rule.indicators() for rule in self.category_rules)]
+        """The vector as an array of doubles, zeros included."""
+        blocks = [self._scaled(), *(rule.indicators() for rule in self.category_rules)]
         return F.expr(f"concat({', '.join(blocks)})")
 
+    def _scaled(self) -> str:
+        return sql_text.array((rule.scaled() for rule in self.numeric_rules), "double")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rules = (*self.numeric_rules, *self.category_rules)
-        require_columns(dataset, (rule.feature for rule in rules), "the model's input")
-        return dataset.withColumn(VECTOR_COLUMN, array_to_vector(self.encoded()))
+        # The sizes are given as column metadata, so neither MLlib stage has to read a row.
+        numbers = array_to_vector(F.expr(self._scaled())).alias(
+            "_numbers", metadata={"ml_attr": {"num_attrs": len(self.numeric_rules)}}
+        )
+        rules = {f"_place_{number}": rule for number, rule in enumerate(self.category_rules)}
+        places = (
+            F.expr(rule.place()).alias(
+                name, metadata={"ml_attr": {"type": "nominal", "num_vals": rule.size + 1}}
+            )
+            for name, rule in rules.items()
+        )
+        rows = self.with_places(dataset).select("*", numbers, *places)
+        indicators = [f"{name}_indicators" for name in rules]
+        if rules:
+            encoder = OneHotEncoder(inputCols=list(rules), outputCols=indicators, dropLast=True)
+            rows = encoder.fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=["_numbers", *indicators], outputCol="_vector")
+        vector = F.col("_vector").alias(VECTOR_COLUMN, metadata={"ml_attr": {}})
+        return assembler.transform(rows).select(*sql_text.names(dataset.columns), vector)
+
+    def write(self) -> DefaultParamsWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _Reader(cls)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.vocabulary:
+            self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> PreprocessorModel:
+        model = super().load(path)
+        if any(rule.categories is None for rule in model.category_rules):
+            model.vocabulary = self.sparkSession.read.parquet(f"{path}/vocabulary")
+        return model

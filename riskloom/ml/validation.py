@@ -1,22 +1,23 @@
 """Cross-validation in which nothing that is fitted has seen the rows it is judged on."""
 
 import logging
-import threading
 import time
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently, once
 from riskloom.defaults import FOLD_COUNT, SEED
 from riskloom.loan_schema import APPLICANT, LABEL
 from riskloom.ml.classifiers import PROBABILITY, Candidate, TrainingSet
+from riskloom.ml.preprocessing import Preprocessor
 from riskloom.operators.frames import union_all
 from riskloom.operators.ranking import ranking_quality
-from riskloom.operators.splitting import stratified_folds
+from riskloom.operators.splitting import ClassSizes, stratified_folds
 from riskloom.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,9 @@ class Experiment(NamedTuple):
 class Folds:
     """A labelled pool divided into stratified folds that every experiment shares.
 
-    Preprocessing and class weights are learned per fold and feature set, from the other folds.
-    MLlib's ``CrossValidator`` would repeat that for each setting and keep no predictions.
+    Preprocessing and class weights are learned per fold and feature set, from the other folds, in
+    one pass for all folds. MLlib's ``CrossValidator`` would repeat that for each fold and setting,
+    and keep no predictions.
     """
 
     def __init__(self, pool: DataFrame, fold_count: int = FOLD_COUNT, seed: int = SEED):
@@ -41,42 +43,66 @@ class Folds:
         self.rows = cut_lineage(pool.join(assignment, APPLICANT))
         self.fold_count = fold_count
         self.run_seconds: dict[str | int, float] = {}
-        self._training_sets: dict[tuple, TrainingSet] = {}
-        self._lock = threading.Lock()
-
-    def _training_set(self, fold: int, features: list[str]) -> TrainingSet:
-        with self._lock:
-            key = (fold, *features)
-            if key not in self._training_sets:
+        self._training_sets: dict[tuple, list[TrainingSet]] = {}
+
+    @cached_property
+    def _sizes(self) -> list[ClassSizes]:
+        """The class sizes outside each fold."""
+        counts = [
+            F.count_if((F.col("fold") != fold) & (F.col(LABEL) == label))
+            for fold in range(self.fold_count)
+            for label in (0, 1)
+        ]
+        return [ClassSizes(*pair) for pair in batched(self.rows.agg(*counts).first(), 2)]
+
+    def _without_each_fold(self, features: list[str]) -> list[TrainingSet]:
+        if tuple(features) not in self._training_sets:
+            preprocessor = Preprocessor(features)
+            learn_all = once(lambda: preprocessor.fit_per_fold(self.rows, self.fold_count))
+
+            def without(fold: int) -> TrainingSet:
                 others = self.rows.where(F.col("fold") != fold)
-                self._training_sets[key] = TrainingSet(others, features)
-            return self._training_sets[key]
+                return TrainingSet(others, features, self._sizes[fold], lambda: learn_all()[fold])
+
+            self._training_sets[tuple(features)] = list(map(without, range(self.fold_count)))
+        return self._training_sets[tuple(features)]
 
     def predict(self, experiments: Mapping[str | int, Experiment]) -> DataFrame:
         """Out-of-fold predictions: ``experiment``, the id, the label, ``fold``, ``probability``.
 
-        Each fit is a distributed job of many short passes, so several run at once.
+        Each fit is a distributed job of many short passes, so several run at once. ``run_seconds``
+        charges each moment equally to the fits that were running then. The figures thus add up to
+        the time taken, and do not grow with the number of fits that compete.
         """
 
-        def fit_and_score(task: tuple[str | int, int]) -> tuple[DataFrame, float, float]:
+        def fit_and_score(task: tuple[str | int, int]) -> tuple[DataFrame, tuple[float, float]]:
             name, fold = task
-            candidate, features = experiments[name]
             started = time.monotonic()
-            model = candidate.fit(self._training_set(fold, features))
+            model = experiments[name].candidate.fit(training_sets[name][fold])
             scored = model.transform(self.rows.where(F.col("fold") == fold)).select(
                 F.lit(name).alias("experiment"), APPLICANT, LABEL, "fold", PROBABILITY
             )
-            return cut_lineage(scored), started, time.monotonic()
+            return cut_lineage(scored), (started, time.monotonic())
 
+        training_sets = {
+            name: self._without_each_fold(features) for name, (_, features) in experiments.items()
+        }
         tasks = [(name, fold) for name in experiments for fold in range(self.fold_count)]
-        results = map_concurrently(self.rows.sparkSession, fit_and_score, tasks)
-        moments = defaultdict(list)
-        for (name, _), (_, *span) in zip(tasks, results):
-            moments[name] += span
-        for name, times in moments.items():
-            self.run_seconds[name] = max(times) - min(times)
+        predictions, spans = zip(*map_concurrently(self.rows.sparkSession, fit_and_score, tasks))
+        for name, seconds in zip(experiments, batched(shared_seconds(spans), self.fold_count)):
+            self.run_seconds[name] = sum(seconds)
             log.info("cross-validated %s in %.1f s", name, self.run_seconds[name])
-        return union_all(scored for scored, _, _ in results)
+        return union_all(predictions)
+
+
+def shared_seconds(spans: Sequence[tuple[float, float]]) -> list[float]:
+    """Each span's length, where time that several spans cover is divided among them."""
+    seconds = [0.0] * len(spans)
+    for begin, end in pairwise(sorted({moment for span in spans for moment in span})):
+        running = [at for at, (first, last) in enumerate(spans) if first <= begin < last]
+        for at in running:
+            seconds[at] += (end - begin) / len(running)
+    return seconds
 
 
 def fold_scores(predictions: DataFrame) -> DataFrame:

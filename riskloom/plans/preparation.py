@@ -32,7 +32,7 @@ from riskloom.operators import splitting
 from riskloom.operators.frames import union_all
 from riskloom.plans.workspace import fresh_split
 from riskloom.sources.scratch import cut_lineage, scratch_folder
-from riskloom.sources.tables import local_table, read_table, read_tables
+from riskloom.sources.tables import read_table, read_tables
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,10 @@ def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text application fields with gaps filled by the commonest training value."""
     tables = read_tables(spark, data_dir, APPLICATION_TABLES)
     _, columns = split_by_kind(tables[LABELLED])
-    rules = preprocessing.learn_category_rules(tables[LABELLED], columns)
-    filled = {rule.feature: rule.filled() for rule in rules}
+    filled = {
+        column: f"coalesce({sql_text.text(column)}, {sql_text.text_literal(mode)})"
+        for column, mode in preprocessing.learn_modes(tables[LABELLED], columns).items()
+    }
     return all_applications(tables).selectExpr(
         APPLICANT, *(f"{filled.get(c, 'string(NULL)')} AS {sql_text.name(c)}" for c in columns)
     )
@@ -99,10 +101,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text application fields as indicators, and how many of them training never saw."""
     tables = read_tables(spark, data_dir, APPLICATION_TABLES)
     _, columns = split_by_kind(tables[LABELLED])
-    rules = preprocessing.learn_category_rules(tables[LABELLED], columns)
+    model = Preprocessor(columns).fit(tables[LABELLED])
+    rules = model.category_rules
     blocks = ", ".join(["array()", *(rule.indicators() for rule in rules)])
-    unseen = " + ".join(["0", *(f"int({rule.position()} = 0)" for rule in rules)])
-    return all_applications(tables).selectExpr(
+    unseen = " + ".join(["0", *(f"int({rule.place()} = {rule.size})" for rule in rules)])
+    return model.with_places(all_applications(tables)).selectExpr(
         APPLICANT,
         f"CAST(concat({blocks}) AS array<int>) AS indicators",
         f"{unseen} AS unseen_count",
@@ -115,7 +118,7 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(feature_matrix(tables[LABELLED], tables))
     path = scratch_folder(spark, "preprocessor")
     Preprocessor(feature_columns(tables[LABELLED])).fit(rows).save(path)
-    return local_table(spark, PreprocessorModel.load(path).slots, preprocessing.SLOT_SCHEMA)
+    return PreprocessorModel.load(path).slots(spark)
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +127,4 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = union_all([tables[LABELLED], tables[UNLABELLED]])
     rows = cut_lineage(labelled_matrix(applications, tables))
     model = Preprocessor(feature_columns(applications)).fit(rows.where(f"{LABEL} IS NOT NULL"))
-    return rows.select(APPLICANT, model.encoded().alias("features"))
+    return model.with_places(rows).select(APPLICANT, model.encoded().alias("features"))
