@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.concurrency import map_concurrently, run_concurrently
+from riskloom.concurrency import map_concurrently, once, run_concurrently
 from riskloom.functions.columns import require_columns
 from riskloom.loan_schema import APPLICANT, APPLICATION_TABLES, LOAN_KEYS
 from riskloom.operators import integrity
 from riskloom.operators.comparison import compare_category_shares, compare_columns
 from riskloom.operators.duplicates import duplicate_rows
-from riskloom.operators.profiling import column_profile, top_values
+from riskloom.operators.profiling import ValueCounts, column_profile, top_values
 from riskloom.sources.csv_files import read_csv_text, store_csv
 from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.snapshots import current_path, new_snapshot
@@ -41,31 +41,35 @@ def _sorted_list(*columns: str) -> Column:
 
 
 def build_profiles(tables: Tables, keys: integrity.DeclaredKeys) -> DataFrame:
-    """One nested row per table. Its lists grow with the number of columns, never with the rows."""
+    """One nested row per table. Its lists grow with the number of columns, never with the rows.
+
+    Each column is read twice: to count its values, which all figures and key checks are drawn from,
+    and to find repeated rows.
+    """
     spark = next(iter(tables.values())).sparkSession
-    keys = keys.among(tables)
+    keys, counts = keys.among(tables), once(lambda: ValueCounts(tables))
 
     def columns() -> DataFrame:
         commonest = (
-            top_values(tables)
+            top_values(tables, counts())
             .groupBy("table_name", "column_name")
             .agg(_sorted_list("value_rank", "category", "row_count").alias("top_values"))
         )
         figures = StructType.fromDDL(PROFILE_SCHEMA)["columns"].dataType.elementType.names
         return (
-            column_profile(tables)
+            column_profile(tables, counts())
             .join(commonest, ["table_name", "column_name"], "left")
             .groupBy("table_name")
             .agg(_sorted_list(*figures).alias("columns"))
         )
 
     def primary_keys() -> DataFrame:
-        return integrity.primary_key_check(tables, keys.primary).selectExpr(
+        return integrity.primary_key_check(tables, keys.primary, counts()).selectExpr(
             "table_name", "struct(key_column, duplicate_key_count, is_unique) AS primary_key"
         )
 
     def foreign_keys() -> DataFrame:
-        links = integrity.foreign_key_orphans(tables, keys)
+        links = integrity.foreign_key_orphans(tables, keys, counts())
         findings = _sorted_list(*links.drop("table_name").columns)
         return links.groupBy("table_name").agg(findings.alias("foreign_keys"))
 

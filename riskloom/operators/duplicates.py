@@ -1,49 +1,29 @@
-"""Exact counts of fully repeated rows, without shuffling the rows that are clearly unique."""
+"""Exact counts of fully repeated rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.functions import sql_text
-from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import Tables, local_table
 
-MAX_BROADCAST_HASHES = 2_000_000
 
-
-def _surplus_rows(table: DataFrame, max_suspects: int) -> int:
-    """Rows minus distinct rows.
-
-    Only a hash per row is shuffled at first. A row whose hash is unique has no copy, so a clean
-    table is done then. The other rows are compared in full. They are picked out by a broadcast if
-    their hashes are few enough; if not, the whole table is compared.
-    """
+def _tally(table: DataFrame) -> tuple[int, int]:
+    """Rows and distinct rows, from one grouping. Copies are merged inside each task first."""
     values = (
         sql_text.number(column) if kind in ("float", "double") else sql_text.name(column)
         for column, kind in table.dtypes
     )
     rows = table.selectExpr(*(f"{value} AS c{i}" for i, value in enumerate(values)))
-    hashed = rows.selectExpr("*", "xxhash64(*) AS hash")
-    suspects = cut_lineage(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspect_count = suspects.count()
-    if suspect_count == 0:
-        return 0
-    if suspect_count <= max_suspects:
-        rows = hashed.join(F.broadcast(suspects), "hash", "left_semi")
-    return rows.groupBy(*rows.columns).count().selectExpr("sum(count - 1)").first()[0]
+    return rows.groupBy(*rows.columns).count().selectExpr("nvl(sum(count), 0)", "count(*)").first()
 
 
-def duplicate_rows(tables: Tables, max_suspects: int = MAX_BROADCAST_HASHES) -> DataFrame:
+def duplicate_rows(tables: Tables) -> DataFrame:
     """Rows, distinct rows and their difference per table. NaN equals null."""
-
-    def tally(name: str) -> tuple:
-        total, surplus = tables[name].count(), _surplus_rows(tables[name], max_suspects)
-        return name, total, total - surplus, surplus
-
     spark = next(iter(tables.values())).sparkSession
+    tallies = map_concurrently(spark, _tally, tables.values())
     return local_table(
         spark,
-        map_concurrently(spark, tally, tables),
+        [(name, rows, unique, rows - unique) for name, (rows, unique) in zip(tables, tallies)],
         "table_name string, row_count bigint, "
         "distinct_row_count bigint, duplicate_row_count bigint",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import DataCheckError
 from riskloom.functions import sql_text
 from riskloom.operators.frames import union_all
+from riskloom.operators.profiling import ValueCounts
 from riskloom.operators.running_totals import running_totals
 from riskloom.sources.tables import Tables
 
@@ -47,14 +48,22 @@ class DeclaredKeys:
         )
 
 
-def primary_key_check(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
-    """Per table, the number of key values that occur in more than one row."""
+def primary_key_check(
+    tables: Tables, keys: Mapping[str, str], counts: ValueCounts | None = None
+) -> DataFrame:
+    """Per table, the number of key values that occur in more than one row.
+
+    With ``counts``, the tables are not read again.
+    """
+
+    def per_value(name: str, key: str) -> DataFrame:
+        if counts:
+            return counts.of_column(name, key)
+        return _values(tables[name], key).groupBy("value").count()
+
     repeated = F.count_if(F.col("count") > 1)
     return union_all(
-        tables[name]
-        .groupBy(F.col(key).alias("key"))
-        .count()
-        .select(
+        per_value(name, key).select(
             F.lit(name).alias("table_name"),
             F.lit(key).alias("key_column"),
             repeated.alias("duplicate_key_count"),
@@ -64,12 +73,19 @@ def primary_key_check(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
     )
 
 
-def foreign_key_orphans(tables: Tables, keys: DeclaredKeys) -> DataFrame:
+def _values(table: DataFrame, column: str) -> DataFrame:
+    return table.selectExpr(f"{sql_text.name(column)} AS value")
+
+
+def foreign_key_orphans(
+    tables: Tables, keys: DeclaredKeys, counts: ValueCounts | None = None
+) -> DataFrame:
     """Per link, the distinct child keys without a parent. All null keys are one orphan.
 
     Links to the same parent share one shuffle and need no join: each key is grouped once, with a
-    flag for every table that it was seen in.
+    flag for every table that it was seen in. With ``counts``, the tables are not read again.
     """
+    values = counts.of_column if counts else lambda name, column: _values(tables[name], column)
     links_by_parent: dict[tuple[str, str], list[str]] = {}
     for link in keys.foreign:
         links_by_parent.setdefault((link.parent, link.column), []).append(link.table)
@@ -77,7 +93,7 @@ def foreign_key_orphans(tables: Tables, keys: DeclaredKeys) -> DataFrame:
     def orphans(parent: str, column: str, children: list[str]) -> DataFrame:
         sources = [(-1, name) for name in keys.parent_tables(parent)] + list(enumerate(children))
         sightings = union_all(
-            tables[name].selectExpr(f"{sql_text.name(column)} AS key", f"{source} AS source")
+            values(name, column).selectExpr("value AS key", f"{source} AS source")
             for source, name in sources
         )
         seen = sightings.groupBy("key").agg(

@@ -1,6 +1,7 @@
 """Column profiles of any set of tables. Each operator handles all the tables in one plan."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -8,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
+from riskloom.concurrency import map_concurrently
 from riskloom.functions import sql_text
 from riskloom.operators.cells import typed_cells
 from riskloom.operators.distributions import COUNT_COLUMNS, summarize_counts, tally_counts
 from riskloom.operators.frames import union_all
+from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import Tables, local_table
 
 TOP_VALUE_COUNT = 10
@@ -71,6 +74,26 @@ def _value_counts(tables: Tables, kind: str) -> DataFrame:
     return _cells(tables, kind).groupBy("column_id", "value").count()
 
 
+class ValueCounts:
+    """How often every value occurs in every column, counted once and kept for several reports."""
+
+    def __init__(self, tables: Tables):
+        spark = next(iter(tables.values())).sparkSession
+        kept = map_concurrently(spark, lambda of: cut_lineage(_value_counts(tables, of)), _KINDS)
+        self._by_kind = dict(zip(_KINDS, kept))
+        self._columns = {(c.table_name, c.column_name.lower()): c for c in _columns(tables)}
+
+    def of_kind(self, kind: str) -> DataFrame:
+        """``column_id``, ``value`` and ``count`` for all columns of one kind."""
+        return self._by_kind[kind]
+
+    def of_column(self, table: str, name: str) -> DataFrame:
+        """``value`` and ``count`` for one column."""
+        column = self._columns[table, name.lower()]
+        own = self._by_kind[column.kind].where(F.col("column_id") == column.column_id)
+        return own.drop("column_id")
+
+
 def column_listing(tables: Tables) -> DataFrame:
     """Every column's table, name, position from 1 and type, taken from the schemas alone."""
     return local_table(
@@ -100,14 +123,15 @@ def _presence() -> list[Column]:
     return [F.count("value").alias("value_count"), F.expr("count_if(value IS NULL) AS null_count")]
 
 
-def column_profile(tables: Tables) -> DataFrame:
+def column_profile(tables: Tables, counts: ValueCounts | None = None) -> DataFrame:
     """Exact counts for every column, and exact moments and quartiles for the numeric ones."""
+    counted = counts.of_kind if counts else partial(_value_counts, tables)
     # Whole numbers keep their own value beside the double, so ids above 2^53 stay distinct.
-    whole = _value_counts(tables, _WHOLE).selectExpr(
+    whole = counted(_WHOLE).selectExpr(
         "column_id", "double(value) AS value", "value AS exact_value", "count"
     )
-    numbers = union_all([whole, _value_counts(tables, _FRACTIONAL)])
-    texts = _value_counts(tables, _TEXT)
+    numbers = union_all([whole, counted(_FRACTIONAL)])
+    texts = counted(_TEXT)
     return _listed(
         tables, [summarize_counts(numbers, ["column_id"]), tally_counts(texts, ["column_id"])]
     )
@@ -167,7 +191,7 @@ def sketched_column_profile(tables: Tables) -> DataFrame:
     return _listed(tables, map(summary, _KINDS))
 
 
-def top_values(tables: Tables) -> DataFrame:
+def top_values(tables: Tables, counts: ValueCounts | None = None) -> DataFrame:
     """The commonest values of each text column with few distinct ones. Null is ranked too.
 
     Keeping the first ``limit + 2`` ranks reveals whether a column exceeds the cardinality limit,
@@ -177,7 +201,7 @@ def top_values(tables: Tables) -> DataFrame:
     column = Window.partitionBy("column_id")
     rank = F.row_number().over(column.orderBy(F.desc("count"), F.asc_nulls_last("value")))
     return (
-        _value_counts(tables, _TEXT)
+        (counts.of_kind(_TEXT) if counts else _value_counts(tables, _TEXT))
         .withColumn("value_rank", rank)
         .where(F.col("value_rank") <= MAX_CARDINALITY_FOR_TOP_VALUES + 2)
         .withColumn("distinct_count", F.count("value").over(column))

@@ -95,10 +95,9 @@ def test_top_values_stop_at_the_cardinality_limit(spark):
     assert leaders == [(None, 50), ("50", 5), ("51", 5)]
 
 
-@pytest.mark.parametrize("max_suspects", [0, 100], ids=["whole_table", "suspects_only"])
-def test_duplicate_rows(spark, tables, max_suspects):
+def test_duplicate_rows(spark, tables):
     same_hash = local_table(spark, [(1, None), (None, 1)], "a bigint, b bigint")
-    counts = duplicate_rows({**tables, "same_hash": same_hash}, max_suspects)
+    counts = duplicate_rows({**tables, "same_hash": same_hash})
     assert sorted(counts.collect()) == [
         ("empty", 0, 0, 0),
         ("loans", 6, 4, 2),
