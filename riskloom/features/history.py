@@ -20,6 +20,35 @@ from riskloom.sources.tables import Tables
 # Monthly statuses of a credit in arrears, from under a month late to written off.
 DELINQUENT_STATUSES = ("1", "2", "3", "4", "5")
 
+_APPLICANT_KEY, _CREDIT_KEY = {APPLICANT: "bigint"}, {BUREAU_CREDIT: "bigint"}
+# The columns of each history table that the features are made from.
+HISTORY_INPUTS = {
+    "bureau": {
+        **_APPLICANT_KEY,
+        **_CREDIT_KEY,
+        "credit_active": "string",
+        **dict.fromkeys(["credit_day_overdue", "cnt_credit_prolong"], "bigint"),
+        **dict.fromkeys(["amt_credit_sum", "amt_credit_sum_debt"], "double"),
+    },
+    "bureau_balance": {**_CREDIT_KEY, "status": "string"},
+    "previous_application": {
+        **_APPLICANT_KEY,
+        "name_contract_status": "string",
+        **dict.fromkeys(["amt_application", "amt_credit"], "double"),
+    },
+    "pos_cash_balance": {**_APPLICANT_KEY, "sk_dpd": "bigint"},
+    "credit_card_balance": {
+        **_APPLICANT_KEY,
+        **dict.fromkeys(["sk_dpd", "amt_credit_limit_actual"], "bigint"),
+        "amt_balance": "double",
+    },
+    "installments_payments": {
+        **_APPLICANT_KEY,
+        **dict.fromkeys(["days_instalment", "days_entry_payment"], "double"),
+        **dict.fromkeys(["amt_instalment", "amt_payment"], "double"),
+    },
+}
+
 HISTORY_TYPES = {
     "bureau_credit_count": "bigint",
     "bureau_active_credit_count": "bigint",

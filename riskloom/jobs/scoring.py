@@ -10,7 +10,7 @@ from riskloom.errors import MissingInputError
 from riskloom.features.forms import APPLY, validate_requests
 from riskloom.features.matrix import labelled_matrix, standard_store_schema
 from riskloom.functions.columns import require_columns
-from riskloom.jobs.feature_store import read_feature_store
+from riskloom.jobs.feature_store import open_feature_store, read_feature_store
 from riskloom.loan_schema import APPLICANT, HISTORY_TABLES, LABEL, LABELLED
 from riskloom.ml.classifiers import PROBABILITY
 from riskloom.ml.registry import ModelRegistry
@@ -52,10 +52,10 @@ def score_id_list(
 
     Other columns of the input are passed through.
     """
-    requests = read_id_list(spark, input_csv)
+    requests = cut_lineage(read_id_list(spark, input_csv))
     model = ModelRegistry(spark, registry_path).load()
-    answers = answer_ids(requests, read_feature_store(spark, store_path), model, threshold)
-    stored = store_csv(answers, output_path)
+    features = open_feature_store(spark, store_path).near(requests)
+    stored = store_csv(answer_ids(requests, features, model, threshold), output_path)
     scored, total = stored.agg(F.count(PROBABILITY), F.count("*")).first()
     log.info("scored %d of %d rows", scored, total)
     return stored

@@ -3,6 +3,8 @@
 There is no delete among them: the library never removes what it finds at a location.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. Fails if one is there already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
     file_system, source_location = _locate(spark, source)

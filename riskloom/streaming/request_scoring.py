@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.defaults import OPERATING_THRESHOLD
 from riskloom.features.forms import validate_requests
-from riskloom.jobs.feature_store import read_feature_store
+from riskloom.jobs.feature_store import open_feature_store
+from riskloom.loan_schema import APPLICANT
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.scoring import answer_requests
 from riskloom.sources import files
@@ -34,9 +35,9 @@ def serve_requests(
     """Follow a table of requests and append exactly one answer for each 'score' or 'apply' one.
 
     A request is scored by the version that was in production when it was received, so neither late
-    arrival nor batch boundaries change its answer. Each batch reads the registry and the feature
-    store afresh, which picks up promotions and rebuilds without a restart. The stream holds no
-    state, and a batch that is replayed after a stop is not written twice.
+    arrival nor batch boundaries change its answer. Each batch reads the registry and its own
+    buckets of the feature store afresh, which picks up promotions and rebuilds without a restart.
+    The stream holds no state, and a batch that is replayed after a stop is not written twice.
     """
     registry = ModelRegistry(spark, registry_path)
 
@@ -49,7 +50,8 @@ def serve_requests(
         )
         needed = validated.select("model_version").dropna().distinct().collect()
         models = {version: registry.load(version) for (version,) in needed}
-        return answer_requests(validated, read_feature_store(spark, store_path), models, threshold)
+        store = open_feature_store(spark, store_path).near(validated.select(f"form.{APPLICANT}"))
+        return answer_requests(validated, store, models, threshold)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         target = f"{output_dir}/answers/batch={batch_id}"

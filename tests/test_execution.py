@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.features.history import delinquent_months
+from riskloom.features.history import HISTORY_INPUTS, bureau_features, delinquent_months
 from riskloom.features.matrix import feature_matrix
-from riskloom.loan_schema import LABELLED, LOAN_TABLES
+from riskloom.loan_schema import LABELLED, LOAN_KEYS, LOAN_TABLES
 from riskloom.ml.error_analysis import labelled_cases
-from riskloom.operators.integrity import grain_check
+from riskloom.ml.scoring import look_up_features
+from riskloom.operators.integrity import foreign_key_orphans, grain_check, primary_key_check
 from riskloom.operators.joins import attach_group_figures, salted_lookup
+from riskloom.operators.profiling import ValueCounts, column_profile, top_values
 from riskloom.operators.running_totals import running_totals
 from riskloom.operators.upsert import merge_by_key
 from riskloom.plans import evaluation, features, profiling, scoring
@@ -62,16 +64,37 @@ def test_group_figures_are_broadcast_only_while_groups_are_few(hot_keys, many_pa
     assert few.exceptAll(many).isEmpty() and many.where("count IS NULL").isEmpty()
 
 
-def test_one_group_is_summed_by_many_tasks(spark, many_partitions):
+def test_one_group_is_summed_by_equal_tasks_after_one_shuffle(spark, many_partitions, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
     totals = running_totals(spark.range(ROWS).withColumn("n", F.lit(1)), [], ["id"], ["n"])
-    assert totals.where("n_before != id").isEmpty()
-    assert largest_share(totals) < 0.4
-
-
-def test_a_credit_listed_for_many_applicants_is_split(spark, hot_keys, low_skew_limits):
-    bureau = hot_keys.selectExpr("xxhash64(id) AS sk_id_curr", "key AS sk_id_bureau")
-    months = spark.range(1000).selectExpr("id AS sk_id_bureau", "'2' AS status")
-    assert "skew=true" in final_plan(delinquent_months(bureau, months))
+    wrong = totals.where("n_before != id")
+    shuffles = re.findall(r"Exchange .*\n(.*)", final_plan(wrong))
+    assert sum("Aggregate" not in source for source in shuffles) == 1
+    assert wrong.isEmpty() and largest_share(totals) < 2 / 64
+
+
+@pytest.mark.parametrize("roll_up", [delinquent_months, bureau_features])
+def test_a_credit_listed_for_many_applicants_is_split(spark, hot_keys, low_skew_limits, roll_up):
+    blanks = {name: F.lit(None).cast(kind) for name, kind in HISTORY_INPUTS["bureau"].items()}
+    keys = {"sk_id_curr": F.xxhash64("id"), "sk_id_bureau": F.col("key")}
+    months = spark.range(1000).selectExpr("id % 999 AS sk_id_bureau", "'2' AS status")
+    plan = final_plan(roll_up(hot_keys.withColumns(blanks | keys), months))
+    assert "skew=true" in plan and "RoundRobin" not in plan
+
+
+def test_wide_rows_cross_one_exchange_in_a_lookup_of_a_hot_id(spark, hot_keys, low_skew_limits):
+    store = spark.range(ROWS).selectExpr("id * 2 AS sk_id_curr", "sin(id) AS feature")
+    plan = final_plan(look_up_features(hot_keys.withColumnRenamed("key", "sk_id_curr"), store))
+    assert "skew=true" in plan and plan.count("Exchange") == 2
+
+
+def test_profiles_and_key_checks_need_only_the_shared_counts(spark, tiny_data):
+    tables = read_tables(spark, tiny_data, ["bureau", "bureau_balance"])
+    keys, counts = LOAN_KEYS.among(tables), ValueCounts(tables)
+    reports = [column_profile(tables, counts), top_values(tables, counts)]
+    reports += [primary_key_check(tables, keys.primary, counts)]
+    reports += [foreign_key_orphans(tables, keys, counts)]
+    assert not any(report.inputFiles() for report in reports)
 
 
 def test_an_applicant_scored_very_often_is_split(spark, hot_keys, low_skew_limits):
