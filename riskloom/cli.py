@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.errors import RiskloomError
 from riskloom.jobs import (
+    decision_review,
     end_to_end,
     evaluation,
     experiments,
@@ -40,9 +41,11 @@ JOBS: dict[str, Callable] = {
     "verify-split": splits.verify_split,
     "audit": feature_audit.audit_features,
     "build-store": feature_store.build_feature_store,
+    "refresh-store": feature_store.refresh_feature_store,
     "baselines": experiments.run_baselines,
     "compare-models": experiments.compare_candidates,
     "tune": experiments.tune,
+    "search-compact": experiments.search_compact_model,
     "overfit-gap": experiments.overfit_gaps,
     "choose-threshold": evaluation.choose_threshold,
     "evaluate": evaluation.evaluate_on_holdout,
@@ -56,7 +59,10 @@ JOBS: dict[str, Callable] = {
     "score-all": scoring.score_store,
     "score-forms": scoring.score_forms,
     "answer-requests": request_scoring.serve_requests,
+    "explain-decisions": decision_review.explain_decisions,
+    "audit-fairness": decision_review.audit_fairness,
     "drift-report": monitoring.write_drift_report,
+    "pool-drift": monitoring.write_pool_drift_report,
     "prediction-drift": monitoring.check_prediction_drift,
     "monitor": monitoring.monitor_weeks,
     "retrain": monitoring.retrain_on_drift,

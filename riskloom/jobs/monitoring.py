@@ -1,7 +1,8 @@
 """Watching model inputs and predictions for drift, and retraining when predictions have moved.
 
-The baseline is always the labelled population. Prediction drift is the signal to retrain; drift in
-many inputs at once is an early warning that a person should look into.
+The baseline is the labelled population, or only the development pool where a job says so.
+Prediction drift is the signal to retrain; drift in many inputs at once is an early warning that a
+person should look into.
 """
 
 import logging
@@ -14,17 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_concurrently
+from riskloom.features.application import with_application_features
 from riskloom.features.forms import BATCH
 from riskloom.features.matrix import applicant_ids, feature_columns, feature_matrix
+from riskloom.functions.columns import columns_except
 from riskloom.functions.dates import week_start
 from riskloom.jobs.evaluation import mean_roc_auc
+from riskloom.jobs.feature_store import read_feature_store
+from riskloom.jobs.splits import read_split
 from riskloom.jobs.training import ModellingData
 from riskloom.loan_schema import APPLICANT, LABEL, LABELLED, LOAN_TABLES, UNLABELLED
 from riskloom.ml.classifiers import FINAL_MODEL, PROBABILITY, Candidate
 from riskloom.ml.registry import ModelRegistry
 from riskloom.operators import drift
 from riskloom.operators.frames import union_all
-from riskloom.operators.splitting import HOLDOUT
+from riskloom.operators.splitting import HOLDOUT, POOL
 from riskloom.operators.upsert import upsert
 from riskloom.operators.weekly import per_week, weeks_in
 from riskloom.sources.csv_files import store_csv
@@ -43,22 +48,37 @@ _WEEKLY_REPORT_SCHEMA = (
 )
 
 
-def _scored_applicants(tables: Tables, model: Transformer) -> DataFrame:
-    """Everyone's features and prediction, weighted as baseline (labelled) or current (not)."""
+def _with_prediction(features: DataFrame, model: Transformer) -> DataFrame:
+    return model.transform(features).withColumnRenamed(PROBABILITY, PREDICTION)
+
+
+def _scored_applicants(
+    tables: Tables, model: Transformer, store_path: str | None = None
+) -> DataFrame:
+    """Everyone's features and prediction, weighted as baseline (labelled) or current (not).
+
+    With a feature store, history is not rolled up again.
+    """
     applications = drift.stack_populations(tables[LABELLED].drop(LABEL), tables[UNLABELLED])
-    scored = model.transform(feature_matrix(applications, tables))
-    return scored.withColumnRenamed(PROBABILITY, PREDICTION)
+    if store_path is None:
+        return _with_prediction(feature_matrix(applications, tables), model)
+    sides = applications.select(APPLICANT, drift.BASELINE, drift.CURRENT)
+    stored = read_feature_store(applications.sparkSession, store_path).join(sides, APPLICANT)
+    return _with_prediction(with_application_features(stored), model)
 
 
 def _monitored_columns(tables: Tables) -> list[str]:
     return [*feature_columns(tables[LABELLED]), PREDICTION]
 
 
-def check_prediction_drift(spark: SparkSession, tables_dir: str, registry_path: str) -> DataFrame:
+def check_prediction_drift(
+    spark: SparkSession, tables_dir: str, registry_path: str, store_path: str | None = None
+) -> DataFrame:
     """Compare the production model's scores for new applications with the labelled ones'."""
     registry = ModelRegistry(spark, registry_path)
     version = registry.production_version()
-    scored = _scored_applicants(read_tables(spark, tables_dir, LOAN_TABLES), registry.load(version))
+    tables = read_tables(spark, tables_dir, LOAN_TABLES)
+    scored = _scored_applicants(tables, registry.load(version), store_path)
     scores = scored.select(F.col(PREDICTION).alias("value"), drift.BASELINE, drift.CURRENT)
     return (
         drift.compare_distributions(scores, by=[])
@@ -79,24 +99,60 @@ class DriftReport(NamedTuple):
     verdict: DataFrame
 
 
-def write_drift_report(
-    spark: SparkSession, tables_dir: str, registry_path: str, output_dir: str
+def _store_report(
+    scored: DataFrame, columns: Sequence[str], sides: DataFrame, output_dir: str
 ) -> DriftReport:
-    """Check every model input and the prediction for drift in the new applications."""
-    tables = read_tables(spark, tables_dir, LOAN_TABLES)
-    scored = _scored_applicants(tables, ModelRegistry(spark, registry_path).load())
+    """Store the drift of the columns and the verdict. ``sides`` has just the rows' weights."""
 
     def per_column() -> DataFrame:
-        report = drift.with_drift_rank(drift.column_drift(scored, _monitored_columns(tables)))
+        report = drift.with_drift_rank(drift.column_drift(scored, columns))
         return store_csv(report.drop("population"), f"{output_dir}/columns")
 
-    columns, baseline_rows, current_rows = run_concurrently(
-        spark, per_column, tables[LABELLED].count, tables[UNLABELLED].count
+    sizes = sides.agg(*(F.count_if(F.col(side) == 1) for side in (drift.BASELINE, drift.CURRENT)))
+    report, (baseline_rows, current_rows) = run_concurrently(
+        scored.sparkSession, per_column, sizes.first
     )
-    verdict = drift.dataset_verdict(columns, PREDICTION).selectExpr(
+    verdict = drift.dataset_verdict(report, PREDICTION).selectExpr(
         "*", f"{baseline_rows}L AS baseline_rows", f"{current_rows}L AS current_rows"
     )
-    return DriftReport(columns, store_table(verdict, f"{output_dir}/verdict"))
+    return DriftReport(report, store_table(verdict, f"{output_dir}/verdict"))
+
+
+def write_drift_report(
+    spark: SparkSession,
+    tables_dir: str,
+    registry_path: str,
+    output_dir: str,
+    store_path: str | None = None,
+) -> DriftReport:
+    """Check every model input and the prediction for drift in the new applications."""
+    tables = read_tables(spark, tables_dir, LOAN_TABLES)
+    scored = _scored_applicants(tables, ModelRegistry(spark, registry_path).load(), store_path)
+    sides = drift.stack_populations(tables[LABELLED].select(), tables[UNLABELLED].select())
+    return _store_report(scored, _monitored_columns(tables), sides, output_dir)
+
+
+def write_pool_drift_report(
+    spark: SparkSession, store_path: str, split_path: str, registry_path: str, output_dir: str
+) -> DriftReport:
+    """Check the production model's inputs and predictions against the rows it was fitted on.
+
+    The baseline is the development pool of the stored split, and the stored applicants that the
+    split does not list are current. The holdout is on neither side.
+    """
+    weights = {
+        drift.BASELINE: F.col("split").eqNullSafe(POOL).cast("int"),
+        drift.CURRENT: F.col("split").isNull().cast("int"),
+    }
+    features = with_application_features(read_feature_store(spark, store_path))
+    sided = (
+        features.join(read_split(spark, split_path), APPLICANT, "left")
+        .where(~F.col("split").eqNullSafe(HOLDOUT))
+        .withColumns(weights)
+    )
+    scored = _with_prediction(sided, ModelRegistry(spark, registry_path).load())
+    columns = [*columns_except(features, APPLICANT), PREDICTION]
+    return _store_report(scored, columns, sided.select(*weights), output_dir)
 
 
 def _weekly_requests(spark: SparkSession, requests_path: str, tables: Tables) -> DataFrame:
@@ -147,6 +203,7 @@ def monitor_weeks(
     registry_path: str,
     report_path: str,
     weeks: Sequence[date] = (),
+    store_path: str | None = None,
 ) -> DataFrame:
     """Compare each week's batch-scored applicants with the labelled ones and raise alerts.
 
@@ -154,7 +211,7 @@ def monitor_weeks(
     those weeks' rows in the stored report and leave other weeks alone.
     """
     tables = read_tables(spark, tables_dir, LOAN_TABLES)
-    scored = _scored_applicants(tables, ModelRegistry(spark, registry_path).load())
+    scored = _scored_applicants(tables, ModelRegistry(spark, registry_path).load(), store_path)
     is_wanted = F.col("week_start").isin(*weeks) if weeks else F.lit(True)
     requests = _weekly_requests(spark, requests_path, tables).where(is_wanted)
     report = _weekly_report(requests, scored, _monitored_columns(tables))

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 TUNED_ID = "E05"
 # The best of many trials flatters itself, so a smaller lead than this is put down to luck.
 MIN_TUNING_GAIN = 0.005
+# Tuning may widen the gap between in-sample and cross-validated ROC-AUC by at most this.
+MAX_EXTRA_GAP = 0.05
 
 
 class Finalist(NamedTuple):
@@ -53,15 +55,24 @@ def _best_trial(search: SearchResult) -> Finalist:
     return Finalist(TUNED_ID, search.best, search.model, cv_roc_auc, search.predictions)
 
 
+def is_worth_tuning(untuned: tuple[float, float], tuned: tuple[float, float]) -> bool:
+    """Whether tuning clearly gains without memorising much more.
+
+    Each argument is a model's in-sample and its cross-validated ROC-AUC.
+    """
+    in_sample_gain, gain = (after - before for before, after in zip(untuned, tuned))
+    return gain >= MIN_TUNING_GAIN and in_sample_gain - gain <= MAX_EXTRA_GAP
+
+
 def _freeze(data: ModellingData, untuned: Finalist, tuned: Finalist, output_dir: str) -> Finalist:
-    """Keep the untuned model unless tuning clearly beat it; store the evidence and the model."""
+    """Keep the untuned model unless tuning is worth it; store the evidence and the model."""
     spark = data.rows.sparkSession
     roc_aucs = {
         finalist.id: (data.quality(finalist.model, POOL).roc_auc, finalist.cv_roc_auc)
         for finalist in (untuned, tuned)
     }
     store_csv(experiments.gap_report(spark, roc_aucs), f"{output_dir}/overfit_gaps")
-    frozen = tuned if tuned.cv_roc_auc - untuned.cv_roc_auc >= MIN_TUNING_GAIN else untuned
+    frozen = tuned if is_worth_tuning(*roc_aucs.values()) else untuned
     store_model(spark, frozen.model, f"{output_dir}/model")
     log.info("froze %s: %s", frozen.id, frozen.candidate)
     return frozen

@@ -29,9 +29,18 @@ def ranking_quality(
     ``more_figures`` are further aggregates over each distinct ``score`` and its numbers of
     positives and negatives, ``pos`` and ``neg``.
     """
-    counts = cases.groupBy(*by, F.col(score).alias("score")).agg(
+    return quality_of_counts(score_counts(cases, by, label, score), by, *more_figures)
+
+
+def score_counts(cases: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+    """Per group and distinct ``score``, its positives ``pos`` and its negatives ``neg``."""
+    return cases.groupBy(*by, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
+
+
+def quality_of_counts(counts: DataFrame, by: Sequence[str], *more_figures: Column) -> DataFrame:
+    """``ranking_quality`` from ``score_counts``."""
     caught = "(pos_total - pos_before)"
     precision = f"{caught} / ({caught} + neg_total - neg_before)"
     wins = "sum(pos * (neg_before + neg / 2))"

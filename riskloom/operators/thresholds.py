@@ -88,8 +88,15 @@ def threshold_sweep(
 
     The cases are read once and counted per tick; only those counts meet the grid.
     """
-    per_tick = cases.groupBy(*by, _highest_tick_reached(score, grid).alias("reached")).agg(
-        F.count("*").alias("cases"), F.count_if(F.col(label) == 1).alias("positives")
+    positive = F.col(label).eqNullSafe(1).cast("int")
+    counts = F.col(score).alias("score"), positive.alias("pos"), (1 - positive).alias("neg")
+    return sweep_of_counts(cases.select(*by, *counts), by, grid)
+
+
+def sweep_of_counts(counts: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
+    """``threshold_sweep`` from rows of a ``score`` and its cases by class, ``pos`` and ``neg``."""
+    per_tick = counts.groupBy(*by, _highest_tick_reached("score", grid).alias("reached")).agg(
+        F.expr("sum(pos + neg) AS cases"), F.sum("pos").alias("positives")
     )
     ticks = F.sequence(F.lit(grid.first), F.lit(grid.last), F.lit(grid.step))
     counts = (
@@ -105,6 +112,12 @@ def threshold_sweep(
     return with_rates(counts).withColumn("threshold", F.col("tick") / grid.scale)
 
 
+def meets_recall_floor(floor: Fraction = RECALL_FLOOR) -> Column:
+    """Whether a row of a sweep has positives and flags enough of them, in whole numbers."""
+    tp, positives = F.col("tp"), F.col("positive_count")
+    return (positives > 0) & (tp * floor.denominator >= positives * floor.numerator)
+
+
 def mark_recall_floor(
     sweep: DataFrame, by: Sequence[str], floor: Fraction = RECALL_FLOOR
 ) -> DataFrame:
@@ -112,7 +125,6 @@ def mark_recall_floor(
 
     A group in which no threshold does, or which has no positives, has no chosen row.
     """
-    tp, positives = F.col("tp"), F.col("positive_count")
-    meets_floor = (positives > 0) & (tp * floor.denominator >= positives * floor.numerator)
-    best = F.max(F.when(meets_floor, F.col("tick"))).over(Window.partitionBy(F.lit(0), *by))
+    passing = F.when(meets_recall_floor(floor), F.col("tick"))
+    best = F.max(passing).over(Window.partitionBy(F.lit(0), *by))
     return sweep.withColumn("is_chosen", F.col("tick").eqNullSafe(best))

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import run_concurrently
 from riskloom.features.matrix import raw_columns
 from riskloom.functions.columns import split_by_kind
 from riskloom.jobs import monitoring
+from riskloom.jobs.training import train_and_register
 from riskloom.loan_schema import APPLICATION_TABLES, LABEL
 from riskloom.ml.registry import ModelRegistry
 from riskloom.operators import drift
-from riskloom.plans.workspace import OUTSIDE_SCORES, REQUESTS, fresh_split, scorecard_registry
+from riskloom.plans.workspace import (
+    OUTSIDE_SCORES,
+    REQUESTS,
+    fresh_feature_store,
+    fresh_split,
+    scorecard_registry,
+)
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_tables, table_path
 from riskloom.streaming import score_drift
@@ -64,6 +72,23 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).verdict.drop("baseline_rows", "current_rows")
 
 
+def training_pool_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and promote the final model, and measure the drift from the rows it was fitted on."""
+    split_path, folder = fresh_split(spark, data_dir), scratch_folder(spark, "pool-drift")
+    registry_path = f"{folder}/registry"
+    store_path, _ = run_concurrently(
+        spark,
+        lambda: fresh_feature_store(spark, data_dir),
+        lambda: train_and_register(spark, data_dir, split_path, registry_path),
+    )
+    locations = store_path, split_path, registry_path, folder
+    report = monitoring.write_pool_drift_report(spark, *locations)
+    return report.columns.select(
+        "column_name", "method", "baseline_count", "current_count",
+        "drift_score", "is_drifted", "drift_rank",
+    )
+
+
 def weekly_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's drift among batch-scored applicants, with alerts to retrain or to look."""
     requests_path, registry_path = table_path(data_dir, REQUESTS), scorecard_registry(data_dir)

@@ -13,6 +13,8 @@ from riskloom.loan_schema import APPLICANT, LABEL, LABELLED
 from riskloom.ml import error_analysis
 from riskloom.ml.classifiers import PROBABILITY
 from riskloom.operators import cohorts, ranking, thresholds
+from riskloom.operators.backtesting import weekly_backtest
+from riskloom.operators.calibration import reliability_table
 from riskloom.operators.thresholds import RATE_COLUMNS
 from riskloom.plans.workspace import OUTSIDE_SCORES
 from riskloom.sources.scratch import scratch_folder
@@ -108,3 +110,13 @@ def cohort_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ranking quality and decisions for men and for women."""
     return error_analysis.gender_metrics(_cases(spark, data_dir), [MODEL])
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's probabilities against observed trouble in ten bins, with its Brier score."""
+    return reliability_table(_cases(spark, data_dir), [MODEL], LABEL, PROBABILITY)
+
+
+def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, whether each model's ranking and a threshold from earlier weeks hold up."""
+    return weekly_backtest(_cases(spark, data_dir), [MODEL], LABEL, PROBABILITY, "scored_at")

@@ -129,3 +129,50 @@ JOIN (
     SELECT model_name, code_gender, {rates("0.485::DOUBLE")}
     FROM {_CASES} GROUP BY model_name, code_gender) USING (model_name, code_gender)
 WHERE code_gender IN ('M', 'F')"""
+
+CALIBRATION_REPORT = f"""
+WITH binned AS (
+    SELECT *, len(list_filter(range(1, 10), lambda edge: probability >= edge / 10)) AS own_bin,
+        unnest(range(10))::INT AS bin
+    FROM {_CASES}),
+bins AS (
+    SELECT model_name, bin, count(*) FILTER (bin = own_bin) AS case_count,
+        count(*) FILTER (bin = own_bin AND target = 1) AS positive_count,
+        avg(probability) FILTER (bin = own_bin) AS mean_probability,
+        avg(target) FILTER (bin = own_bin) AS positive_rate,
+        avg(pow(probability - target, 2)) AS brier_score
+    FROM binned GROUP BY model_name, bin)
+SELECT *, sum(case_count * abs(mean_probability - positive_rate)) OVER model
+    / sum(case_count) OVER model AS calibration_error
+FROM bins WINDOW model AS (PARTITION BY model_name)"""
+
+
+def recall_floors(cases: str, by: str) -> str:
+    """The largest ``threshold`` that flags 70% of the positives, for the groups that have one."""
+    return f"""
+    SELECT {by}, max(tick) / 1000 AS threshold FROM (
+        SELECT {by}, tick FROM (SELECT *, unnest(range(300, 551, 5)) AS tick FROM {cases})
+        WHERE target = 1 GROUP BY {by}, tick
+        HAVING 10 * count(*) FILTER (probability >= tick / 1000) >= 7 * count(*))
+    GROUP BY {by}"""
+
+
+_WEEKLY = "model_name, week_start"
+
+OUT_OF_TIME_BACKTEST = f"""
+WITH own AS (
+    SELECT model_name, date_trunc('week', scored_at)::DATE AS week_start, probability, target
+    FROM {_CASES}),
+earlier AS (
+    SELECT model_name, weeks.week_start, probability, target
+    FROM (SELECT DISTINCT {_WEEKLY} FROM own) weeks JOIN own USING (model_name)
+    WHERE own.week_start < weeks.week_start)
+SELECT {_WEEKLY}, now.case_count, now.roc_auc, coalesce(past.case_count, 0) AS earlier_count,
+    past.roc_auc AS earlier_roc_auc, threshold, "precision", recall, flagged_rate,
+    10 * tp >= 7 * nullif(now.positive_count, 0) AS floor_held
+FROM ({rank_sum_auc("own", _WEEKLY)}) now
+LEFT JOIN ({rank_sum_auc("earlier", _WEEKLY)}) past USING ({_WEEKLY})
+LEFT JOIN (
+    SELECT {_WEEKLY}, threshold, {rates("threshold")}
+    FROM own JOIN ({recall_floors("earlier", _WEEKLY)}) USING ({_WEEKLY})
+    GROUP BY {_WEEKLY}, threshold) USING ({_WEEKLY})"""

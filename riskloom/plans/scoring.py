@@ -7,8 +7,9 @@ from riskloom.features import forms
 from riskloom.features.history import HISTORY_FEATURES
 from riskloom.features.matrix import standard_store_schema
 from riskloom.functions.columns import columns_except
+from riskloom.jobs import decision_review
 from riskloom.jobs import scoring as jobs
-from riskloom.jobs.feature_store import read_feature_store
+from riskloom.jobs.feature_store import open_feature_store
 from riskloom.loan_schema import APPLICANT, APPLICATION_SCHEMA
 from riskloom.ml.classifiers import PROBABILITY
 from riskloom.ml.scoring import look_up_features
@@ -63,8 +64,8 @@ def score_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored features for each listed id; nothing is made up for an unknown one."""
-    store = read_feature_store(spark, fresh_feature_store(spark, data_dir))
     requests = _requests(spark, data_dir, forms.BATCH).select("request_id", APPLICANT)
+    store = open_feature_store(spark, fresh_feature_store(spark, data_dir)).near(requests)
     lists = feature_lists(store, columns_except(store, APPLICANT, *HISTORY_FEATURES), "is_found")
     return look_up_features(requests, store).selectExpr("request_id", APPLICANT, "is_found", *lists)
 
@@ -86,3 +87,14 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered version's quality, and the decisions it would change if promoted."""
     return jobs.review_versions(spark, data_dir, scorecard_registry(data_dir))
+
+
+def explain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to each applicant's score, and the ranked reasons for every flag."""
+    store_path, registry_path = fresh_feature_store(spark, data_dir), scorecard_registry(data_dir)
+    return decision_review.explain_decisions(spark, data_dir, store_path, registry_path)
+
+
+def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disparate impact, equalised odds and calibration of the production model, group by group."""
+    return decision_review.audit_fairness(spark, data_dir, scorecard_registry(data_dir))

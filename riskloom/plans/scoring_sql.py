@@ -2,7 +2,7 @@
 
 from riskloom.features.forms import AMOUNT_FIELDS, CATEGORY_OPTIONS, STANDING_RATINGS
 from riskloom.features.history import HISTORY_FEATURES
-from riskloom.plans.evaluation_sql import rank_sum_auc, rates
+from riskloom.plans.evaluation_sql import rank_sum_auc, rates, recall_floors
 from riskloom.plans.features_sql import (
     ENGINEERED,
     HISTORY_LIST,
@@ -168,3 +168,50 @@ JOIN (
         sum((flagged > was_flagged)::INT)::BIGINT AS newly_flagged,
         sum((flagged < was_flagged)::INT)::BIGINT AS newly_passed
     FROM cases GROUP BY model_version) USING (model_version)"""
+
+EXPLAIN_DECISIONS = f"""
+WITH matrix AS (FROM {MATRIX}),
+scorecard AS (FROM model_versions WHERE model_version = {PRODUCTION_VERSION}),
+effects AS (
+    SELECT sk_id_curr, is_labelled, feature, coalesce(sum(term), 0) AS effect FROM (
+        SELECT sk_id_curr, is_labelled, feature,
+            {known("(weight * (value - center) / if(spread = 0, 1, spread))")} AS term
+        FROM ({number_cells("matrix", RAW_NUMBERS + ENGINEERED, "sk_id_curr, is_labelled")})
+        JOIN (SELECT unnest(numeric_terms, recursive := true) FROM scorecard) USING (feature)
+        UNION ALL SELECT sk_id_curr, is_labelled, feature,
+            if(value = category OR (value IS NULL AND is_default), {known("weight")}, 0)
+        FROM ({text_cells("matrix", "sk_id_curr, is_labelled")})
+        JOIN (SELECT unnest(category_terms, recursive := true) FROM scorecard) USING (feature))
+    GROUP BY ALL),
+means AS (SELECT feature, avg(effect) AS mean FROM effects WHERE is_labelled GROUP BY feature)
+SELECT sk_id_curr, feature, effect - mean AS contribution,
+    (SELECT intercept FROM scorecard) + (SELECT sum(mean) FROM means) AS base_value, is_high_risk,
+    if(is_high_risk AND round(effect - mean, 6) > 0, row_number() OVER (
+        PARTITION BY sk_id_curr ORDER BY round(effect - mean, 6) DESC, feature), NULL)::INT
+        AS reason_rank
+FROM effects JOIN means USING (feature) JOIN ({SCORE_ALL_APPLICANTS}) USING (sk_id_curr)"""
+
+FAIRNESS_AUDIT = f"""
+WITH members AS (
+    UNPIVOT (
+        SELECT target, probability, is_high_risk::INT AS flagged, code_gender, name_education_type,
+            name_family_status, (10 * floor(age_years / 10))::BIGINT::VARCHAR AS age_decade
+        FROM ({with_ratios("application_train")}) JOIN ({SCORE_ALL_APPLICANTS}) USING (sk_id_curr))
+    ON code_gender, name_education_type, name_family_status, age_decade
+    INTO NAME attribute VALUE group_value),
+figures AS (
+    SELECT attribute, group_value, count(*) AS applicant_count, avg(target) AS positive_rate,
+        avg(probability) AS mean_probability, avg(flagged) AS flagged_rate,
+        avg(flagged) FILTER (target = 1) AS recall,
+        avg(flagged) FILTER (target = 0) AS false_positive_rate,
+        row_number() OVER (PARTITION BY attribute ORDER BY count(*) DESC, group_value) = 1
+            AS is_benchmark
+    FROM members GROUP BY attribute, group_value)
+SELECT own.*, (1 - own.flagged_rate) / nullif(1 - largest.flagged_rate, 0) AS impact_ratio,
+    list_sort([abs(own.recall - largest.recall),
+        abs(own.false_positive_rate - largest.false_positive_rate)], 'DESC', 'NULLS FIRST')[1]
+        AS odds_gap,
+    threshold AS group_threshold
+FROM figures own
+LEFT JOIN ({recall_floors("members", "attribute, group_value")}) USING (attribute, group_value)
+JOIN figures largest ON largest.attribute = own.attribute AND largest.is_benchmark"""

@@ -1,6 +1,7 @@
 """What the modelling and monitoring jobs store, on the smallest sample and with small models."""
 
 import csv
+import json
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -16,9 +17,9 @@ from riskloom.jobs import experiments, monitoring
 from riskloom.jobs.end_to_end import decide_from_extracts
 from riskloom.jobs.feature_audit import audit_features
 from riskloom.jobs.feature_store import build_feature_store, read_feature_store
-from riskloom.jobs.scoring import review_versions
+from riskloom.jobs.scoring import review_versions, score_forms
 from riskloom.jobs.splits import read_split
-from riskloom.jobs.study import run_study
+from riskloom.jobs.study import is_worth_tuning, run_study
 from riskloom.jobs.training import train_final_model
 from riskloom.loan_schema import HISTORY_TABLES, LABELLED, LOAN_TABLES, UNLABELLED
 from riskloom.ml.classifiers import Prior
@@ -26,10 +27,12 @@ from riskloom.ml.persistence import load_model
 from riskloom.ml.registry import ModelRegistry
 from riskloom.ml.scorecard import Scorecard
 from riskloom.ml.search import SearchSpace
+from riskloom.operators import drift
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.snapshots import load_table, store_table
 from riskloom.sources.tables import local_table, read_table, read_tables, table_path
-from tests.helpers import brute_force_auc, by_key
+from riskloom.streaming.request_scoring import REQUEST_SCHEMA, read_answers, serve_requests
+from tests.helpers import VALID_FORM, brute_force_auc, by_key
 
 
 def stored_lines(location: Path) -> list[dict]:
@@ -93,6 +96,30 @@ def test_overfit_gaps_are_measured_against_the_first_setting(
     assert trees.tuning_gain == trees.cv_roc_auc - 0.5
 
 
+def test_candidates_are_ranked_timed_and_entered_in_the_ledger(
+    spark, tiny_data, tiny_split, few_trees, tmp_path
+):
+    store_table(local_table(spark, [("B0", 0.5)], "id string, roc_auc double"), str(tmp_path))
+    entries = {
+        "E00": experiments.Entry("prior", "raw", Prior()),
+        "E03": experiments.Entry("boosted", "engineered", few_trees),
+    }
+    compared = experiments.compare_candidates(spark, tiny_data, tiny_split, str(tmp_path), entries)
+    prior, trees = sorted(compared.collect())
+    assert trees.gain_over_raw == trees.mean_roc_auc - prior.mean_roc_auc
+    assert (trees.candidate_rank == 1) == (trees.mean_roc_auc > 0.5)
+    assert 0 < prior.run_seconds < trees.run_seconds
+    ledger = by_key(load_table(spark, str(tmp_path)), "id")
+    assert (ledger["B0"].run_seconds, ledger["E03"].run_seconds) == (None, trees.run_seconds)
+    assert ledger["E03"].roc_auc == pytest.approx(trees.mean_roc_auc, abs=5e-5)
+
+
+def test_tuning_must_gain_enough_without_overfitting_much_more():
+    assert is_worth_tuning((0.82, 0.77), (0.85, 0.78))
+    assert not is_worth_tuning((0.82, 0.77), (0.82, 0.773))
+    assert not is_worth_tuning((0.82, 0.77), (0.95, 0.78))
+
+
 def test_study_freezes_one_model_and_stores_its_evidence(
     spark, tiny_data, tiny_split, few_trees, tmp_path
 ):
@@ -108,7 +135,10 @@ def test_study_freezes_one_model_and_stores_its_evidence(
     assert rows.keys() == {"E00", "E03", "E05"}
     [final] = [row for row in rows.values() if row.holdout_roc_auc is not None]
     assert final.status == "final"
-    assert final.roc_auc >= max(row.roc_auc for row in rows.values()) - 0.005
+    gaps = sorted(stored_lines(tmp_path / "overfit_gaps"), key=lambda line: line["setting"])
+    roc_aucs = [(float(line["train_roc_auc"]), float(line["cv_roc_auc"])) for line in gaps]
+    assert final.id == gaps[is_worth_tuning(*roc_aucs)]["setting"]
+    assert rows[gaps[0]["setting"]].roc_auc == max(rows["E00"].roc_auc, rows["E03"].roc_auc)
 
     holdout = stored_lines(tmp_path / "holdout" / "predictions")
     labels, scores = ([float(line[c]) for line in holdout] for c in ("y_true", "y_probability"))
@@ -124,12 +154,18 @@ def test_study_freezes_one_model_and_stores_its_evidence(
     assert load_model(spark, f"{tmp_path}/model").stages
 
 
-def test_training_and_serving_agree_from_csv_to_decisions(spark, tiny_data, few_trees, tmp_path):
+@pytest.fixture(scope="module")
+def chain(spark, tiny_data, few_trees, tmp_path_factory):
+    """The output folder and the decisions of one run from CSV extracts to a promoted model."""
+    folder = tmp_path_factory.mktemp("chain")
     for name, table in read_tables(spark, tiny_data, LOAN_TABLES).items():
-        write_csv(table, f"{tmp_path}/extracts/{name}.csv")
-    output = f"{tmp_path}/out"
-    decisions = decide_from_extracts(spark, f"{tmp_path}/extracts", output, candidate=few_trees)
+        write_csv(table, f"{folder}/extracts/{name}.csv")
+    output = f"{folder}/out"
+    return output, decide_from_extracts(spark, f"{folder}/extracts", output, candidate=few_trees)
+
 
+def test_training_and_serving_agree_from_csv_to_decisions(spark, chain):
+    output, decisions = chain
     registry = ModelRegistry(spark, f"{output}/registry")
     landed = read_tables(spark, f"{output}/tables", LOAN_TABLES)
     expected = registry.load().transform(feature_matrix(landed[UNLABELLED], landed))
@@ -141,6 +177,46 @@ def test_training_and_serving_agree_from_csv_to_decisions(spark, tiny_data, few_
     assert registry.versions[1]["metrics"]["pool_roc_auc"] > 0.75
 
 
+def test_a_fitted_pipeline_answers_forms_and_streamed_requests(spark, chain, tmp_path):
+    output, decisions = chain
+    known, later = decisions.first(), datetime(2999, 1, 1)
+    payloads = {"apply": VALID_FORM, "score": {"sk_id_curr": known.sk_id_curr}}
+    records = [(i, later, kind, json.dumps(payloads[kind])) for i, kind in enumerate(payloads)]
+    inbox, registry, store = f"{tmp_path}/in", f"{output}/registry", f"{output}/feature_store"
+    local_table(spark, records, REQUEST_SCHEMA).write.parquet(inbox)
+
+    [form] = score_forms(spark, inbox, registry, f"{tmp_path}/forms").collect()
+    serve_requests(spark, inbox, store, registry, f"{tmp_path}/out").awaitTermination()
+    streamed = sorted(read_answers(spark, f"{tmp_path}/out").collect())
+    assert [row.probability for row in streamed] == [form.probability, known.probability]
+    assert 0 < form.probability < 1
+
+
+def test_drift_is_measured_from_the_pool_of_the_stored_split(spark, chain, tmp_path):
+    output, _ = chain
+    locations = (f"{output}/{name}" for name in ("feature_store", "split", "registry"))
+    report = monitoring.write_pool_drift_report(spark, *locations, str(tmp_path))
+    columns, verdict = by_key(report.columns, "column_name"), report.verdict.first()
+    assert (len(columns), verdict.baseline_rows, verdict.current_rows) == (150, 128, 30)
+    assert columns["predicted_probability"][1:3] == (128, 30)
+
+    labelled, new = read_tables(spark, f"{output}/tables", (LABELLED, UNLABELLED)).values()
+    split = read_split(spark, f"{output}/split")
+    pool = labelled.join(split.where("split = 'train'"), "sk_id_curr")
+    both = drift.stack_populations(pool.select("amt_credit"), new.select("amt_credit"))
+    expected = drift.column_drift(both, ["amt_credit"]).first().drift_score
+    assert columns["amt_credit"].drift_score == pytest.approx(expected)
+
+
+def test_monitoring_gives_the_same_from_the_feature_store(spark, chain):
+    output, _ = chain
+    rolled_up, stored = (
+        monitoring.check_prediction_drift(spark, f"{output}/tables", f"{output}/registry", path)
+        for path in (None, f"{output}/feature_store")
+    )
+    assert stored.first()[:] == pytest.approx(rolled_up.first()[:])
+
+
 def test_a_failed_stage_stops_the_chain(spark, tmp_path):
     (tmp_path / "bureau.csv").write_text("sk_id_curr\n1\n")
     with pytest.raises(MissingInputError, match=LABELLED):

@@ -5,7 +5,10 @@ import os
 import pandas as pd
 import pytest
 
+from riskloom.jobs.study import run_study
+from riskloom.ml.search import COMPACT_SEARCH
 from riskloom.plans import drift, models
+from riskloom.plans.workspace import fresh_split
 from tests.helpers import brute_force_auc
 
 pytestmark = pytest.mark.slow
@@ -103,8 +106,9 @@ def test_both_settings_fit_their_training_rows_better_than_unseen_ones(run):
     assert gaps.tuning_gain["default"] == 0
 
 
-def test_study_freezes_a_model_that_holds_up(run):
-    ledger = run(models.model_selection_study)
+def test_study_freezes_a_model_that_holds_up(spark, data_dir, tmp_path):
+    locations = fresh_split(spark, data_dir), f"{tmp_path}/ledger", str(tmp_path)
+    ledger = run_study(spark, data_dir, *locations, COMPACT_SEARCH).toPandas()
     [final] = ledger[ledger.status == "final"].itertuples()
     assert len(ledger) == 6 and final.holdout_roc_auc >= 0.70 and 0.3 <= final.threshold <= 0.55
 
@@ -113,3 +117,8 @@ def test_retrained_candidate_is_measured_but_not_promoted(run):
     [row] = run(drift.retrain_on_drift).itertuples()
     assert (row.retrained, row.production_version, row.candidate_version) == (True, 4, 6)
     assert min(row.candidate_cv_auc, row.candidate_holdout_auc, row.production_holdout_auc) >= 0.70
+
+
+def test_shifted_columns_drift_from_the_training_pool(run):
+    drifted = run(drift.training_pool_drift).set_index("column_name").is_drifted
+    assert drifted[["amt_credit", "credit_to_annuity", "flag_email"]].all() and drifted.mean() < 0.5
