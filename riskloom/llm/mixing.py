@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import document_key, whole_text
 from riskloom.llm.words import Words, chunks, per_text, scramble
-from riskloom.operators.joins import attach_group_figures
 from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import local_table
 
@@ -120,7 +119,7 @@ def mix_sources(
     sources = F.broadcast(
         local_table(
             spark,
-            [(no, source, source_sizes[source], targets[source]) for no, source in enumerate(weights)],
+            zip(range(len(weights)), weights, source_sizes.values(), targets.values()),
             "source_no int, source string, source_size long, target double",
         )
     )
@@ -206,10 +205,11 @@ class _Schedule:
         size, length = self.sizes[source], self.block_tokens
         epoch, position = np.divmod(turn, np.maximum(self._blocks_of(size), 1))
         source_keys = scramble(scramble(source.astype(np.uint64)) + self.seed)
+        keys = scramble(source_keys + epoch.astype(np.uint64))
         words_in_epoch = np.minimum(size, self.quotas[source] - epoch * size)
         return {
             "epoch": epoch,
-            "block": permute(position, size // length, scramble(source_keys + epoch.astype(np.uint64))),
+            "block": permute(position, size // length, keys),
             "wanted": np.minimum(length, words_in_epoch - position * length),
         }
 
@@ -244,15 +244,18 @@ def _lane(spark: SparkSession) -> Column:
 
 
 def _with_offsets(sized: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Add ``offset``: the words of the same source that come before the document."""
-    earlier_lanes = Window.partitionBy("source_no").orderBy("lane")
-    starts = lanes.select(
-        "source_no", "lane", (F.sum("words").over(earlier_lanes) - F.col("words")).alias("start")
-    )
+    """Add ``offset``: the words of the same source that come before the document.
+
+    The words of all earlier lanes travel as an extra first row of each lane, which spares a join.
+    """
+    before = F.sum("words").over(Window.partitionBy("source_no").orderBy("lane")) - F.col("words")
+    starts = lanes.select("source_no", "lane", before.alias("size"))
     in_lane = Window.partitionBy("source_no", "lane").orderBy("order", "doc_id", "size")
     up_to_here = F.sum("size").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
-    return attach_group_figures(sized, starts, ["source_no", "lane"]).withColumn(
-        "offset", F.col("start") + up_to_here - F.col("size")
+    return (
+        sized.unionByName(starts, allowMissingColumns=True)
+        .withColumn("offset", up_to_here - F.col("size"))
+        .where(F.col("order").isNotNull())
     )
 
 
