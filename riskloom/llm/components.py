@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("node", "other")).alias("end"), "node", "other")
         ranks = F.xxhash64("node"), F.xxhash64("other")
         first = F.when(ranks[0] < ranks[1], F.col("node")).otherwise(F.col("other"))
-        renaming = cut_lineage(ends.groupBy("end").agg(F.min_by(first, F.least(*ranks)).alias("to")))
+        renaming = ends.groupBy("end").agg(F.min_by(first, F.least(*ranks)).alias("to"))
+        renaming = cut_lineage(renaming)
         renamings.append(renaming)
         links = _renamed(_renamed(links, "node", renaming), "other", renaming)
         links = cut_lineage(links.where("node != other"))

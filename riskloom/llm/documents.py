@@ -14,6 +14,7 @@ A corpus is a DataFrame with ``doc_id`` and ``text``. All operators follow these
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.frames import union_all
 from riskloom.sources.scratch import cut_lineage
 
 MAX_BROADCAST_VALUES = 500_000
@@ -83,7 +84,8 @@ def labelled_sample(
         return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
     ids = agreed_labels(labels, label)
-    chosen = pick(ids.where("label = 0")).union(pick(ids.where("label = 1"))) if per_class else pick(ids)
+    pools = [ids.where("label = 0"), ids.where("label = 1")] if per_class else [ids]
+    chosen = union_all(map(pick, pools))
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")

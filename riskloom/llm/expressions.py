@@ -41,7 +41,7 @@ def running_sums(numbers: Column) -> Column:
 
     def widen(sums: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
 
     def scan(bound: Column) -> Column:
         return F.aggregate(indices(F.ceil(F.log2(F.size(bound))).cast("int")), bound, widen)
@@ -55,7 +55,8 @@ def merged_spans(spans: Column) -> Column:
     def merge(edges: Column) -> Column:
         starts, ends = edges["starts"], edges["ends"]
         opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
-        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        last = F.size(ends) - 1
+        closing = F.filter(ends, lambda end, at: (at == last) | (F.get(starts, at + 1) > end))
         return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
     edges = (F.sort_array(spans[edge]).alias(f"{edge}s") for edge in ("start", "end"))

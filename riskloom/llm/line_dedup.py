@@ -86,7 +86,7 @@ def deduplicate_lines(
 def remove_repeated_runs(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """The corpus with ``deduplicate_lines`` applied, less the documents that lose all their words."""
+    """The corpus after ``deduplicate_lines``, less the documents that lose all their words."""
     cleaned = _without_runs(F.col("row.text"), F.col("runs"))
     return (
         _with_runs(docs, min_lines, min_chars)
@@ -136,7 +136,8 @@ def _extensions(lines: Column, anchors: Column, min_lines: int, min_chars: int)
 
     def covering(length: int) -> Column:
         firsts = F.flatten(F.transform(anchors, lambda at: F.sequence(at - length + 1, at)))
-        inside = F.filter(F.array_distinct(firsts), lambda at: at.between(0, F.size(lines) - length))
+        last = F.size(lines) - length
+        inside = F.filter(F.array_distinct(firsts), lambda at: at.between(0, last))
         return F.transform(inside, lambda first: F.slice(lines, first + 1, length))
 
     runs = F.concat(*(covering(length) for length in range(1, max(min_lines, 2) + 1)))

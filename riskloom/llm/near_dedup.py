@@ -115,7 +115,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             ["n_shingles", "digest", "buckets"],
         )
 
-    sketched = per_text(sketch, "n_shingles long, digest binary, buckets array<long>", F.col("text"))
+    sketch_type = "n_shingles long, digest binary, buckets array<long>"
+    sketched = per_text(sketch, sketch_type, F.col("text"))
     return texts.select(
         "doc_key", F.octet_length("text").alias("bytes"), sketched.alias("sketch")
     ).select("doc_key", "bytes", "sketch.*")
@@ -220,4 +221,4 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
                 probe(missed)
             found.extend((stray, None) for stray in nodes[groups != groups[at]])
     columns = [[centre] * len(found), [link[0] for link in found], [link[1] for link in found]]
-    return pa.table([pa.array(values, pa.int64()) for values in columns], ["centre", "node", "other"])
+    return pa.table([pa.array(ids, pa.int64()) for ids in columns], ["centre", "node", "other"])

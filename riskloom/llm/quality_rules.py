@@ -57,7 +57,7 @@ _COST_OF_GOOD = 3
 class RuleVerdicts:
     """``documents`` has a row per input row, with its counts, ``base_failed`` and ``kept``.
 
-    ``strata`` has a row per stratum with good holdout documents: their number ``n_good``, the chosen
+    ``strata`` has a row per stratum with good holdout documents: their number ``n_good``, its
     ``level``, how many of them it rejects (``n_rejected``), its ``p_value`` and its ``cutoffs``.
     """
 
@@ -86,7 +86,7 @@ def text_counts(docs: DataFrame, *carried: Column) -> DataFrame:
         **{count: F.regexp_count(text, F.lit(chars)) for count, chars in _CHARACTER_COUNTS.items()},
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_distinct_words": F.size(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))),
+        "n_distinct_words": F.size(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))),
         "n_repeat_words": _words_in_repeated_windows(words),
     }
     counted = parts.withColumns({count: value.cast("long") for count, value in counts.items()})
@@ -195,7 +195,7 @@ def _is_rejected(proposals: dict[str, float], level: Column) -> Column:
 
 
 def _propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """Per rule, the middle one of the cutoffs that reject the most bad documents net of good ones."""
+    """Per rule, the middle one of the cutoffs that reject the most bad documents net of good."""
     steps = F.create_map(
         *(part for rule in RULES for part in (F.lit(rule), F.ceil(_share(rule) * _CUTOFF_STEPS)))
     )
@@ -212,7 +212,8 @@ def _propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
         .withColumn("best", F.max("gain").over(Window.partitionBy("rule")))
     )
     best = gains.where(f"gain = best AND gain > {_COST_OF_GOOD}").groupBy("rule")
-    return {rule: step / _CUTOFF_STEPS for rule, step in sorted(best.agg(F.median("cutoff")).collect())}
+    middles = sorted(best.agg(F.median("cutoff")).collect())
+    return {rule: step / _CUTOFF_STEPS for rule, step in middles}
 
 
 def _certify(
@@ -220,10 +221,13 @@ def _certify(
 ) -> DataFrame:
     rejected = (F.count_if(_is_rejected(proposals, F.lit(level))) for level in range(LEVELS + 1))
     strata = cut_lineage(
-        holdout.groupBy("stratum").agg(F.count("*").alias("n_good"), F.array(*rejected).alias("by_level"))
+        holdout.groupBy("stratum").agg(
+            F.count("*").alias("n_good"), F.array(*rejected).alias("by_level")
+        )
     )
     significance = error_rate / max(strata.count(), 1)
-    p_values = F.transform("by_level", lambda n: binomial_tail(n, F.col("n_good"), max_false_rejection))
+    trials = F.col("n_good")
+    p_values = F.transform("by_level", lambda n: binomial_tail(n, trials, max_false_rejection))
     # The p-values rise with the level, so the levels that pass are the first ones.
     passed = F.size(F.filter("p_values", lambda p_value: p_value <= significance))
     level = F.col("level")

@@ -29,7 +29,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document, at three epochs most."""
+    """The words that a mix as large as the corpus takes from each document, in up to 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
     usage = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -46,7 +46,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group at a similarity of 80% on word pairs, and whether it leads the group."""
+    """Each document's group at a similarity of 80% on word pairs, and whether it leads it."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, Similarity(shingle_words=2)).select(
         "doc_id",
@@ -70,7 +70,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
     docs = read_table(spark, data_dir, "documents")
     found = scan_secrets(docs, fit_character_models(label_tokens(docs)))
 
@@ -90,7 +90,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     found = find_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
@@ -115,7 +115,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity by a string-kernel machine that has not seen a fifth of the labels."""
+    """Each document's toxicity by a kernel machine that has not seen a fifth of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
     model = fit_on_documents(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(score_toxicity(docs, model), held_out)
@@ -127,5 +127,5 @@ def _in_fold(remainder: int, of: int) -> Column:
 
 
 def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -50,7 +50,8 @@ class KnownForm:
 KNOWN_FORMS = (
     KnownForm(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=8,
         group=2,
     ),
@@ -98,7 +99,7 @@ def label_tokens(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
 
     def labelled(tokens: Column, is_secret: bool) -> Column:
         return F.transform(
-            tokens, lambda token: F.struct(token.alias("token"), F.lit(is_secret).alias("is_secret"))
+            tokens, lambda text: F.struct(text.alias("token"), F.lit(is_secret).alias("is_secret"))
         )
 
     secrets = (labelled(form.secrets(whole_text()), True) for form in KNOWN_FORMS)
@@ -112,7 +113,7 @@ def label_tokens(docs: DataFrame, max_documents: int = 20_000) -> DataFrame:
 
 
 def secret_spans(text: Column, models: CharacterModels, min_score: float = MIN_SCORE) -> Column:
-    """The secrets of a text as structs of ``kind``, ``start``, ``end``, ``value_start`` and ``score``.
+    """A text's secrets as structs of ``kind``, ``start``, ``end``, ``value_start`` and ``score``.
 
     Positions are in code points, end exclusive. The span of a known form is its whole match, in
     which the secret itself begins at ``value_start``. Tokens of ``MIN_TOKEN_LENGTH`` characters
@@ -141,7 +142,7 @@ def secret_spans(text: Column, models: CharacterModels, min_score: float = MIN_S
     def with_tokens(known: Column) -> Column:
         def is_new(token: Column) -> Column:
             is_covered = F.exists(
-                known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"])
+                known, lambda by: (by["start"] <= token["start"]) & (token["end"] <= by["end"])
             )
             return token["value"].rlike("[A-Za-z]") & ~is_covered
 
@@ -157,7 +158,9 @@ def secret_spans(text: Column, models: CharacterModels, min_score: float = MIN_S
     return F.filter(spans, lambda span: (span["kind"] != RANDOM) | (span["score"] >= min_score))
 
 
-def scan_secrets(docs: DataFrame, models: CharacterModels, min_score: float = MIN_SCORE) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, models: CharacterModels, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Per row: ``doc_id`` and its ``secret_spans`` as ``spans``; none for a null or empty text."""
     return docs.select("doc_id", secret_spans(whole_text(), models, min_score).alias("spans"))
 

@@ -7,6 +7,7 @@ a power, which keeps it positive definite and lets chance likeness fade.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,12 @@ class LandmarkKernel:
 
         It is built a slice of words at a time and never held whole.
         """
-        step = 1 << _WORD_BITS
-        slices = (self._matrix(words[at : at + step]) @ factors for at in range(0, len(words), step))
+        slices = (self._matrix(some) @ factors for some in batched(words, 1 << _WORD_BITS))
         return np.concatenate([factors[:0], *slices])
 
     def nearest(self, words: Sequence[str]) -> np.ndarray:
         """Each word's largest kernel value with any landmark."""
-        step = 1 << _WORD_BITS
-        slices = (self._matrix(words[at : at + step]).max(axis=1) for at in range(0, len(words), step))
+        slices = (self._matrix(some).max(axis=1) for some in batched(words, 1 << _WORD_BITS))
         return np.concatenate([np.zeros(0), *slices])
 
     def _matrix(self, words: Sequence[str]) -> np.ndarray:
@@ -66,7 +65,7 @@ class LandmarkKernel:
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, hash and weight of each word's distinct subsequences. A word's weights have norm 1."""
+    """The word, hash and weight of each word's distinct subsequences, at norm 1 per word."""
     marked = "".join(f"^{word}$" for word in words)
     characters = scramble(np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64))
     places = np.arange(len(words), dtype=np.uint64) << (64 - _WORD_BITS)
@@ -75,7 +74,8 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     for skipped in range(MAX_SKIPPED + 1):
         reach = skipped + 2
         firsts = np.flatnonzero(owners[:-reach] == owners[reach:])
-        outer = (characters[firsts] * HASH_MULTIPLIER + characters[firsts + reach]) * HASH_MULTIPLIER
+        outer = characters[firsts] * HASH_MULTIPLIER + characters[firsts + reach]
+        outer *= HASH_MULTIPLIER
         for middle in range(1, reach):
             hashes = (outer + characters[firsts + middle]) >> (64 - _HASH_BITS)
             found.append(owners[firsts] | (hashes << _SKIP_BITS) | skipped)

@@ -76,7 +76,7 @@ def _word_statistics(words: Words) -> dict[str, np.ndarray]:
 
 
 def _repeats(codes: np.ndarray, vocabulary_size: int) -> tuple[int, int, int, int]:
-    """Distinct words, repeats of the commonest, words equal to the last, and trigrams seen before."""
+    """Distinct words, repeats of the commonest, words equal to the last, trigrams seen before."""
     counts = np.unique_counts(codes).counts
     wide = codes.astype(np.int64)
     trigrams = np.sort((wide[:-2] * vocabulary_size + wide[1:-1]) * vocabulary_size + wide[2:])

@@ -166,7 +166,7 @@ def _count_batch(
         )
     )
     counted = pa.StructArray.from_arrays(
-        [names, starts, ends, np.concatenate(tokens, dtype=float)], ["name", "start", "end", "tokens"]
+        [names, starts, ends, np.concatenate(tokens)], ["name", "start", "end", "tokens"]
     )
     return pa.record_batch(
         [batch["doc_id"], *map(pa.array, totals), pa.ListArray.from_arrays(bounds, counted)],

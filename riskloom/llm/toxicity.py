@@ -112,7 +112,7 @@ def fit_on_sentences(
         sentences.select(F.col("label").cast("int").alias("label"), plain.alias("text")).distinct()
     ).where(F.col("text").rlike(WORD))
     toxic, clean = sentences.where("label = 1"), sentences.where("label = 0")
-    telling = _telling_words(toxic.union(clean)).orderBy(F.desc("texts"), F.desc("evidence"), "word")
+    telling = _telling_words(toxic.union(clean)).sort(F.desc("texts"), F.desc("evidence"), "word")
     insults = [row["word"] for row in telling.limit(landmarks_per_class).collect()]
     if not insults:
         return ToxicityModel(["-"], np.zeros(1), -1.0)
@@ -133,7 +133,8 @@ def fit_on_sentences(
     positives = _sampled_texts(toxic, max_sentences_per_kind)
     positives += _disguised(positives[::_DISGUISED_EVERY], set(insults))
     negatives = [row["text"] for row in lookalikes] + _sampled_texts(clean, max_sentences_per_kind)
-    landmarks = list(dict.fromkeys(insults + [row["word"] for row in lookalikes[:landmarks_per_class]]))
+    harmless = [row["word"] for row in lookalikes[:landmarks_per_class]]
+    landmarks = list(dict.fromkeys(insults + harmless))
     return _fit_machine(positives, sorted(set(negatives)), landmarks, cost)
 
 

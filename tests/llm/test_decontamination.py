@@ -41,7 +41,7 @@ def test_matches_brute_force(spark, monkeypatch, setting):
     generator = random.Random(3)
 
     def text(longest):
-        parts = generator.choices(["a", "A", "b", "c", "é", "É", "9"], k=generator.randint(0, longest))
+        parts = generator.choices("aAbcéÉ9", k=generator.randint(0, longest))
         return "".join(part + generator.choice([" ", ", ", "\n", "_"]) for part in parts)
 
     items = [(i, item) for i in range(25) if len(words_of(item := text(8))) > 2]
@@ -50,7 +50,8 @@ def test_matches_brute_force(spark, monkeypatch, setting):
     if setting == "colliding hashes":
         monkeypatch.setattr(decontamination, "HASH_MULTIPLIER", np.uint64(1))
     limit = 25 if setting == "broadcast in parts" else 10_000
-    rows = sorted(find_contamination(corpus(spark, texts), local_table(spark, items, ITEMS), 4, limit).collect())
+    benchmark = local_table(spark, items, ITEMS)
+    rows = sorted(find_contamination(corpus(spark, texts), benchmark, 4, limit).collect())
     assert [row[1:4] for row in rows] == [brute_force(text, items, 4) for text in texts]
     assert 0 < sum(row.n_hit > 0 for row in rows) < len(rows)
 

@@ -29,7 +29,8 @@ def brute_force(texts, min_lines, min_chars):
 @pytest.mark.parametrize("min_lines, min_chars", [(3, 30), (5, 1000), (1, 1)])
 def test_matches_brute_force_on_few_distinct_lines(spark, min_lines, min_chars):
     generator = random.Random(min_lines)
-    pool = ["a", " a\r", "b", "c", "", "  ", "a line of twenty-two", "a line that is long by itself, alone"]
+    pool = ["a", " a\r", "b", "c", "", "  "]
+    pool += ["a line of twenty-two", "a line that is long by itself, alone"]
     texts = ["\n".join(generator.choices(pool, k=generator.randint(1, 18))) for _ in range(150)]
     rows = sorted(deduplicate_lines(corpus(spark, texts), min_lines, min_chars).collect())
     assert [row.text for row in rows] == brute_force(texts, min_lines, min_chars)

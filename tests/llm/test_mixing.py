@@ -50,7 +50,8 @@ def test_permutation_is_one_to_one_and_depends_on_its_key(size):
 
 
 def test_shards_are_full_and_mixed(blocks):
-    assert [(block.shard, block.slot) for block in blocks] == [divmod(i, 10) for i in range(len(blocks))]
+    places = [(block.shard, block.slot) for block in blocks]
+    assert places == [divmod(i, 10) for i in range(len(blocks))]
     per_shard = Counter(block.shard for block in blocks if block.source is None)
     assert len(set(per_shard.values())) > 1 and len(per_shard) >= blocks[-1].shard
 

@@ -82,7 +82,8 @@ def test_components_of_a_chain_and_a_star(spark):
 def test_groups_match_brute_force_where_links_bypass_the_centre(spark, block_bytes):
     generator, texts = random.Random(1), [prose(0, 80)]
     for _ in range(150):
-        texts.append(edited(generator, generator.choice(texts[:1] + texts), generator.randint(0, 7)))
+        parent = generator.choice(texts[:1] + texts)
+        texts.append(edited(generator, parent, generator.randint(0, 7)))
     texts += [f"{prose(1, 60)} {prose(100 + i, 9 + i % 9)}" for i in range(40)]
     texts += ["a b c d e f", "a b c d e", "A B C D", "One", "one", "ÖNE", "öne", "", ""]
     generator.shuffle(texts)

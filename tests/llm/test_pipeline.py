@@ -70,6 +70,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tables, monkeypatch):
     assert {doc_id for block in blocks for doc_id in block.doc_ids} <= {row[0] for row in clean}
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stage_accepts_an_empty_table(spark, tables, nothing, stage):
     assert stage(spark, nothing, tables).collect() == []

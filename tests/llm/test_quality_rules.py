@@ -24,7 +24,8 @@ def brute_force(text):
     seen = Counter(windows)
     repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), repeated_lines, len(repeated)
 
 
 def exact_tail(successes, trials, percent):
@@ -53,7 +54,8 @@ def test_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 59), (3, 200), (200, 200), (700, 16_000)]
     rows = local_table(spark, cases, "k long, n long")
     tails = rows.select(binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()
-    assert [tail for (tail,) in tails] == pytest.approx([exact_tail(*c, 5) for c in cases], rel=1e-9)
+    expected = [exact_tail(*case, 5) for case in cases]
+    assert [tail for (tail,) in tails] == pytest.approx(expected, rel=1e-9)
 
 
 def test_each_stratum_gets_the_strictest_level_that_it_can_certify(spark):
@@ -83,6 +85,7 @@ def test_odd_rows_and_odd_labels_get_the_base_rules(spark, odd, nothing):
     labels = local_table(spark, [(6, 1), (6, 1), (7, 0), (7, 1), (5, None), (None, 0)], LABELS)
     is_short = {row[:2]: len(split_words(row[1])) < 20 for row in ODD_ROWS}
     expected = Counter((row[0], is_short[row[:2]], not is_short[row[:2]]) for row in ODD_ROWS)
-    assert bag(apply_quality_rules(odd, labels).documents, "doc_id", "base_failed", "kept") == expected
+    judged = apply_quality_rules(odd, labels).documents
+    assert bag(judged, "doc_id", "base_failed", "kept") == expected
     verdicts = apply_quality_rules(nothing, labels)
     assert verdicts.documents.collect() == verdicts.strata.collect() == []

@@ -15,7 +15,8 @@ def result(spark, small_data):
     """Run a query and set its rows, in id order, beside the documents and their labels."""
 
     def run(query):
-        docs, labels = (pd.read_parquet(f"{small_data}/{t}.parquet") for t in ("documents", "labels"))
+        docs = pd.read_parquet(f"{small_data}/documents.parquet")
+        labels = pd.read_parquet(f"{small_data}/labels.parquet")
         rows = query(spark, small_data).toArrow().to_pandas()
         assert sorted(rows.doc_id) == sorted(docs.doc_id)
         known = docs.merge(labels, how="left")

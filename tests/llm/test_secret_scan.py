@@ -18,7 +18,9 @@ from riskloom.sources.tables import local_table
 from tests.helpers import final_plan
 from tests.llm.corpus import ODD_ROWS, bag, corpus, surviving_rows
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FORMS = [
     ("assign", re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 8),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
@@ -62,7 +64,8 @@ def models(spark):
 
 def test_known_forms_match_brute_force(spark, models):
     generator = random.Random(1)
-    parts = ["PassWord", "token", "api_key", "ſecret", "secret", "=", ": ", " ", '"', "'", "\n", "🙂é"]
+    parts = ["PassWord", "token", "api_key", "ſecret", "secret"]
+    parts += ["=", ": ", " ", '"', "'", "\n", "🙂é"]
     parts += ["AKIA", "MADEUP234567", "0123456789abcdef", "abc", "x.y-z/+"]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 60))) for _ in range(400)]
     texts.append(" é ".join(["token=madeup-value"] * 3000))
@@ -76,14 +79,15 @@ def test_unseen_random_strings_are_told_from_identifiers(spark, models):
     generator = random.Random(2)
     tokens = [make(generator) for _ in range(200) for make in (identifier, random_string)]
     rows = scan_secrets(corpus(spark, (f"ü ({token})" for token in tokens)), models).collect()
-    assert Counter((row.doc_id % 2, len(row.spans)) for row in rows if row.doc_id % 2 == 0) == {(0, 0): 200}
+    assert len(rows) == 400 and not any(row.spans for row in rows if row.doc_id % 2 == 0)
     caught = [row for row in rows if row.spans]
     assert len(caught) >= 194
     assert all(row.spans[0][:3] == (RANDOM, 3, 3 + len(tokens[row.doc_id])) for row in caught)
 
 
 def test_corpus_labels_its_own_samples(spark):
-    docs = corpus(spark, ["passwd=madeupvalue getUserName madeupvalue q7Zx9Lk2Pw HTTP_TIMEOUT", None])
+    text = "passwd=madeupvalue getUserName madeupvalue q7Zx9Lk2Pw HTTP_TIMEOUT"
+    docs = corpus(spark, [text, None])
     assert bag(label_tokens(docs), "token", "is_secret") == {
         ("madeupvalue", True): 1,
         ("getUserName", False): 1,

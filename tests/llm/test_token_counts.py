@@ -26,7 +26,7 @@ def token_spans():
 def brute_force(tokens, sections, boundary):
     counts, crossing, outside = [0.0] * len(sections), 0, 0
     for first, last in tokens:
-        overlaps = {i: min(last, end) - max(first, start) for i, (start, end) in enumerate(sections)}
+        overlaps = {i: min(last, b) - max(first, a) for i, (a, b) in enumerate(sections)}
         met = {i: overlap for i, overlap in overlaps.items() if overlap > 0}
         crossing, outside = crossing + (len(met) > 1), outside + (not met)
         if met and boundary != Boundary.PROPORTIONAL:
@@ -79,4 +79,5 @@ def test_odd_rows_are_counted_by_line(odd, nothing, token_spans):
 
 
 def test_a_million_spaces_do_not_overflow_the_splitter(spark):
-    assert section_token_counts(corpus(spark, [" " * 1_200_000 + "x"])).first().n_tokens == 1_200_000
+    docs = corpus(spark, [" " * 1_200_000 + "x"])
+    assert section_token_counts(docs).first().n_tokens == 1_200_000
