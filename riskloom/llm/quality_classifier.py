@@ -2,41 +2,43 @@
 
 Shallow trees are grown on text statistics. Every path from a root is a candidate rule, a lasso
 logistic regression keeps the useful ones, and those are compiled into one column expression.
+Only the statistics of a bounded sample are collected for the fit, some 130 bytes per document.
 """
 
 import math
 import operator
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import double_literal
 from riskloom.llm.documents import labelled_sample, whole_text
+from riskloom.llm.logistic import fit_logistic
 from riskloom.llm.text_statistics import STATISTICS, text_statistics
-from riskloom.sources.scratch import cut_lineage
 
-_SPLIT = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-# Shares are rounded to three places, so with this many bins a tree can split between any two.
-_TREE_BINS = 1024
+_COMPARISONS = {"<=": operator.le, ">": operator.gt}
+_STATISTICS_PER_SPLIT = 5
+_LASSO_STEPS = 4_000
 
 
 @dataclass(frozen=True, order=True)
 class Rule:
     """Conditions that must all hold, each a statistic, ``<=`` or ``>``, and a threshold."""
 
-    conditions: tuple[tuple[str, str, float], ...]
+    conditions: tuple[tuple[str, str, float], ...] = ()
 
-    def sql(self) -> str:
-        """The rule as a predicate on the struct column ``statistics``."""
-        return " AND ".join(
-            f"statistics.{name} {side} {double_literal(threshold)}"
-            for name, side, threshold in self.conditions
-        )
+    def holds(self, statistics: Column | np.ndarray) -> Column | np.ndarray:
+        """The rule applied to a struct column of statistics, or to a record array of them."""
+        tests = (_COMPARISONS[side](statistics[name], at) for name, side, at in self.conditions)
+        return reduce(operator.and_, tests)
+
+    def narrowed(self, name: str, side: str, threshold: float) -> "Rule":
+        """The rule with a further condition, which replaces a looser one of the same kind."""
+        others = (test for test in self.conditions if test[:2] != (name, side))
+        return Rule(tuple(sorted([*others, (name, side, threshold)])))
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The whole model as one expression over the struct column ``statistics``."""
-        terms = (F.expr(rule.sql()).cast("double") * weight for rule, weight in self.weights.items())
+        statistics = F.col("statistics")
+        terms = (rule.holds(statistics).cast("double") * w for rule, w in self.weights.items())
         return 1 / (1 + F.exp(-reduce(operator.add, terms, F.lit(self.intercept))))
 
 
@@ -68,28 +71,26 @@ def fit_rule_ensemble(
     statistic that varies, the model has no rules and gives every text the smoothed share of good
     labels, which is one half if there are none.
     """
-    examples = cut_lineage(
+    sample = (
         labelled_sample(docs, labels, label, max_training_rows)
         .select("doc_id", "label", text_statistics(F.col("text")).alias("statistics"))
-        # The bounded sample is put in one fixed order, so the trees do not depend on partitioning.
-        .repartition(1)
-        .sortWithinPartitions("doc_id")
+        .select("doc_id", "label", "statistics.*")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    good, bad, kinds = examples.agg(
-        F.count_if(F.col("label") == 1),
-        F.count_if(F.col("label") == 0),
-        F.count_distinct("statistics"),
-    ).first()
-    rules = _candidate_rules(examples, trees, depth, seed) if good and bad and kinds > 1 else []
-    if not rules:
-        return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
-
-    indicators = F.expr(f"array({', '.join(f'double({rule.sql()})' for rule in rules)})")
-    lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5
-    ).fit(examples.select("label", array_to_vector(indicators).alias("features")))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+    examples = np.rec.fromarrays(sample.columns[1:], names=sample.column_names[1:])
+    good, random = int(examples["label"].sum()), np.random.default_rng(seed)
+    bootstraps = (random.choice(examples, len(examples)) for _ in range(trees))
+    paths = {rule for drawn in bootstraps for rule in tree_paths(drawn, depth, random)}
+    if not paths:
+        return RuleEnsemble(math.log((good + 1) / (len(examples) - good + 1)), {})
+
+    # Of rules that pick out the same examples, the shortest stands for all.
+    longest_first = sorted(paths, key=lambda rule: (-len(rule.conditions), rule))
+    rules = list({rule.holds(examples).tobytes(): rule for rule in longest_first}.values())
+    indicators = np.column_stack([rule.holds(examples) for rule in rules])
+    intercept, weights = fit_logistic(indicators, examples["label"], penalty, steps=_LASSO_STEPS)
+    return RuleEnsemble(intercept.item(), {rule: w.item() for rule, w in zip(rules, weights) if w})
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -109,21 +110,29 @@ def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.
     return measured.where(model.probability() >= min_score).select("row.*")
 
 
-def tree_paths(description: str) -> set[Rule]:
-    """The rule that leads to each node below the root of a tree as MLlib describes it."""
-    rules, path = set(), []
-    for indent, feature, side, threshold in _SPLIT.findall(description):
-        path = [step for step in path if step[0] < len(indent)]
-        path.append((len(indent), STATISTICS[int(feature)], side, float(threshold)))
-        # A later split on the same statistic and side is the tighter one.
-        tightest = {(name, side): threshold for _, name, side, threshold in path}
-        rules.add(Rule(tuple(sorted((*test, threshold) for test, threshold in tightest.items()))))
-    return rules
-
-
-def _candidate_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
-    features = array_to_vector(F.array(*(f"statistics.{name}" for name in STATISTICS)))
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=_TREE_BINS, minInstancesPerNode=2, seed=seed
-    ).fit(examples.select("label", features.alias("features")))
-    return sorted(tree_paths(forest.toDebugString))
+def tree_paths(
+    examples: np.ndarray, depth: int, random: np.random.Generator, path: Rule = Rule()
+) -> Iterator[Rule]:
+    """Grow one tree of a random forest, and yield the rule that leads to each of its nodes."""
+    if depth == 0 or len(np.unique(examples["label"])) < 2:
+        return
+    names = random.choice(STATISTICS, _STATISTICS_PER_SPLIT, replace=False).tolist()
+    splits = [split for name in names if (split := _best_split(examples, name))]
+    if not splits:
+        return
+    _, name, threshold = max(splits)
+    for side in _COMPARISONS:
+        rule = path.narrowed(name, side, threshold)
+        yield rule
+        yield from tree_paths(examples[rule.holds(examples)], depth - 1, random, rule)
+
+
+def _best_split(examples: np.ndarray, name: str) -> tuple[float, str, float] | None:
+    """The Gini purity, statistic and threshold of the best cut; None if all values are equal."""
+    values, places = np.unique(examples[name], return_inverse=True)
+    if len(values) < 2:
+        return None
+    rows, good = (np.cumsum(np.bincount(places, counted)) for counted in (None, examples["label"]))
+    purity = good[:-1] ** 2 / rows[:-1] + (good[-1] - good[:-1]) ** 2 / (rows[-1] - rows[:-1])
+    best = purity.argmax()
+    return purity[best], name, float(values[best : best + 2].mean())

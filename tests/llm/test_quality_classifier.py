@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from riskloom.llm.quality_classifier import (
     score_quality,
     tree_paths,
 )
-from riskloom.llm.text_statistics import text_statistics
+from riskloom.llm.text_statistics import STATISTICS, text_statistics
 from riskloom.sources.tables import local_table
 from tests.llm.corpus import ODD_ROWS, bag, corpus, prose, surviving_rows
 
@@ -56,21 +57,14 @@ def test_statistics_by_hand(spark):
 
 
 def test_every_path_of_a_tree_becomes_a_rule():
-    tree = """
-  If (feature 0 <= 0.5)
-   If (feature 0 <= 1.0E-4)
-    Predict: 1.0
-   Else (feature 0 > 1.0E-4)
-    Predict: 0.0
-  Else (feature 0 > 0.5)
-   Predict: 0.0
-"""
-    assert {tuple(test[1:] for test in rule.conditions) for rule in tree_paths(tree)} == {
-        (("<=", 0.5),),
-        (("<=", 1e-4),),
-        (("<=", 0.5), (">", 1e-4)),
-        ((">", 0.5),),
-    }
+    values, labels = [0.0, 1.0, 2.0, 3.0, 4.0, 5.0], [0, 1, 1, 0, 0, 0]
+    columns = [labels] + [values] * len(STATISTICS)
+    examples = np.rec.fromarrays(columns, names=["label", *STATISTICS])
+    rules = tree_paths(examples, 4, np.random.default_rng(0))
+    covered = [np.flatnonzero(rule.holds(examples)).tolist() for rule in rules]
+    assert covered == [[0, 1, 2], [0], [1, 2], [3, 4, 5]]
+    narrowed = Rule().narrowed("x", "<=", 5).narrowed("x", ">", 1).narrowed("x", "<=", 3)
+    assert narrowed.conditions == (("x", "<=", 3), ("x", ">", 1))
 
 
 def test_few_rules_classify_unseen_documents(spark):
@@ -98,7 +92,9 @@ def test_only_agreed_labels_are_sampled(spark, odd):
 
 
 @pytest.mark.parametrize(
-    "marks, odds", [([], 1), ([(6, 1), (7, 1)], 3), ([(1, 0), (2, 1)], 1)], ids=["none", "good", "tie"]
+    "marks, odds",
+    [([], 1), ([(6, 1), (7, 1)], 3), ([(1, 0), (2, 1)], 1)],
+    ids=["no labels", "one class", "equal texts"],
 )
 def test_labels_that_teach_nothing_give_a_constant(spark, odd, marks, odds):
     model = fit_rule_ensemble(odd, local_table(spark, marks, LABELS))
