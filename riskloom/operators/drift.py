@@ -37,6 +37,11 @@ def is_drifted(score: str) -> Column:
     return F.coalesce(F.col(score) >= DRIFT_LIMIT, F.lit(False))
 
 
+def in_deviations() -> Column:
+    """A row's ``distance`` in units of the baseline's standard ``deviation``."""
+    return F.expr(f"distance / greatest(deviation, {MIN_DEVIATION}D)")
+
+
 def stack_populations(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Both tables as one, with the 0/1 weights ``baseline`` and ``current``."""
     return baseline.selectExpr("*", f"1 AS {BASELINE}", f"0 AS {CURRENT}").unionByName(
@@ -77,7 +82,7 @@ def compare_distributions(
             F.expr(f"array({comparisons}) AS comparisons"),
         )
         .select(*by, "deviation", F.inline("comparisons"))
-        .withColumn(WASSERSTEIN, F.expr(f"distance / greatest(deviation, {MIN_DEVIATION}D)"))
+        .withColumn(WASSERSTEIN, in_deviations())
         .withColumn(JENSEN_SHANNON, F.expr("sqrt(if(divergence < 0, 0, divergence))"))
         .drop("deviation", "divergence")
     )

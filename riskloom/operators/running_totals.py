@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from riskloom.functions.arrays import count_up_to
 from riskloom.functions.sql_text import names
 from riskloom.sources.scratch import cut_lineage
 
@@ -29,8 +30,8 @@ def running_totals(
     ``_before`` sums the group's rows that sort ahead of this one, and ``_total`` all of them.
     ``next_`` is the following row's first sort column, null on a group's last row.
 
-    Rows must be distinct in ``by`` and ``order``. Count equal values first; that also shrinks a
-    hot value to one row.
+    Rows that are equal in ``by`` and ``order`` meet in one task, in no fixed order. Count equal
+    values first, which shrinks a hot value to one row.
     """
     rows, key = cut_lineage(rows), F.struct(*names([*by, *order]))
     bounds = _range_bounds(rows, key)
@@ -81,16 +82,10 @@ def _range_bounds(rows: DataFrame, key: Column) -> list[str]:
 
 
 def _bounds_reached(rows: DataFrame, key: Column, bounds: list[str]) -> Column:
-    """How many of the bounds are at or below the key, by binary search."""
+    """How many of the bounds are at or below the key."""
     key_type = rows.select(key).schema[0].dataType
     ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(key_type)))
-    strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-
-    def advance(reached: Column, stride: Column) -> Column:
-        further = reached + stride
-        return F.when(F.get(ordered, further - 1) <= key, further).otherwise(reached)
-
-    return F.aggregate(strides.cast("array<int>"), F.lit(0), advance)
+    return count_up_to(ordered, key, len(bounds))
 
 
 def _range_offsets(

@@ -3,7 +3,7 @@
 An exact distance needs a week's whole distribution, and a score may arrive any time later. Holding
 every week in streaming state would grow for ever, and a watermark would drop late scores. Each
 batch therefore files its counts per score under their week, and only the weeks that it touched are
-measured again.
+measured again. The baseline is sorted once, when it is fixed; batches only look points up in it.
 """
 
 from datetime import date
@@ -17,10 +17,10 @@ from riskloom.functions.dates import week_start
 from riskloom.functions.numeric import number
 from riskloom.loan_schema import APPLICANT, LABELLED
 from riskloom.operators import drift
-from riskloom.operators.frames import union_all
+from riskloom.operators.curves import curve_pages, distances_from_curve
 from riskloom.operators.joins import salted_lookup
 from riskloom.operators.upsert import upsert
-from riskloom.operators.weekly import per_week, weeks_in
+from riskloom.operators.weekly import weeks_in
 from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.snapshots import find_current_path, load_table, store_table, write_once
 from riskloom.sources.tables import local_table, read_table, stream_table
@@ -41,30 +41,24 @@ def _usable(scores: DataFrame) -> DataFrame:
 def fix_baseline(
     spark: SparkSession, scores_path: str, tables_dir: str, baseline_path: str
 ) -> DataFrame:
-    """Store each model's distribution of scores over the labelled applicants."""
+    """Store each model's cumulative curve of scores over the labelled applicants."""
     labelled = read_table(spark, tables_dir, LABELLED).select(APPLICANT)
     counts = (
         _usable(load_table(spark, scores_path, "scores"))
         .join(labelled, APPLICANT, "left_semi")
         .groupBy("model_name", "value")
-        .agg(F.count("*").alias(drift.BASELINE))
+        .count()
     )
-    return store_table(counts, baseline_path)
+    return store_table(curve_pages(counts, ["model_name"]), baseline_path)
 
 
-def _weekly_drift(counts: DataFrame, weeks: list[date], baseline: DataFrame) -> DataFrame:
-    def compare(weighted: DataFrame, week_columns: list[str]) -> DataFrame:
-        both = union_all([baseline, weighted]).fillna(0, [drift.BASELINE, *week_columns])
-        return drift.compare_distributions(both, ["model_name"], week_columns)
-
+def _weekly_drift(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    merged = counts.groupBy("model_name", "week_start", "value").agg(F.sum("count").alias("count"))
     return (
-        union_all(per_week(counts, weeks, compare))
-        .where("current_count > 0")
-        .select(
-            "model_name", "week_start", "current_count", "current_mean",
-            F.col(drift.WASSERSTEIN).alias("drift_score"),
-            drift.is_drifted(drift.WASSERSTEIN).alias("is_drifted"),
-        )
+        distances_from_curve(baseline, merged, ["model_name"], "week_start")
+        .withColumn("drift_score", drift.in_deviations())
+        .withColumn("is_drifted", drift.is_drifted("drift_score"))
+        .drop("distance", "deviation")
     )
 
 
@@ -102,7 +96,7 @@ def track_score_drift(
         if folders:
             map_concurrently(spark, file_under, folders)
             so_far = spark.read.schema(_COUNTS_SCHEMA).option("basePath", counts_dir)
-            results = _weekly_drift(so_far.parquet(*folders.values()), list(folders), baseline)
+            results = _weekly_drift(so_far.parquet(*folders.values()), baseline)
             upsert(results, f"{output_dir}/weeks", ["model_name", "week_start"])
 
     scores = stream_table(spark, scores_path, SCORE_SCHEMA, files_per_batch)

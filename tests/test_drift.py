@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from riskloom.operators import drift
+from riskloom.operators.curves import curve_pages, distances_from_curve
 from riskloom.operators.frames import union_all
 from riskloom.operators.weekly import WEEKS_PER_PASS, per_week
+from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import local_table
-from tests.helpers import by_key
+from tests.helpers import by_key, final_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -112,3 +114,28 @@ def test_weeks_beyond_one_pass_are_all_compared(spark):
 
     report = by_key(union_all(per_week(counts, weeks, compare)), "week_start")
     assert [report[week].distance for week in weeks] == list(range(len(weeks)))
+
+
+def test_distances_from_a_stored_curve_match_their_definition(spark):
+    def area_between(one: np.ndarray, other: np.ndarray) -> float:
+        grid = np.unique(np.r_[one, other])
+        shares = [np.searchsorted(np.sort(xs), grid, "right") / len(xs) for xs in (one, other)]
+        return np.abs(shares[0] - shares[1])[:-1] @ np.diff(grid)
+
+    def counted(values_by_week: dict, model: str | None):
+        records = [(model, week, x) for week, values in values_by_week.items() for x in values]
+        rows = local_table(spark, records, "model string, week int, value double")
+        return rows.groupBy(*rows.columns).count()
+
+    random = np.random.default_rng(8)
+    baseline = np.r_[random.normal(size=900).round(3), np.zeros(450)]
+    weeks = dict(enumerate([baseline, random.normal(1, 3, 400), [-99.0], [0.0, 0.0, 99.0]]))
+    pages = cut_lineage(curve_pages(counted({0: baseline}, None).drop("week"), ["model"]))
+    current = counted(weeks, None).union(counted({0: [1.0]}, "unknown"))
+    measured = distances_from_curve(pages, current, ["model"], "week")
+    assert "SortMergeJoin" not in final_plan(measured)
+    found = by_key(measured, "model", "week")
+    assert found.pop(("unknown", 0))[2:] == (1, 1.0, None, None)
+    for week, values in weeks.items():
+        expected = len(values), np.mean(values), area_between(baseline, values), baseline.std()
+        assert found[None, week][2:] == pytest.approx(expected)
