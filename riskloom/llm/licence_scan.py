@@ -8,18 +8,19 @@ texts, without Python and without a shuffle.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import whole_text
 from riskloom.llm.expressions import indices, is_among, let, matches
 from riskloom.llm.licence_templates import FUNCTION_WORDS, LOOKALIKES, SYNONYMS, TEMPLATES
+from riskloom.llm.logistic import fit_logistic
+from riskloom.operators.frames import report_rank
 from riskloom.sources.scratch import cut_lineage
 
 UNKNOWN = "unknown"
@@ -27,7 +28,7 @@ LINE_BREAK = "\n"
 
 _COPIES_PER_TEMPLATE = 40
 _DROPPED_WORDS_PERCENT = 8
-_CALIBRATION_PERCENT = 25
+_CALIBRATING_EVERY = 4
 # A paragraph may be a fragment of a template, provided that it has this many bigrams of it.
 _MIN_FRAGMENT_BIGRAMS = 10
 
@@ -43,7 +44,7 @@ class LicenceModel:
     templates: Mapping[str, Sequence[str]]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    calibration: tuple[float, float] = (1.0, 0.0)
+    calibration: tuple[float, float]
 
     def has_evidence(self, words: Column) -> Column:
         """False only for words that hold no n-gram of the model, and so are certainly unknown."""
@@ -77,7 +78,7 @@ class LicenceModel:
         return let(self.log_odds(words), best)
 
     def similarity(self, words: Column, family: Column) -> Column:
-        """The largest share of bigrams that the words have in common with a template of a family."""
+        """The largest share of bigrams that the words have in common with a family's templates."""
         templates = F.transform_values(
             _constant(self.templates, "map<string, array<string>>"),
             lambda name, texts: F.when(name == family, F.transform(texts, _template_bigrams)),
@@ -101,33 +102,34 @@ def fit_licence_model(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     max_unknown_paragraphs: int = 2_000,
     paragraph_break: str = LINE_BREAK,
-    penalty: float = 0.0005,
+    penalty: float = 0.0001,
 ) -> LicenceModel:
     """Learn the families of ``templates``, against a bounded sample of the corpus's paragraphs.
 
     Paragraphs that share a telling bigram with a template are not trusted to be *unknown*. With an
     empty corpus that class is learnt from the built-in lookalike sentences alone.
     """
-    spark, classes = docs.sparkSession, [*templates, UNKNOWN]
-    originals = _originals(spark, [*templates.values(), LOOKALIKES])
-    ngrams = originals.where(F.col("label") < len(templates)).select(F.explode(_ngrams("words")))
-    vocabulary = sorted({ngram for (ngram,) in ngrams.collect()})
-    vocabulary = [ngram for ngram in vocabulary if {*ngram.split()} - {*FUNCTION_WORDS}]
+    originals = _originals(docs.sparkSession, [LOOKALIKES, *templates.values()])
+    ngrams = originals.where("label > 0").select(F.explode(_ngrams("words"))).collect()
+    vocabulary = sorted({ngram for (ngram,) in ngrams if {*ngram.split()} - {*FUNCTION_WORDS}})
     background = _background(docs, vocabulary, max_unknown_paragraphs, paragraph_break)
-    examples = cut_lineage(_examples(originals, background, classes.index(UNKNOWN)))
-
-    is_calibration = F.pmod(F.xxhash64("number", "label"), F.lit(100)) < _CALIBRATION_PERCENT
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
-    fitted = LogisticRegression(
-        family="multinomial", regParam=penalty, elasticNetParam=0.3, standardization=False, maxIter=40
-    ).fit(counter.transform(examples.where(~is_calibration).withColumn("ngrams", _ngrams("words"))))
-    slopes, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-    model = LicenceModel(
+    known = F.array_intersect(_ngrams("words"), _constant(vocabulary, "array<string>"))
+    examples = sorted(_examples(originals, background).select("number", "label", known).collect())
+
+    labels = np.array([label for _, label, _ in examples])
+    features = np.zeros((len(examples), len(vocabulary)), bool)
+    for row, (_, _, present) in zip(features, examples):
+        row[[bisect_left(vocabulary, ngram) for ngram in present]] = True
+    is_seen = np.arange(len(examples)) % _CALIBRATING_EVERY > 0
+    intercepts, weights = fit_logistic(features[is_seen], labels[is_seen], penalty, penalty, 800)
+    margins = np.logaddexp.reduce(features[~is_seen] @ weights + intercepts, axis=1, keepdims=True)
+    offset, slope = fit_logistic(margins, np.sign(labels[~is_seen]), lasso=0, ridge=1e-3)
+    return LicenceModel(
         dict(templates),
-        (intercepts[:-1] - intercepts[-1]).tolist(),
-        {ngram: (row[:-1] - row[-1]).tolist() for ngram, row in zip(vocabulary, slopes) if row.any()},
+        intercepts.tolist(),
+        {ngram: row.tolist() for ngram, row in zip(vocabulary, weights) if row.any()},
+        (slope.item(), offset.item()),
     )
-    return replace(model, calibration=_calibrate(model, examples.where(is_calibration)))
 
 
 def scan_licences(
@@ -184,7 +186,8 @@ def _standardised(words: Column | str) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    pairs = F.transform(indices(F.size(words) - 1), lambda at: F.concat_ws(" ", words[at], words[at + 1]))
+    firsts = indices(F.size(words) - 1)
+    pairs = F.transform(firsts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
     return F.array_distinct(pairs)
 
 
@@ -215,20 +218,21 @@ def _background(
     docs: DataFrame, vocabulary: Sequence[str], max_paragraphs: int, paragraph_break: str
 ) -> DataFrame:
     """The ``words`` of sampled paragraphs that are no notices, each with a ``number`` from 0."""
-    paragraphs = docs.select("doc_id", F.explode(F.split(whole_text(), paragraph_break)).alias("text"))
+    paragraph = F.explode(F.split(whole_text(), paragraph_break))
+    paragraphs = docs.select("doc_id", paragraph.alias("text"))
     order = [F.xxhash64("doc_id", "text"), F.col("text")]
     telling = [ngram for ngram in vocabulary if " " in ngram]
     return (
         paragraphs.orderBy(*order)
         .limit(max_paragraphs)
         .withColumn("words", _words(F.col("text")))
-        .where(~F.exists(_ngrams("words"), lambda ngram: is_among(ngram, telling)))
-        .select("words", (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)) - 1).alias("number"))
+        .where(~F.arrays_overlap(_ngrams("words"), _constant(telling, "array<string>")))
+        .select("words", (report_rank(*order) - 1).alias("number"))
     )
 
 
-def _examples(originals: DataFrame, background: DataFrame, unknown_label: int) -> DataFrame:
-    """The background, and copies of the originals that lack a word or have other words around them."""
+def _examples(originals: DataFrame, background: DataFrame) -> DataFrame:
+    """The background, and copies of the originals that lack a word or follow other words."""
     background = cut_lineage(background)
     number = F.xxhash64("words", "copy")
     garbled = F.filter(
@@ -241,19 +245,7 @@ def _examples(originals: DataFrame, background: DataFrame, unknown_label: int) -
         originals.withColumn("copy", F.explode(indices(F.lit(_COPIES_PER_TEMPLATE))))
         .select("label", number.alias("number"), garbled.alias("words"), context.alias("context"))
         .join(F.broadcast(contexts), "context", "left")
-        .select("label", "number", F.concat(F.coalesce("around", F.array()), "words").alias("words"))
-        .unionByName(background.withColumn("label", F.lit(unknown_label)))
-        .repartition(1)
-        .sortWithinPartitions("label", "number")
+        .withColumn("words", F.concat(F.coalesce("around", F.array()), "words"))
+        .select("label", "number", "words")
+        .unionByName(background.withColumn("label", F.lit(0)))
     )
-
-
-def _calibrate(model: LicenceModel, examples: DataFrame) -> tuple[float, float]:
-    margins = examples.select(
-        (F.col("label") < len(model.templates)).cast("int").alias("label"),
-        array_to_vector(F.array(let(model.log_odds(F.col("words")), _log_sum))).alias("features"),
-    )
-    fitted = LogisticRegression(regParam=1e-3, standardization=False, maxIter=15).fit(
-        cut_lineage(margins)
-    )
-    return float(fitted.coefficients[0]), fitted.intercept
