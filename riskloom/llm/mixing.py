@@ -6,7 +6,7 @@ permutation of its block indices, and the blocks are joined to the slots by inde
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle, pairwise
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import document_key, whole_text
-from riskloom.llm.words import Words, chunks, per_text, scramble
+from riskloom.llm.words import Batches, Words, map_chunks, per_text, scramble
 from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import local_table
 
@@ -216,7 +216,7 @@ class _Schedule:
     def slots(self, spark: SparkSession) -> DataFrame:
         """One row per shard and slot."""
 
-        def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_shards(batches: Batches) -> Batches:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 counts, before = self.draw_counts(shard)
                 source = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
@@ -277,12 +277,10 @@ def _pack(placed: DataFrame, length: int) -> DataFrame:
             [*origin.column_names, "block", "position", "tokens", "text"],
         )
 
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (cut(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
-
     pieces = placed.where("size > 0").select("doc_id", "source_no", "offset", "text")
-    pieces = pieces.mapInArrow(
-        cut_all,
+    pieces = map_chunks(
+        pieces,
+        lambda chunks: map(cut, chunks),
         f"doc_id {pieces.schema['doc_id'].dataType.simpleString()}, source_no int, offset long, "
         "block long, position long, tokens long, text string",
     )

@@ -7,7 +7,7 @@ and those spans are interval-joined to the spans of the sections.
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from enum import StrEnum
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql_text import name
 from riskloom.llm.documents import whole_text
 from riskloom.llm.expressions import let, matches, running_sums
-from riskloom.llm.words import chunks
+from riskloom.llm.words import Batches, map_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The usual split of byte-level BPE. The atomic groups change no match, but keep the regex engine's
@@ -74,15 +74,14 @@ def section_token_counts(
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     ranks = docs.sparkSession.sparkContext.broadcast(_read_ranks(path))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Batches) -> Batches:
         tokenizer = _SpanTokenizer(ranks.value, split_pattern)
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                yield _count_batch(batch[rows], tokenizer, boundary)
+        return (_count_batch(chunk, tokenizer, boundary) for chunk in chunks)
 
     given = line_sections(whole_text()) if sections is None else sections
     rows = docs.select("doc_id", whole_text().alias("text"), _in_order(given).alias("sections"))
-    return rows.mapInArrow(
+    return map_chunks(
+        rows,
         count,
         f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
         "n_tokens long, n_crossing long, n_outside long, "

@@ -13,7 +13,7 @@ Before anything else, texts are reduced to lower-case letters and spaced-out let
 import math
 import random
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from riskloom.llm.documents import labelled_sample, whole_text
 from riskloom.llm.expressions import WORD, matches
 from riskloom.llm.string_kernel import LandmarkKernel
-from riskloom.llm.words import Words, chunks, per_text
+from riskloom.llm.words import Batches, Words, map_chunks, per_text
 from riskloom.operators.joins import splittable
 from riskloom.sources.scratch import cut_lineage
 
@@ -161,9 +161,9 @@ def plain_sentences(text: Column) -> Column:
 def _sentence_figures(plain: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace the ``text`` of each row by what the machine says of its sentences."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(chunks: Batches) -> Batches:
         kernel, known = LandmarkKernel(model.landmarks), {}
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        for chunk in chunks:
             sentences = _Sentences(chunk["text"])
             if len(known) > _MAX_CACHED_WORDS:
                 known.clear()
@@ -180,7 +180,7 @@ def _sentence_figures(plain: DataFrame, model: ToxicityModel) -> DataFrame:
     figures = StructType.fromDDL("worst_margin double, n_sentences long, n_toxic_sentences long")
     schema = StructType([*plain.drop("text").schema, *figures])
     names = schema.names
-    return plain.mapInArrow(measure, schema)
+    return map_chunks(plain, measure, schema)
 
 
 class _Sentences:

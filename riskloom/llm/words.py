@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WHITESPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -17,8 +18,21 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 CHUNK_BYTES = 2 << 20
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterator[pa.RecordBatch]
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have texts sent to Python a few chunks at a time.
+
+    Both the JVM and Python hold several copies of a batch, outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
+def _chunks(texts: pa.Array) -> Iterator[slice]:
     """Row ranges of about ``CHUNK_BYTES``, which bounds working memory. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES)) + 1
@@ -29,12 +43,25 @@ def per_text(compute: Callable[[pa.Array], pa.Array], return_type: str, text: Co
     """Apply ``compute`` to a column of texts, chunk by chunk."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in _chunks(texts)])
 
+    _use_small_batches(SparkSession.active())
     # Being marked like this keeps the optimiser from copying the call into filters.
     return F.arrow_udf(apply, return_type).asNondeterministic()(text)
 
 
+def map_chunks(
+    rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over rows with a ``text``, where ``compute`` gets a task's rows in chunks."""
+
+    def apply(batches: Batches) -> Batches:
+        return compute(batch[some] for batch in batches for some in _chunks(batch["text"]))
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
