@@ -101,7 +101,7 @@ TEMPLATES = {
 
 # Made-up sentences that use the words of licences without granting or withholding one.
 LOOKALIKES = (
-    "The driver lost his license and was released under strict conditions.",
+    "A motorist lost the license and was released under strict conditions.",
     "She studied physics at MIT before she joined a software company.",
     "Apache Spark version 2.0 was distributed to every machine in the cluster.",
     "The general public has the right to use the library free of charge.",
