@@ -52,10 +52,12 @@ def score_id_list(
 
     Other columns of the input are passed through.
     """
-    requests = cut_lineage(read_id_list(spark, input_csv))
+    # Numbering the lines gives the repeats of an id different salts in the lookup.
+    lines = read_id_list(spark, input_csv).withColumn("_line", F.monotonically_increasing_id())
+    requests = cut_lineage(lines)
     model = ModelRegistry(spark, registry_path).load()
     features = open_feature_store(spark, store_path).near(requests)
-    stored = store_csv(answer_ids(requests, features, model, threshold), output_path)
+    stored = store_csv(answer_ids(requests, features, model, threshold).drop("_line"), output_path)
     scored, total = stored.agg(F.count(PROBABILITY), F.count("*")).first()
     log.info("scored %d of %d rows", scored, total)
     return stored

@@ -16,6 +16,7 @@ from riskloom.concurrency import map_concurrently
 from riskloom.functions.dates import week_start
 from riskloom.functions.numeric import number
 from riskloom.loan_schema import APPLICANT, LABELLED
+from riskloom.ml.error_analysis import labelled_cases
 from riskloom.operators import drift
 from riskloom.operators.curves import curve_pages, distances_from_curve
 from riskloom.operators.joins import salted_lookup
@@ -43,12 +44,8 @@ def fix_baseline(
 ) -> DataFrame:
     """Store each model's cumulative curve of scores over the labelled applicants."""
     labelled = read_table(spark, tables_dir, LABELLED).select(APPLICANT)
-    counts = (
-        _usable(load_table(spark, scores_path, "scores"))
-        .join(labelled, APPLICANT, "left_semi")
-        .groupBy("model_name", "value")
-        .count()
-    )
+    cases = labelled_cases(load_table(spark, scores_path, "scores"), labelled, "left_semi")
+    counts = _usable(cases).groupBy("model_name", "value").count()
     return store_table(curve_pages(counts, ["model_name"]), baseline_path)
 
 

@@ -97,10 +97,11 @@ def test_profiles_and_key_checks_need_only_the_shared_counts(spark, tiny_data):
     assert not any(report.inputFiles() for report in reports)
 
 
-def test_an_applicant_scored_very_often_is_split(spark, hot_keys, low_skew_limits):
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_an_applicant_scored_very_often_is_split(spark, hot_keys, low_skew_limits, how):
     scores = hot_keys.selectExpr("key AS sk_id_curr", "sin(id) AS probability")
     applicants = spark.range(ROWS).selectExpr("id AS sk_id_curr", "id % 2 AS target")
-    assert "skew=true" in final_plan(labelled_cases(scores, applicants))
+    assert "skew=true" in final_plan(labelled_cases(scores, applicants, how))
 
 
 def test_probes_that_are_equal_throughout_are_split(spark, hot_keys, low_skew_limits):
