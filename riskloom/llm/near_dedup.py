@@ -7,7 +7,9 @@
 5. A member that fails against the centre may still be close to another member. It becomes the
    centre of a further star, first in its own block and then in the others, so that no link within
    a bucket is lost. Only links that join two groups are written out.
-6. The groups are the connected components of the confirmed links.
+6. Where thousands of such strays crowd a star, as pages with common boilerplate do, its members are
+   first bucketed again by their rarest shingles. That loses no link either, and parts them.
+7. The groups are the connected components of the confirmed links.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
@@ -26,6 +28,8 @@ from riskloom.llm.words import per_text
 from riskloom.operators.joins import splittable
 from riskloom.sources.scratch import cut_lineage
 
+# Every member of a block may have to be probed, so blocks of short texts need a bound of their own.
+_BLOCK_MEMBERS = 256
 _LINKS = "centre long, node long, other long"
 
 
@@ -36,7 +40,8 @@ class Similarity:
     Documents are linked if their sets of ``shingle_words`` consecutive words (split at white space,
     A-Z in lower case) have a Jaccard similarity of ``percent`` or more. With the default bands, a
     pair at exactly 80% shares no bucket once in 190,000 times, and a pair at 85% once in 170
-    million. ``block_bytes`` is about how much text of a star one task holds at a time.
+    million. ``block_bytes`` is about how much text of a star one task holds at a time. A star whose
+    strays fill more than ``max_stray_blocks`` is cheaper to bucket again than to search.
     """
 
     shingle_words: int = 5
@@ -44,6 +49,7 @@ class Similarity:
     bands: int = 40
     band_rows: int = 6
     block_bytes: int = 1 << 20
+    max_stray_blocks: int = 8
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,7 +89,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(F.struct("doc_key", "bytes", "buckets")).alias("first"))
         .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    stars = cut_lineage(star_edges(nodes).join(nodes.select("node", "doc_key", "bytes"), "node"))
+    edges = star_edges(nodes.select("node", F.explode("buckets").alias("bucket")))
+    stars = cut_lineage(edges.join(nodes.select("node", "doc_key", "bytes"), "node"))
     node_texts = join_decisions(texts, stars.select("doc_key", "node").distinct(), "inner")
     node_texts = cut_lineage(node_texts.select("node", "text").dropDuplicates(["node"]))
     links = _confirmed_links(stars.drop("doc_key"), node_texts, similarity)
@@ -122,13 +129,12 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ).select("doc_key", "bytes", "sketch.*")
 
 
-def star_edges(nodes: DataFrame) -> DataFrame:
-    """``centre`` and ``node`` for all members of shared ``buckets``, each centre among its own.
+def star_edges(members: DataFrame) -> DataFrame:
+    """``centre`` and ``node`` for every ``node`` in a shared ``bucket``, each centre among its own.
 
     The centre is the member whose buckets are fullest. In a family of edited copies that is the
     text closest to the original, so most edges hold and the bands agree on one star.
     """
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
     shared = cut_lineage(members.join(splittable(sizes).hint("shuffle_hash"), "bucket"))
     company = shared.groupBy("node").agg(F.sum("count").alias("company"))
@@ -140,7 +146,11 @@ def star_edges(nodes: DataFrame) -> DataFrame:
     return shared.join(splittable(centres), "bucket").select("centre", "node").distinct()
 
 
-def _confirmed_links(stars: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(
+    stars: DataFrame, node_texts: DataFrame, similarity: Similarity, may_rebucket: bool = True
+) -> DataFrame:
+    """Links that connect whatever is similar within a star."""
+
     def compare(tiles: DataFrame, *keys: str) -> DataFrame:
         def link(tile: pa.Table) -> pa.Table:
             return _link_tile(tile, similarity)
@@ -157,6 +167,15 @@ def _confirmed_links(stars: DataFrame, node_texts: DataFrame, similarity: Simila
     strays = spread.join(outcome.where("other IS NULL"), ["centre", "node"], "left_semi")
     strays = _in_blocks(strays.select("centre", "node", "bytes"), similarity.block_bytes)
     strays = cut_lineage(strays.withColumnsRenamed({"block": "party", "n_blocks": "n_parties"}))
+    is_crowded = F.col("n_parties") > similarity.max_stray_blocks
+    if may_rebucket and not strays.where(is_crowded).isEmpty():
+        crowded = strays.where(is_crowded).select("centre").distinct()
+        crowds = spread.join(splittable(crowded), "centre")
+        texts = cut_lineage(node_texts.join(crowds, "node", "left_semi"))
+        edges = star_edges(cut_lineage(_rarest_shingles(texts, similarity)))
+        sized = edges.join(texts.select("node", F.octet_length("text").alias("bytes")), "node")
+        links = links.union(_confirmed_links(sized, texts, similarity, may_rebucket=False))
+        strays = strays.where(~is_crowded)
     if strays.isEmpty():
         return links
     visitors = _to_every(strays, spread, "n_blocks", "block")
@@ -164,9 +183,34 @@ def _confirmed_links(stars: DataFrame, node_texts: DataFrame, similarity: Simila
     return links.union(compare(_tiles(visitors, hosts), "centre", "block", "party"))
 
 
+def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``bucket`` for each of a ``node``'s rarest shingles (prefix filtering).
+
+    A text leaves out its commonest shingles, one fewer than it must share with any partner. The
+    rarest shingle that two similar texts share is therefore kept by both.
+    """
+
+    def listed(chunk: pa.Array) -> pa.Array:
+        sets = shingle_sets(chunk, similarity.shingle_words)
+        return pa.array([found.view(np.int64) for found in sets])
+
+    shingles = per_text(listed, "array<long>", F.col("text"))
+    sets = cut_lineage(texts.select("node", shingles.alias("set")))
+    held = sets.select("node", F.size("set").alias("size"), F.explode("set").alias("bucket"))
+    holders = held.groupBy("bucket").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    return (
+        held.join(splittable(holders), "bucket")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(f"100L * rank >= {similarity.percent}L * size")
+        .select("node", "bucket")
+    )
+
+
 def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each star's members into ``n_blocks`` blocks of about ``block_bytes``."""
-    needed = F.least(F.ceil(F.sum("bytes") / block_bytes), F.count("*")).cast("int")
+    """Deal each star's members into ``n_blocks`` blocks, bounded in bytes and in members."""
+    fill = F.greatest(F.sum("bytes") / block_bytes, F.count("*") / _BLOCK_MEMBERS)
+    needed = F.least(F.ceil(fill), F.count("*")).cast("int")
     counts = members.groupBy("centre").agg(needed.alias("n_blocks"))
     return members.join(splittable(counts), "centre").withColumn(
         "block", F.pmod(F.hash("node"), F.col("n_blocks"))

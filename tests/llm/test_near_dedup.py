@@ -63,8 +63,8 @@ def test_bins_agree_as_often_as_the_sets_overlap(size):
 
 
 def test_a_crowded_bucket_gives_one_edge_per_member(spark):
-    nodes = [(node, [1, 2 + node % 2, 100 + node]) for node in range(500)]
-    edges = star_edges(local_table(spark, nodes, "node long, buckets array<long>")).collect()
+    members = [(node, bucket) for node in range(500) for bucket in (1, 2 + node % 2, 100 + node)]
+    edges = star_edges(local_table(spark, members, "node long, bucket long")).collect()
     assert len(edges) <= 750 and len({edge.centre for edge in edges}) == 2
 
 
@@ -78,8 +78,16 @@ def test_components_of_a_chain_and_a_star(spark):
     assert len(set(found.values())) == 2
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 4_000], ids=["whole stars", "split stars"])
-def test_groups_match_brute_force_where_links_bypass_the_centre(spark, block_bytes):
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"block_bytes": 4_000, "max_stray_blocks": 99},
+        {"block_bytes": 2_000, "max_stray_blocks": 1},
+    ],
+    ids=["whole stars", "split stars", "rebucketed stars"],
+)
+def test_groups_match_brute_force_where_links_bypass_the_centre(spark, limits):
     generator, texts = random.Random(1), [prose(0, 80)]
     for _ in range(150):
         parent = generator.choice(texts[:1] + texts)
@@ -87,7 +95,7 @@ def test_groups_match_brute_force_where_links_bypass_the_centre(spark, block_byt
     texts += [f"{prose(1, 60)} {prose(100 + i, 9 + i % 9)}" for i in range(40)]
     texts += ["a b c d e f", "a b c d e", "A B C D", "One", "one", "ÖNE", "öne", "", ""]
     generator.shuffle(texts)
-    similarity = Similarity(shingle_words=2, block_bytes=block_bytes)
+    similarity = Similarity(shingle_words=2, **limits)
     found = sorted(map(tuple, near_duplicate_groups(corpus(spark, texts), similarity).collect()))
     assert found == brute_force(texts, 2)
 
