@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskloom.functions.arrays import count_up_to
 from riskloom.functions.sql_text import names
 from riskloom.sources.scratch import cut_lineage
 
@@ -35,7 +34,7 @@ def running_totals(
     """
     rows, key = cut_lineage(rows), F.struct(*names([*by, *order]))
     bounds = _range_bounds(rows, key)
-    ranged = rows.withColumn("_range", _bounds_reached(rows, key, bounds))
+    ranged = _with_range(rows, key, bounds)
     # Each range's offsets travel as an extra first row, which spares a join and its sort.
     stacked = ranged.withColumn("_is_data", F.lit(True)).unionByName(
         _range_offsets(ranged, by, order[0], weights), allowMissingColumns=True
@@ -69,7 +68,8 @@ def _range_count(spark: SparkSession, row_count: int) -> int:
 def _range_bounds(rows: DataFrame, key: Column) -> list[str]:
     """Keys, as JSON, that cut the rows into ranges of about equal size.
 
-    The sample only balances the work. Any bounds give the same totals.
+    The sample grows with the ranges, not with the rows. It only balances the work: any bounds give
+    the same totals.
     """
     row_count = rows.count()
     ranges = _range_count(rows.sparkSession, row_count)
@@ -81,11 +81,19 @@ def _range_bounds(rows: DataFrame, key: Column) -> list[str]:
     return [keys[len(keys) * cut // ranges][0] for cut in range(1, ranges)]
 
 
-def _bounds_reached(rows: DataFrame, key: Column, bounds: list[str]) -> Column:
-    """How many of the bounds are at or below the key."""
-    key_type = rows.select(key).schema[0].dataType
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(key_type)))
-    return count_up_to(ordered, key, len(bounds))
+def _with_range(rows: DataFrame, key: Column, bounds: list[str]) -> DataFrame:
+    """Add ``_range``: how many of the sorted bounds are at or below the key.
+
+    Each step of the binary search is a projection of its own, which keeps it in generated code.
+    """
+    key_type = rows.select(key).schema[0].dataType.toNullable()
+    rows = rows.withColumns({"_key": key.cast(key_type), "_range": F.lit(0)})
+    for bit in reversed(range(len(bounds).bit_length())):
+        pivots = ",".join(bounds[(1 << bit) - 1 :: 2 << bit])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(key_type)), "_range")
+        is_above = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+        rows = rows.withColumn("_range", 2 * F.col("_range") + is_above)
+    return rows.drop("_key")
 
 
 def _range_offsets(
