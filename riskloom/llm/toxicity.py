@@ -4,7 +4,7 @@ The kernel of two sentences is the sum of the subsequence kernel over all pairs
 words. It is approximated through landmarks (the Nyström method): words that mark toxic sentences,
 and the harmless words most like them. The fitted machine is then a sum of one value per word, so a
 scan evaluates the kernel once per distinct word. A document is as toxic as its worst sentence,
-unless labelled documents have shown how much the number of toxic sentences matters.
+unless labelled documents have shown how much the amount and the density of insults matter.
 
 Before anything else, texts are reduced to lower-case letters and spaced-out letters are joined. So
 ``i.d.i.o.t`` and ``i d i o t`` become the word itself, and the kernel bridges inserted letters.
@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.documents import labelled_sample, whole_text
+from riskloom.llm.documents import agreed_labels, labelled_sample, whole_text
 from riskloom.llm.expressions import WORD, matches
+from riskloom.llm.logistic import fit_logistic
 from riskloom.llm.string_kernel import LandmarkKernel
 from riskloom.llm.words import Batches, Words, map_chunks, per_text
 from riskloom.operators.joins import splittable
@@ -41,14 +42,15 @@ _FRAGMENT_LENGTH = 5
 _MIN_LIFT = 10
 _DISGUISED_EVERY = 4
 _MAX_CACHED_WORDS = 500_000
-# A sentence on the margin of the machine scores 0.02 or 0.98.
-_SCORE_SLOPE = 4.0
-# What a document's margin is a weighted sum of.
+# What a document's log-odds are a weighted sum of.
 _DOCUMENT_FEATURES = (
     "least(worst_margin, 2D)",
-    "log1p(n_toxic_sentences)",
-    "sqrt(n_toxic_sentences / greatest(n_sentences, 1))",
-    "1D",
+    "log1p(toxic_mass)",
+    "log1p(100 * toxic_density)",
+)
+_SENTENCE_FIGURES = (
+    "worst_margin double, n_sentences long, n_toxic_sentences long, "
+    "toxic_mass double, toxic_density double"
 )
 
 
@@ -56,14 +58,15 @@ _DOCUMENT_FEATURES = (
 class ToxicityModel:
     """A sentence's margin is ``bias`` plus its kernel value with each landmark times a weight.
 
-    ``pooling`` weighs a document's worst margin, the number and the share of its toxic sentences,
-    and a constant.
+    A document's log-odds are ``intercept`` plus its worst margin, toxic mass and toxic density,
+    weighed by ``pooling``. By default a sentence on the machine's margin scores 0.02 or 0.98.
     """
 
     landmarks: Sequence[str]
     weights: np.ndarray
     bias: float
-    pooling: Sequence[float] = (1.0, 0.0, 0.0, 0.0)
+    pooling: Sequence[float] = (4.0, 0.0, 0.0)
+    intercept: float = 0.0
 
 
 def fit_on_documents(
@@ -73,7 +76,8 @@ def fit_on_documents(
 
     Every sentence of a clean document is clean. Most sentences of a toxic document are clean too,
     so only those with a telling word are labelled toxic, and the rest are left out. The documents
-    then also decide the pooling. Null labels and ids labelled both ways are ignored.
+    then decide the pooling by logistic regression, corrected for the rate at which each class was
+    sampled. Null labels and ids labelled both ways are ignored.
     """
     sample = cut_lineage(
         labelled_sample(docs, labels, label, max_documents_per_class, per_class=True)
@@ -85,10 +89,13 @@ def fit_on_documents(
     model = fit_on_sentences(sentences.where("label = 0").unionByName(toxic))
     if not model.weights.any():
         return model
-    figures = _sentence_figures(sample, model).selectExpr("2D * label - 1", *_DOCUMENT_FEATURES)
+    figures = _sentence_figures(sample, model).selectExpr("label", *_DOCUMENT_FEATURES)
     figures = np.array(sorted(figures.collect()))
-    pooling = _minimise_squared_hinge(figures[:, 1:], figures[:, 0], cost=1.0)
-    return replace(model, pooling=pooling.tolist())
+    intercept, pooling = fit_logistic(figures[:, 1:], np.int64(figures[:, 0]), lasso=0, ridge=1e-4)
+    labelled = dict(agreed_labels(labels, label).groupBy("label").count().collect())
+    n_clean, n_toxic = (max(labelled[kind], max_documents_per_class) for kind in (0, 1))
+    intercept = intercept.item() + math.log(n_toxic / n_clean)
+    return replace(model, pooling=pooling.ravel().tolist(), intercept=intercept)
 
 
 def fit_on_sentences(
@@ -139,14 +146,15 @@ def fit_on_sentences(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``worst_margin``, ``n_sentences``, ``n_toxic_sentences`` and ``score``.
+    """Per row: ``doc_id``, a ``score`` from 0 to 1, and the figures of the sentences behind it.
 
-    The score runs from 0 to 1, and is one half where the document's margin is 0. A text without
-    letters, null and empty ones included, has no sentences and scores 0.
+    Those are ``worst_margin``, ``n_sentences``, ``n_toxic_sentences``, ``toxic_mass`` (about one
+    per insult) and ``toxic_density`` (that mass per word). A text without letters, null and empty
+    ones included, has no sentences and scores 0.
     """
     plain = docs.select("doc_id", plain_sentences(whole_text()).alias("text"))
-    margin = sum(F.expr(sql) * weight for sql, weight in zip(_DOCUMENT_FEATURES, model.pooling))
-    score = F.when(F.col("n_sentences") > 0, 1 / (1 + F.exp(-_SCORE_SLOPE * margin)))
+    terms = (F.expr(sql) * weight for sql, weight in zip(_DOCUMENT_FEATURES, model.pooling))
+    score = F.when(F.col("n_sentences") > 0, 1 / (1 + F.exp(-sum(terms, model.intercept))))
     return _sentence_figures(plain, model).withColumn("score", score.otherwise(0.0))
 
 
@@ -173,12 +181,16 @@ def _sentence_figures(plain: DataFrame, model: ToxicityModel) -> DataFrame:
             margins = model.bias + sentences.sums(values)
             worst = np.full(len(chunk), -1.0)
             np.maximum.at(worst, sentences.owners, margins)
-            counted = (sentences.owners, sentences.owners[margins >= 0])
-            counts = (np.bincount(owners, minlength=len(chunk)) for owners in counted)
-            yield pa.record_batch([*chunk.drop_columns("text").columns, worst, *counts], names)
-
-    figures = StructType.fromDDL("worst_margin double, n_sentences long, n_toxic_sentences long")
-    schema = StructType([*plain.drop("text").schema, *figures])
+            is_toxic, lengths = margins >= 0, sentences.sums(np.ones_like(values))
+            # One insult lifts a sentence from the clean margin at -1 to the toxic one at 1.
+            count, toxic, mass, words = (
+                np.bincount(sentences.owners, summed, len(chunk)).astype(float)
+                for summed in (None, is_toxic, is_toxic * (margins + 1) / 2, lengths)
+            )
+            figures = worst, np.int64(count), np.int64(toxic), mass, mass / np.maximum(words, 1)
+            yield pa.record_batch([*chunk.drop_columns("text").columns, *figures], names)
+
+    schema = StructType([*plain.drop("text").schema, *StructType.fromDDL(_SENTENCE_FIGURES)])
     names = schema.names
     return map_chunks(plain, measure, schema)
 

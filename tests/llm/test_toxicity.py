@@ -81,3 +81,17 @@ def test_without_toxic_words_to_learn_from_nothing_is_toxic(spark, odd):
     marks = [(1, 1), (6, 0), (7, None), (None, 1), (4, 0), (4, 1)]
     model = fit_on_documents(odd, local_table(spark, marks, "doc_id long, toxic int"))
     assert score_toxicity(corpus(spark, ["idiot"]), model).first().score < 0.5
+
+
+def test_labelled_documents_teach_that_one_mention_in_a_long_text_is_no_abuse(spark):
+    def text(seed, sentences, insults):
+        ends = [INSULTS[(seed + at) % 4] if at < insults else "" for at in range(sentences)]
+        return ". ".join(f"{prose(1000 * seed + at, 8)} {end}" for at, end in enumerate(ends))
+
+    texts = [text(i, 6, 3) for i in range(40)] + [text(i, 40, i % 15 == 0) for i in range(40, 160)]
+    labels = local_table(spark, [(i, int(i < 40)) for i in range(160)], "doc_id long, toxic int")
+    model = fit_on_documents(corpus(spark, texts), labels, max_documents_per_class=100)
+    unseen = corpus(spark, [text(500, 5, 3), text(501, 60, 1), text(502, 5, 0)])
+    abuse, mention, clean = sorted(score_toxicity(unseen, model).collect())
+    assert abuse.score > 0.5 > mention.score and clean.score < 0.5
+    assert abuse.toxic_mass > mention.toxic_mass >= clean.toxic_mass == 0
