@@ -1,5 +1,6 @@
 """Column expressions over texts and arrays that stay inside the JVM."""
 
+import operator
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -37,11 +38,23 @@ def total(numbers: Column) -> Column:
 
 
 def running_sums(numbers: Column) -> Column:
-    """Each element plus all before it. The reach doubles per step, which takes n log n in all."""
+    """Each element plus all before it."""
+    return _running(numbers, operator.add)
 
-    def widen(sums: Column, step: Column) -> Column:
+
+def running_maxima(numbers: Column) -> Column:
+    """The largest of each element and all before it."""
+    return _running(numbers, F.greatest)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """A prefix scan whose reach doubles per step, which takes n log n in all."""
+
+    def widen(so_far: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
+        return F.transform(
+            so_far, lambda own, at: F.coalesce(combine(own, F.get(so_far, at - reach)), own)
+        )
 
     def scan(bound: Column) -> Column:
         return F.aggregate(indices(F.ceil(F.log2(F.size(bound))).cast("int")), bound, widen)

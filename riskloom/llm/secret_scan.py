@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import whole_text
-from riskloom.llm.expressions import let, matches, merged_spans, replace_spans, running_sums
+from riskloom.llm.expressions import (
+    let,
+    matches,
+    merged_spans,
+    replace_spans,
+    running_maxima,
+    running_sums,
+)
 
 RANDOM = "random"
 MIN_TOKEN_LENGTH = 16
@@ -58,6 +65,7 @@ KNOWN_FORMS = (
     KnownForm("access", "AKIA[A-Z0-9]{12,}", min_length=16),
     KnownForm("hex", "[0-9a-f]{32,}", min_length=32),
 )
+_ANY_TOKEN = KnownForm(RANDOM, f"{_TOKEN}{{{MIN_TOKEN_LENGTH},}}+={{0,2}}", MIN_TOKEN_LENGTH)
 
 
 @dataclass(frozen=True)
@@ -139,22 +147,23 @@ def secret_spans(text: Column, models: CharacterModels, min_score: float = MIN_S
         )
         return F.filter(spans, lambda span: F.length(span["value"]) >= form.min_length)
 
-    def with_tokens(known: Column) -> Column:
-        def is_new(token: Column) -> Column:
-            is_covered = F.exists(
-                known, lambda by: (by["start"] <= token["start"]) & (token["end"] <= by["end"])
-            )
-            return token["value"].rlike("[A-Za-z]") & ~is_covered
+    def without_covered_tokens(ordered: Column) -> Column:
+        # Tokens do not overlap, so only a known form can reach past the start of a later one.
+        def stays(span: Column, reached: Column) -> Column:
+            is_new = span["end"] > F.coalesce(reached, F.lit(0))
+            return (span["kind"] != RANDOM) | (is_new & span["value"].rlike("[A-Za-z]"))
 
-        form = KnownForm(RANDOM, f"{_TOKEN}{{{MIN_TOKEN_LENGTH},}}+={{0,2}}", MIN_TOKEN_LENGTH)
-        return F.concat(known, F.filter(of_form(len(KNOWN_FORMS), form), is_new))
+        return let(
+            running_maxima(ordered["end"]),
+            lambda reach: F.filter(ordered, lambda span, at: stays(span, F.get(reach, at - 1))),
+        )
 
     def scored(span: Column) -> Column:
         place = (span[field].alias(field) for field in ("kind", "start", "end", "value_start"))
         return F.struct(*place, models.score(span["value"]).alias("score"))
 
-    known = F.concat(*(of_form(rank, form) for rank, form in enumerate(KNOWN_FORMS)))
-    spans = F.transform(F.sort_array(let(known, with_tokens)), scored)
+    found = F.concat(*(of_form(rank, form) for rank, form in enumerate([*KNOWN_FORMS, _ANY_TOKEN])))
+    spans = F.transform(let(F.sort_array(found), without_covered_tokens), scored)
     return F.filter(spans, lambda span: (span["kind"] != RANDOM) | (span["score"] >= min_score))
 
 

@@ -114,3 +114,11 @@ def test_without_samples_nothing_looks_random(nothing):
     models = fit_character_models(label_tokens(nothing))
     assert abs(models.log_ratios).max() < 1e-12
     assert scan_secrets(nothing, models).collect() == []
+
+
+def test_a_file_full_of_digests_reports_each_once(spark, models):
+    generator = random.Random(7)
+    digests = [generator.randbytes(20).hex() for _ in range(30_000)]
+    text = "\n".join([*digests, "Zq8Xv2Lm9Kp4Rt7Wn3Yb6Jc5", f"token=a.{random_string(generator)}.b"])
+    spans = scan_secrets(corpus(spark, [text]), models).first().spans
+    assert [span.kind for span in spans] == ["hex"] * len(digests) + [RANDOM, "assign"]
