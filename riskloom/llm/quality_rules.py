@@ -48,6 +48,8 @@ _CHARACTER_COUNTS = {
     "n_exclamations": "[!?]",
 }
 _CUTOFF_STEPS = 200
+# Counts further than this many standard deviations from the mean add nothing that a double holds.
+_TAIL_DEVIATIONS = 40
 # In proposing a cutoff, losing a good document outweighs catching this many bad ones. A rule must
 # gain more than that to be proposed at all.
 _COST_OF_GOOD = 3
@@ -135,17 +137,22 @@ def apply_quality_rules(
 
 
 def binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
-    """The exact chance of at most ``successes`` in ``trials``, summed in logarithms."""
+    """The exact chance of at most ``successes`` in ``trials``, in steps that grow as its root.
 
-    def add_term(state: Column, count: Column) -> Column:
-        term = state["term"] + F.log((trials - count) / (count + 1) * (rate / (1 - rate)))
-        gap = F.abs(state["sum"] - term)
-        summed = F.greatest(state["sum"], term) + F.log1p(F.exp(-gap))
-        return F.struct(term.alias("term"), summed.alias("sum"))
+    Counts are taken in one by one. ``share`` is the newest one's part of the chance of all so far,
+    and each count above ``successes`` dilutes the ``tail`` by its own share.
+    """
+    mean = trials * rate
+    reach = _TAIL_DEVIATIONS * (F.sqrt(mean * (1 - rate)) + 1)
+    first, last = F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials)
+
+    def take_next(state: Column, count: Column) -> Column:
+        growth = state["share"] * (trials - count) / (count + 1) * (rate / (1 - rate))
+        tail = state["tail"] / F.when(count >= successes, 1 + growth).otherwise(1.0)
+        return F.struct((growth / (1 + growth)).alias("share"), tail.alias("tail"))
 
-    none = trials * F.log1p(F.lit(-rate))
-    start = F.struct(none.alias("term"), none.alias("sum"))
-    return F.least(F.exp(F.aggregate(indices(successes), start, add_term)["sum"]), F.lit(1.0))
+    start = F.struct(F.lit(1.0).alias("share"), F.lit(1.0).alias("tail"))
+    return F.aggregate(F.sequence(first, last), start, take_next)["tail"]
 
 
 def _words_in_repeated_windows(words: Column) -> Column:

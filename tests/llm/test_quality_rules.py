@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,14 @@ def test_binomial_tail_is_exact(spark):
     assert [tail for (tail,) in tails] == pytest.approx(expected, rel=1e-9)
 
 
+def test_binomial_tail_copes_with_ten_billion_trials(spark):
+    trials, successes = 10**10, 499_950_000
+    rows = local_table(spark, [(successes, trials), (0, trials)], "k long, n long")
+    tails = rows.select(binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()
+    normal = NormalDist(0.05 * trials, math.sqrt(0.05 * 0.95 * trials))
+    assert [tail for (tail,) in tails] == pytest.approx([normal.cdf(successes + 0.5), 0], rel=1e-3)
+
+
 def test_each_stratum_gets_the_strictest_level_that_it_can_certify(spark):
     generator = random.Random(5)
     kinds = [("prose", 0, 1)] * 900 + [("prose", 60, 0)] * 1500 + [("rare", 0, 1)] * 30
