@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import document_key, whole_text
 from riskloom.llm.words import Batches, Words, map_chunks, per_text, scramble
+from riskloom.operators.joins import MAX_BROADCAST_GROUPS
 from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import local_table
 
@@ -99,13 +100,14 @@ def mix_sources(
     row counts as a document of its own; ids, null or not, are only carried along.
     """
     spark = docs.sparkSession
-    names = local_table(spark, enumerate(weights), "source_no int, named string")
+    strategy = "broadcast" if len(weights) <= MAX_BROADCAST_GROUPS else "shuffle_hash"
+    names = local_table(spark, enumerate(weights), "source_no int, named string").hint(strategy)
     sized = docs.select(
         "doc_id",
         F.col("source").cast("string").alias("source"),
         whole_text().alias("text"),
         F.xxhash64(F.lit(seed), document_key()).alias("order"),
-    ).join(F.broadcast(names), F.col("source").eqNullSafe(F.col("named")))
+    ).join(names, F.col("source").eqNullSafe(F.col("named")))
     sized = sized.drop("named").withColumns(
         {"size": per_text(_word_counts, "long", F.col("text")), "lane": _lane(spark)}
     )
@@ -116,13 +118,11 @@ def mix_sources(
     source_sizes = {source: found.get(number, 0) for number, source in enumerate(weights)}
     budget = budget_share * sum(source_sizes.values())
     targets = capped_targets(source_sizes, weights, budget, max_epochs)
-    sources = F.broadcast(
-        local_table(
-            spark,
-            zip(range(len(weights)), weights, source_sizes.values(), targets.values()),
-            "source_no int, source string, source_size long, target double",
-        )
-    )
+    sources = local_table(
+        spark,
+        zip(range(len(weights)), weights, source_sizes.values(), targets.values()),
+        "source_no int, source string, source_size long, target double",
+    ).hint(strategy)
 
     schedule = _Schedule(
         np.array(list(source_sizes.values()), np.int64),

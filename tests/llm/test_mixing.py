@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.llm import mixing
 from riskloom.sources.tables import local_table
+from tests.helpers import final_plan
 from tests.llm.corpus import ODD_ROWS, SCHEMA, split_words
 
 WEIGHTS = {"big": 1, "small": 5, None: 2}
@@ -107,3 +108,12 @@ def test_odd_rows_each_count(odd):
 def test_empty_corpus_gives_an_empty_mix(nothing):
     mixture = mixing.mix_sources(nothing, mixing.repeating_weights(nothing, (5, 2, 1)))
     assert mixture.blocks.collect() == mixture.usage().collect() == []
+
+
+def test_too_many_sources_to_broadcast_give_the_same_mix(odd, many_partitions, monkeypatch):
+    weights = mixing.repeating_weights(odd, (5, 2, 1))
+    expected = mixing.mix_sources(odd, weights).blocks.collect()
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_GROUPS", 1)
+    blocks = mixing.mix_sources(odd, weights).blocks
+    assert "Broadcast" not in final_plan(blocks)
+    assert sorted(blocks.collect()) == sorted(expected)
