@@ -5,7 +5,7 @@ folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the
 columns that they were given. Every stage accepts an empty table, nulls in any column, repeated rows
 and extra columns; ``riskloom.llm.documents`` states the common rules.
 
-    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER [--work FOLDER]
 """
 
 import argparse
@@ -21,6 +21,7 @@ from riskloom.llm.quality_classifier import drop_low_quality, fit_rule_ensemble
 from riskloom.llm.queries import SOURCE_WEIGHTS
 from riskloom.session import build_session
 from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.snapshots import latest_snapshot, load_table, store_table
 from riskloom.sources.tables import read_table
 
 
@@ -76,11 +77,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each writes Parquet to the shared folder for the next."""
-    folder = scratch_folder(spark, "corpus")
+    return resume(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Run the stages that have no complete output in ``work_folder`` yet.
+
+    An interrupted stage starts afresh beside what it left. Finished stages are trusted, so a work
+    folder serves one version of the tables only.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        output = f"{work_folder}/{name}"
+        if not latest_snapshot(spark, output):
+            store_table(stage(spark, docs, sf_dir), output)
+        docs = load_table(spark, output)
     return docs
 
 
@@ -89,8 +100,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="folder with documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--work", help="folder for the stages' outputs; name it again to resume")
     arguments = parser.parse_args()
-    write_shards(run(build_session("corpus-pipeline"), arguments.tables), arguments.output)
+    spark = build_session("corpus-pipeline")
+    work_folder = arguments.work or scratch_folder(spark, "corpus")
+    write_shards(resume(spark, arguments.tables, work_folder), arguments.output)
 
 
 if __name__ == "__main__":

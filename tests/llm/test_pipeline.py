@@ -73,3 +73,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tables, monkeypatch):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stage_accepts_an_empty_table(spark, tables, nothing, stage):
     assert stage(spark, nothing, tables).collect() == []
+
+
+def test_a_resumed_run_starts_at_the_stage_that_failed(spark, tables, tmp_path, monkeypatch):
+    calls = []
+
+    def planted(spark, docs, folder):
+        calls.append("planted")
+        return docs.where("doc_id >= 900")
+
+    def fails_once(spark, docs, folder):
+        calls.append("fails_once")
+        return docs.where(F.assert_true(F.lit(calls.count("fails_once") > 1)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", planted), ("two", fails_once)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.resume(spark, tables, str(tmp_path))
+    rows = corpus_pipeline.resume(spark, tables, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in rows} == PLANTED
+    assert calls == ["planted", "fails_once", "fails_once"]
