@@ -91,11 +91,10 @@ def fit_on_documents(
         return model
     figures = _sentence_figures(sample, model).selectExpr("label", *_DOCUMENT_FEATURES)
     figures = np.array(sorted(figures.collect()))
-    intercept, pooling = fit_logistic(figures[:, 1:], np.int64(figures[:, 0]), lasso=0, ridge=1e-4)
+    intercept, pooling = _fit_pooling(figures[:, 1:], np.int64(figures[:, 0]))
     labelled = dict(agreed_labels(labels, label).groupBy("label").count().collect())
     n_clean, n_toxic = (max(labelled[kind], max_documents_per_class) for kind in (0, 1))
-    intercept = intercept.item() + math.log(n_toxic / n_clean)
-    return replace(model, pooling=pooling.ravel().tolist(), intercept=intercept)
+    return replace(model, pooling=pooling, intercept=intercept + math.log(n_toxic / n_clean))
 
 
 def fit_on_sentences(
@@ -299,6 +298,14 @@ def _fit_machine(
     return ToxicityModel(landmarks, whitening @ solution[:-1], float(solution[-1]))
 
 
+def _fit_pooling(features: np.ndarray, labels: np.ndarray) -> tuple[float, list[float]]:
+    """An intercept and weights, without any feature by which a worse text would score lower."""
+    intercept, weights = fit_logistic(features, labels, lasso=0, ridge=1e-4)
+    if (weights < 0).any():
+        return _fit_pooling(features * (weights.T > 0), labels)
+    return intercept.item(), weights.ravel().tolist()
+
+
 def _minimise_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """A linear support vector machine, by Newton's method in the primal (Chapelle, 2007)."""
 

@@ -95,3 +95,4 @@ def test_labelled_documents_teach_that_one_mention_in_a_long_text_is_no_abuse(sp
     abuse, mention, clean = sorted(score_toxicity(unseen, model).collect())
     assert abuse.score > 0.5 > mention.score and clean.score < 0.5
     assert abuse.toxic_mass > mention.toxic_mass >= clean.toxic_mass == 0
+    assert min(model.pooling) >= 0
