@@ -58,3 +58,8 @@ def test_the_cache_for_fits_is_part_of_the_heap(spark):
 
 def test_ensembles_that_cannot_be_cached_together_take_turns(folds, few_trees, monkeypatch):
     assert_fits_take_turns(folds, few_trees, classifiers.GBTClassifier, monkeypatch)
+
+
+def test_regressions_that_cannot_be_cached_together_take_turns(folds, monkeypatch):
+    candidate = classifiers.Logistic()
+    assert_fits_take_turns(folds, candidate, classifiers.LogisticRegression, monkeypatch)
