@@ -4,6 +4,7 @@ import time
 from itertools import pairwise
 
 import pytest
+from pyspark import SparkContext
 
 from riskloom.concurrency import Capacity, map_concurrently
 from riskloom.ml import classifiers, memory
@@ -63,3 +64,17 @@ def test_ensembles_that_cannot_be_cached_together_take_turns(folds, few_trees, m
 def test_regressions_that_cannot_be_cached_together_take_turns(folds, monkeypatch):
     candidate = classifiers.Logistic()
     assert_fits_take_turns(folds, candidate, classifiers.LogisticRegression, monkeypatch)
+
+
+def test_folds_divide_the_cores_among_them(spark, monkeypatch):
+    layouts = []
+
+    class Watched(classifiers.Prior):
+        def fit(self, training):
+            _, encoded = training.prepared()
+            layouts.append((encoded.rdd.getNumPartitions(), encoded.count()))
+            return super().fit(training)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    Folds(applicants(spark, 48_000), fold_count=3).predict({"model": Experiment(Watched(), ["x"])})
+    assert layouts == [(2, 32_000)] * 3
