@@ -36,7 +36,7 @@ BALANCED, POSITIVE_ONLY = "balanced_weight", "positive_only_weight"
 
 # Fitting makes hundreds of passes, and in each one every task sends a full set of statistics. So
 # tasks are kept few: one per core, unless that leaves them nearly idle or too large to cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 500_000
+_MIN_ROWS_PER_TASK, _MAX_CACHED_BYTES_PER_TASK = 5_000, 256 * 2**20
 _ROW_OVERHEAD_BYTES, _SPARSE_ENTRY_BYTES = 100, 12
 
 # Decisions come from a threshold of our own, so MLlib is not asked for a predicted class.
@@ -99,7 +99,7 @@ class TrainingSet:
             raise DataCheckError(f"a classifier needs rows of both classes, but got {self.sizes}")
         preprocessor = self._learn()
         # A fixed layout makes the fit independent of how the input happened to be stored.
-        laid_out = self.rows.repartition(self._task_count(), APPLICANT)
+        laid_out = self.rows.repartition(self._task_count(preprocessor), APPLICANT)
         encoded = preprocessor.transform(laid_out.sortWithinPartitions(APPLICANT)).select(
             VECTOR_COLUMN,
             LABEL,
@@ -108,10 +108,11 @@ class TrainingSet:
         )
         return preprocessor, cut_lineage(encoded)
 
-    def _task_count(self) -> int:
+    def _task_count(self, preprocessor: PreprocessorModel) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         own_cores = math.ceil(cores / self._side_by_side)
-        needed = math.ceil(self.sizes.total / _MAX_ROWS_PER_TASK)
+        most_rows = _MAX_CACHED_BYTES_PER_TASK // _binned_row_bytes(preprocessor)
+        needed = math.ceil(self.sizes.total / max(most_rows, _MIN_ROWS_PER_TASK))
         if needed > own_cores:
             # A fit this large may have to run alone, so each wave of its tasks fills all cores.
             return cores * math.ceil(needed / cores)

@@ -8,7 +8,9 @@ from pyspark import SparkContext
 
 from riskloom.concurrency import Capacity, map_concurrently
 from riskloom.ml import classifiers, memory
+from riskloom.ml.preprocessing import NumericRule, PreprocessorModel
 from riskloom.ml.validation import Experiment, Folds
+from riskloom.operators.splitting import ClassSizes
 
 
 def applicants(spark, count: int):
@@ -78,3 +80,13 @@ def test_folds_divide_the_cores_among_them(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
     Folds(applicants(spark, 48_000), fold_count=3).predict({"model": Experiment(Watched(), ["x"])})
     assert layouts == [(2, 32_000)] * 3
+
+
+@pytest.mark.parametrize("row_count, slot_count", [(8_000_000, 270), (2_000_000, 600)])
+def test_a_task_holds_a_bounded_part_of_a_large_training_set(spark, row_count, slot_count):
+    preprocessor = PreprocessorModel([NumericRule("x", 0.0, 1.0)] * slot_count)
+    stated = ClassSizes(row_count // 2, row_count // 2)
+    training = classifiers.TrainingSet(applicants(spark, 500), ["x"], stated, lambda: preprocessor)
+    _, encoded = training.prepared()
+    assert 4 * slot_count * row_count / encoded.rdd.getNumPartitions() <= 128 * 2**20
+    assert encoded.count() == 500
