@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,8 @@ MAX_CARDINALITY_FOR_TOP_VALUES = 100
 # Scans of at most this many columns stay within Spark's limits for generated code and for
 # keeping sketches in memory. On columnar files they read no byte twice.
 _COLUMNS_PER_SCAN = 48
+# The same limit for scans that keep up to four running figures per column.
+_COLUMNS_PER_AGGREGATE = 24
 # 2^14 registers give a standard error of 0.8% in distinct counts.
 _SKETCH_BITS = 14
 # The rank of an approximate median is off by at most one part in this many.
@@ -146,22 +148,39 @@ def text_cardinality(tables: Tables) -> DataFrame:
 def column_completeness(tables: Tables) -> DataFrame:
     """Per column: null counts, ``text_length`` in code points, and ``is_constant``.
 
-    A numeric column is constant when its extremes agree, so its values are not shuffled.
+    A column is constant when its extremes agree, so its values are neither unpivoted nor shuffled.
     """
 
-    def summary(kind: str) -> DataFrame:
-        if kind == _TEXT:
-            return tally_counts(
-                _value_counts(tables, kind),
-                ["column_id"],
-                F.expr("count(value) <= 1 AS is_constant"),
-                F.expr("sum(count * length(value)) AS text_length"),
-            )
-        is_constant = F.expr("min(value) <=> max(value) AS is_constant")
-        return _cells(tables, kind).groupBy("column_id").agg(*_presence(), is_constant)
+    def figures(column: _TableColumn) -> dict[str, str]:
+        value = f"{column.kind}({sql_text.name(column.column_name)})"
+        if column.kind == _FRACTIONAL:
+            value = sql_text.number(column.column_name)
+        return {
+            "column_id": str(column.column_id),
+            "value_count": f"count({value})",
+            "null_count": f"count(*) - count({value})",
+            "is_constant": f"min({value}) <=> max({value})",
+            "text_length": f"sum(length({value}))" if column.kind == _TEXT else "bigint(NULL)",
+        }
+
+    def summary(columns: tuple[_TableColumn, ...]) -> DataFrame:
+        # With one array per figure, Spark leaves out the figures that the caller does not select.
+        rows = list(map(figures, columns))
+        arrays = (f"array({', '.join(row[name] for row in rows)}) AS {name}" for name in rows[0])
+        return (
+            tables[columns[0].table_name]
+            .selectExpr(*arrays)
+            .selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS position")
+            .selectExpr(*(f"{name}[position] AS {name}" for name in rows[0]))
+        )
 
+    summaries = (
+        summary(batch)
+        for _, columns in groupby(_columns(tables), key=lambda column: column.table_name)
+        for batch in batched(columns, _COLUMNS_PER_AGGREGATE)
+    )
     return (
-        _listed(tables, map(summary, _KINDS))
+        _listed(tables, summaries)
         .fillna(True, ["is_constant"])
         .withColumn("text_length", F.expr("if(is_numeric, NULL, coalesce(text_length, 0))"))
     )

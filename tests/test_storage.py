@@ -13,11 +13,12 @@ from riskloom.concurrency import map_concurrently
 from riskloom.errors import DataCheckError, MissingInputError
 from riskloom.jobs.landing import land_folder, landed_columns
 from riskloom.operators.upsert import upsert
+from riskloom.sources import csv_files
 from riskloom.sources.csv_files import read_csv_text, read_csv_typed, store_csv
 from riskloom.sources.scratch import scratch_folder, shared_folder
 from riskloom.sources.snapshots import load_table, store_table
 from riskloom.sources.tables import local_table, read_table
-from tests.helpers import by_key
+from tests.helpers import by_key, final_plan
 
 # Made up to be awkward for CSV.
 AWKWARD_TEXTS = [
@@ -49,6 +50,35 @@ def test_types_follow_from_all_rows(spark, tmp_path):
     assert table.tail(1) == [(-3, 2500.0, "1x", " 2", 2.0**63, None, "No", None, "008")]
 
 
+def test_only_records_that_may_widen_a_type_are_taken_apart(spark, tmp_path, monkeypatch):
+    usual = ["1", "-1", '"1"', "1.5", "", "", "9", '"a, ""b"""']
+    rare = [str(2**63), str(-(2**63)), '"1,0"', "1.5d", "7", '""', "+", '"so" called']
+    lines = [usual] * 20_000 + [[*usual[:at], v, *usual[at + 1 :]] for at, v in enumerate(rare)]
+    (tmp_path / "t.csv").write_text("\n".join(map(",".join, ["abcdefgh", *lines])))
+    examined, widths = [], csv_files._widths
+
+    def watched(rows):
+        examined.append(rows.count())
+        return widths(rows)
+
+    monkeypatch.setattr(csv_files, "_widths", watched)
+    table = read_csv_typed(spark, str(tmp_path))
+    kinds = "double bigint string string bigint string string string".split()
+    assert [kind for _, kind in table.dtypes] == kinds
+    assert table.count() == len(lines) and sum(examined) < len(lines) / 10
+
+
+def test_landed_columns_are_counted_without_unpivoting(spark, tmp_path):
+    records = [(1, math.nan, "né"), (2, 0.5, None)]
+    local_table(spark, records, "i bigint, d double, s string").write.parquet(
+        f"{tmp_path}/t.parquet"
+    )
+    columns = landed_columns(spark, str(tmp_path))
+    assert "hashpartitioning" not in final_plan(columns)
+    figures = {row.column_name: row[4:] for row in columns.collect()}
+    assert figures == {"i": (2, 0, None), "d": (2, 1, None), "s": (2, 1, 2)}
+
+
 def test_a_file_without_quoted_line_breaks_is_read_in_parallel(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     (tmp_path / "flat.csv").write_text("a,b\n" + '1,"x, ""y"""\n' * 1000)
