@@ -73,3 +73,19 @@ def test_trees_do_not_depend_on_how_the_work_is_divided(rows, training, few_tree
     monkeypatch.setattr(boosting, "_ROWS_PER_BLOCK", 2_000)
     scattered = TrainingSet(rows.repartition(7), FEATURES, learn=training.preprocessor)
     assert np.array_equal(probabilities(few_trees.fit(scattered), rows), expected)
+
+
+def test_more_rows_than_one_task_may_hold_get_more_tasks(rows, training, few_trees, monkeypatch):
+    held, grow_all = [], boosting._Grower.grow_all
+
+    def watched(self, spark, blocks):
+        sizes = blocks.map(lambda block: (len(block[1]), sum(part.nbytes for part in block)))
+        held.extend(np.sum(of_task, axis=0) for of_task in sizes.glom().collect())
+        return grow_all(self, spark, blocks)
+
+    monkeypatch.setattr(boosting._Grower, "grow_all", watched)
+    monkeypatch.setattr(boosting, "_MAX_BYTES_PER_TASK", 350_000)
+    monkeypatch.setattr(TrainingSet, "own_cores", 1)
+    few_trees.fit(training)
+    row_counts, byte_counts = zip(*held)
+    assert sum(row_counts) == ROW_COUNT and max(byte_counts) <= 350_000
