@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from riskloom.ml import boosting, classifiers
 from riskloom.ml.classifiers import CHALLENGER, FINAL_MODEL, TrainingSet
+from riskloom.ml.explanation import split_importance
 from riskloom.ml.validation import Experiment, Folds
 
 ROW_COUNT = 80_000
@@ -89,3 +90,12 @@ def test_more_rows_than_one_task_may_hold_get_more_tasks(rows, training, few_tre
     few_trees.fit(training)
     row_counts, byte_counts = zip(*held)
     assert sum(row_counts) == ROW_COUNT and max(byte_counts) <= 350_000
+
+
+def test_a_large_fit_has_the_split_gains_that_mllib_gives(spark, training, few_trees):
+    expected, found = (
+        split_importance(spark, model).toPandas().sort_values("slot_name")
+        for model in (fitted_by_mllib(few_trees, training), few_trees.fit(training))
+    )
+    assert list(found.split_count) == list(expected.split_count)
+    assert list(found.gain) == pytest.approx(list(expected.gain))
