@@ -92,6 +92,14 @@ def test_more_rows_than_one_task_may_hold_get_more_tasks(rows, training, few_tre
     assert sum(row_counts) == ROW_COUNT and max(byte_counts) <= 350_000
 
 
+def test_a_large_fit_survives_saving(rows, training, few_trees, without_vectors, tmp_path):
+    model = few_trees.fit(training)
+    model.save(f"{tmp_path}/model")
+    reloaded = PipelineModel.load(f"{tmp_path}/model")
+    assert reloaded.transform(rows).columns == [*rows.columns, "probability"]
+    assert np.array_equal(probabilities(reloaded, rows.drop("target")), probabilities(model, rows))
+
+
 def test_a_large_fit_has_the_split_gains_that_mllib_gives(spark, training, few_trees):
     expected, found = (
         split_importance(spark, model).toPandas().sort_values("slot_name")
