@@ -31,7 +31,12 @@ from riskloom.functions import sql_text
 from riskloom.functions.columns import require_columns, split_by_kind
 from riskloom.loan_schema import APPLICANT, LABEL
 from riskloom.operators.cells import name_at, typed_cells
-from riskloom.operators.distributions import filled_quartiles, value_counts
+from riskloom.operators.distributions import (
+    counts_per_part,
+    filled_quartiles,
+    quartile_counts,
+    value_counts,
+)
 from riskloom.operators.joins import attach_group_figures
 from riskloom.operators.running_totals import running_totals
 from riskloom.sources.scratch import cut_lineage
@@ -91,25 +96,25 @@ class CategoryRule(NamedTuple):
 
 
 def _counts(rows: DataFrame, columns: Sequence[str], data_type: str, folds: int) -> DataFrame:
-    """``part``, ``position``, ``value`` and ``count``, from one pass over the rows.
+    """``position``, ``value`` and its ``counts`` in each part, from one pass over the rows.
 
     Without ``folds``, part 0 is all the rows. With them, part ``k`` is those not in ``fold`` k.
     """
     if not folds:
-        return value_counts(rows, columns, data_type).withColumn("part", F.lit(0))
+        counts = value_counts(rows, columns, data_type)
+        return counts.select("position", "value", F.array("count").alias("counts"))
     return (
         typed_cells(rows, columns, data_type, keep=["fold"])
         .groupBy("position", "value")
         .agg(F.array(*(F.count_if(F.col("fold") != k) for k in range(folds))).alias("counts"))
-        .select("position", "value", F.posexplode("counts").alias("part", "count"))
-        .where("count > 0")
     )
 
 
 def _numeric_rules(rows: DataFrame, columns: Sequence[str], folds: int) -> list[list[NumericRule]]:
     rules = [[] for _ in range(folds or 1)]
     if columns:
-        quartiles = filled_quartiles(_counts(rows, columns, "double", folds), ["part", "position"])
+        counts = quartile_counts(_counts(rows, columns, "double", folds), len(rules))
+        quartiles = filled_quartiles(counts, ["part", "position"])
         for part, position, q1, median, q3 in sorted(quartiles.collect()):
             if median is not None:
                 rules[part].append(NumericRule(columns[position], median, q3 - q1 or 1.0))
@@ -120,7 +125,7 @@ def _category_rules(
     rows: DataFrame, columns: Sequence[str], folds: int
 ) -> tuple[list[list[CategoryRule]], DataFrame | None]:
     """Each part's rules, and the vocabulary of all parts if any feature needs one."""
-    counts = _counts(rows, columns, "string", folds).where("value IS NOT NULL")
+    counts = counts_per_part(_counts(rows, columns, "string", folds)).where("value IS NOT NULL")
     commonest_first = Window.partitionBy("part", "position").orderBy(F.desc("count"), "value")
     rank = F.row_number().over(commonest_first).alias("rank")
     leading = counts.select("part", "position", rank, "value")

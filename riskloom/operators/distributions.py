@@ -7,14 +7,20 @@ the cluster and pick the values at the wanted ranks.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.cells import name_positions, typed_cells
 from riskloom.operators.running_totals import running_totals
+from riskloom.sources.scratch import cut_lineage
 
 COUNT_COLUMNS = ("value_count", "null_count", "distinct_count")
 
+# Bands keep the values' order and are about 0.1% wide. Under 1.5 million cover all doubles.
+_BAND = "rint(signum(value) * log1p(abs(value)) * 1024)"
+# Fewer distinct values than this are sorted in less time than it takes to thin them out.
+_MIN_VALUES_TO_THIN = 300_000
+
 
 def _ranked(counts: DataFrame, by: Sequence[str], **extra_weights: str) -> DataFrame:
     """Running totals of the values ``present`` and of any further weights, in value order."""
@@ -86,6 +92,43 @@ def filled_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def counts_per_part(counts: DataFrame) -> DataFrame:
+    """Swap the array ``counts`` for a row with ``part`` and ``count`` per entry that is not 0."""
+    entries = counts.select("*", F.posexplode("counts").alias("part", "count"))
+    return entries.where("count > 0").drop("counts")
+
+
+def quartile_counts(counts: DataFrame, part_count: int) -> DataFrame:
+    """``counts_per_part``, thinned out to far fewer rows with the same ``filled_quartiles``.
+
+    ``counts`` has ``position``, ``value`` and the array ``counts``. The totals of narrow bands of
+    values show which bands hold a quartile's rank. Those keep all their values. Any other matters
+    only by its size, so its smallest value stands for all of them.
+    """
+    counts = cut_lineage(counts)
+    if counts.count() < _MIN_VALUES_TO_THIN:
+        return counts_per_part(counts)
+    banded = counts.withColumn("band", F.expr(_BAND))
+    sums = F.array(*(F.sum(F.col("counts")[part]) for part in range(part_count))).alias("counts")
+    totals = banded.groupBy("position", "band").agg(F.min("value").alias("value"), sums)
+
+    # The bands are bounded in number, so a plain window per column will do.
+    column, present = Window.partitionBy("part", "position"), F.expr("if(value IS NULL, 0, count)")
+    ranks = {
+        "through": F.sum(present).over(column.orderBy("band")),
+        "known": F.sum(present).over(column),
+        "size": F.sum("count").over(column),
+    }
+    places = ("0.25D * (size - 1)", "0.5D * (known - 1)", "0.75D * (size - 1) - (size - known)")
+    holds_rank = " OR ".join(f"({at} > through - count - 1 AND {at} < through)" for at in places)
+    bands = counts_per_part(totals).withColumns(ranks)
+    bands = cut_lineage(bands.withColumn("is_kept", F.expr(f"band IS NOT NULL AND ({holds_rank})")))
+
+    keys, columns = ["part", "position", "band"], ["part", "position", "value", "count"]
+    kept = counts_per_part(banded).join(F.broadcast(bands.where("is_kept").select(keys)), keys)
+    return kept.select(columns).union(bands.where("NOT is_kept").select(columns))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
     """``position``, ``value`` and ``count`` for each distinct value of each column, null too."""
     return typed_cells(rows, columns, data_type).groupBy("position", "value").count()

@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 
+from riskloom.ml.preprocessing import Preprocessor, learn_numeric_rules
+from riskloom.operators import distributions
 from riskloom.operators.correlation import label_correlation, pairwise_correlation
 from riskloom.operators.distributions import describe, filled_quartiles, value_counts
 from riskloom.operators.histograms import histogram
@@ -128,3 +130,34 @@ def test_label_correlation_covers_constant_and_empty_features(table, columns):
     for name, values in columns.items():
         assert rows[name][1:] == expected_correlation(values, columns["rare_flag"])
     assert rows["rare_flag"].correlation <= 1
+
+
+def test_thinning_out_the_counts_leaves_every_quartile_as_it_is(table, monkeypatch):
+    rows = table.selectExpr(
+        "*",
+        "smooth * 1e-9 AS tiny",
+        "round(smooth) * 1e300 AS huge",
+        "if(abs(smooth) > 1, smooth * double('inf'), smooth) AS unbounded",
+    )
+    expected = learn_numeric_rules(rows, rows.columns)
+    monkeypatch.setattr(distributions, "_MIN_VALUES_TO_THIN", 0)
+    assert learn_numeric_rules(rows, rows.columns) == expected
+
+
+def test_exact_quartiles_of_large_folds_sort_few_of_the_values(spark, monkeypatch):
+    rows = spark.range(400_000, numPartitions=4).selectExpr(
+        "int(id % 3) AS fold", "if(rand(1) < 0.2, NULL, randn(2) + id % 3) AS x"
+    )
+    sorted_rows = []
+
+    def watched(counts, *arguments):
+        sorted_rows.append(counts.count())
+        return running_totals(counts, *arguments)
+
+    monkeypatch.setattr(distributions, "running_totals", watched)
+    local = rows.toPandas()
+    for fold, model in enumerate(Preprocessor(["x"]).fit_per_fold(rows, 3)):
+        values = local.x[local.fold != fold]
+        q1, median, q3 = values.fillna(values.median()).quantile([0.25, 0.5, 0.75])
+        assert model.numeric_rules[0][1:] == pytest.approx((median, q3 - q1), rel=1e-12)
+    assert sum(sorted_rows) < 20_000
