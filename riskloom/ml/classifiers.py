@@ -82,6 +82,7 @@ class TrainingSet:
     ``prepared()`` gives the fitted preprocessor, and the rows as vectors with both kinds of class
     weight. ``sizes`` and ``learn`` supply what has been worked out for several sets together.
     ``side_by_side`` is the number of sets that are fitted at once and so share the cores.
+    ``outcomes`` is a narrow copy of the rows' ids and labels, which spares reading the features.
     """
 
     def __init__(
@@ -91,9 +92,11 @@ class TrainingSet:
         sizes: ClassSizes | None = None,
         learn: Callable[[], PreprocessorModel] | None = None,
         side_by_side: int = 1,
+        outcomes: DataFrame | None = None,
     ):
         self.rows, self.features, self._side_by_side = rows, features, side_by_side
-        self.sizes = sizes or class_sizes(rows, LABEL)
+        self._outcomes = outcomes or rows
+        self.sizes = sizes or class_sizes(self._outcomes, LABEL)
         self._learn = learn or (lambda: Preprocessor(features).fit(rows))
         self.preprocessor = once(self._fit_preprocessor)
         self.prepared = once(self._prepare)
@@ -111,9 +114,13 @@ class TrainingSet:
             self.sizes.positive_only_weight(LABEL).alias(POSITIVE_ONLY),
         ]
 
-    def laid_out(self) -> DataFrame:
+    def weighted_outcomes(self) -> DataFrame:
+        """The id, the label and both kinds of class weight, in the layout of ``prepared()``."""
+        return self._laid_out(self._outcomes).select(APPLICANT, LABEL, *self.weights())
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The rows in a fixed layout, which makes a fit independent of how they were stored."""
-        spread = self.rows.repartition(self._task_count(self.preprocessor()), APPLICANT)
+        spread = rows.repartition(self._task_count(self.preprocessor()), APPLICANT)
         return spread.sortWithinPartitions(APPLICANT)
 
     def _fit_preprocessor(self) -> PreprocessorModel:
@@ -123,7 +130,7 @@ class TrainingSet:
 
     def _prepare(self) -> tuple[PreprocessorModel, DataFrame]:
         preprocessor = self.preprocessor()
-        encoded = preprocessor.transform(self.laid_out())
+        encoded = preprocessor.transform(self._laid_out(self.rows))
         return preprocessor, cut_lineage(encoded.select(VECTOR_COLUMN, LABEL, *self.weights()))
 
     def _task_count(self, preprocessor: PreprocessorModel) -> int:
@@ -228,7 +235,7 @@ class BoostedTrees(Candidate):
         )
         is_large = training.sizes.total >= _MIN_ROWS_TO_BIN and preprocessor.slot_count > 0
         if is_large and self.row_share == self.column_share == 1:
-            outcomes = training.laid_out().select(APPLICANT, LABEL, *training.weights())
+            outcomes = training.weighted_outcomes()
             model = fit_binned(boosting, preprocessor, training.rows, outcomes, training.own_cores)
         else:
             _, encoded = training.prepared()

@@ -42,6 +42,7 @@ class Folds:
     def __init__(self, pool: DataFrame, fold_count: int = FOLD_COUNT, seed: int = SEED):
         assignment = stratified_folds(pool, APPLICANT, LABEL, fold_count, seed).drop(LABEL)
         self.rows = cut_lineage(pool.join(assignment, APPLICANT))
+        self._outcomes = cut_lineage(self.rows.select(APPLICANT, LABEL, "fold"))
         self.fold_count = fold_count
         self.run_seconds: dict[str | int, float] = {}
         self._training_sets: dict[tuple, list[TrainingSet]] = {}
@@ -54,7 +55,7 @@ class Folds:
             for fold in range(self.fold_count)
             for label in (0, 1)
         ]
-        return [ClassSizes(*pair) for pair in batched(self.rows.agg(*counts).first(), 2)]
+        return [ClassSizes(*pair) for pair in batched(self._outcomes.agg(*counts).first(), 2)]
 
     def _without_each_fold(self, features: list[str]) -> list[TrainingSet]:
         if tuple(features) not in self._training_sets:
@@ -62,9 +63,14 @@ class Folds:
             learn_all = once(lambda: preprocessor.fit_per_fold(self.rows, self.fold_count))
 
             def without(fold: int) -> TrainingSet:
-                others = self.rows.where(F.col("fold") != fold)
+                is_outside = F.col("fold") != fold
                 return TrainingSet(
-                    others, features, self._sizes[fold], lambda: learn_all()[fold], self.fold_count
+                    self.rows.where(is_outside),
+                    features,
+                    self._sizes[fold],
+                    lambda: learn_all()[fold],
+                    self.fold_count,
+                    self._outcomes.where(is_outside),
                 )
 
             self._training_sets[tuple(features)] = list(map(without, range(self.fold_count)))

@@ -90,3 +90,20 @@ def test_a_task_holds_a_bounded_part_of_a_large_training_set(spark, row_count, s
     _, encoded = training.prepared()
     assert 4 * slot_count * row_count / encoded.rdd.getNumPartitions() <= 128 * 2**20
     assert encoded.count() == 500
+
+
+def test_folds_weigh_their_rows_without_reading_the_features(spark):
+    found = []
+
+    class Watched(classifiers.Prior):
+        def fit(self, training):
+            alone = classifiers.TrainingSet(training.rows, ["income"], learn=training.preprocessor)
+            found.append((training.weighted_outcomes(), alone.weighted_outcomes()))
+            return super().fit(training)
+
+    pool = applicants(spark, 300).withColumnRenamed("x", "income")
+    Folds(pool, fold_count=3).predict({"model": Experiment(Watched(), ["income"])})
+    assert len(found) == 3
+    for narrow, wide in found:
+        assert "income" not in narrow._jdf.queryExecution().optimizedPlan().toString()
+        assert narrow.rdd.glom().collect() == wide.rdd.glom().collect()
