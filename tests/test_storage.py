@@ -3,6 +3,7 @@
 import csv
 import math
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -68,6 +69,32 @@ def test_only_records_that_may_widen_a_type_are_taken_apart(spark, tmp_path, mon
     assert table.count() == len(lines) and sum(examined) < len(lines) / 10
 
 
+def test_batches_get_the_values_that_casting_each_field_gives(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    # Made-up fields on which CSV and number parsers tend to disagree.
+    texts = ["\ufeffmark", "bare\rreturn", '"so" called', '5" pipe', '"a\r\nb"', "NULL", '""', " "]
+    wholes = ["+7", "-0", "0" * 30 + "1", str(-(2**63)), str(2**63 - 1), '"12"', ""]
+    numbers = ["+.5", "5.", "-0.0", "1e999", "-1E-999", "4.9e-324", "nan", "9007199254740993", ""]
+    lines = map(",".join, product(texts, wholes, numbers, ["007"]))
+    (tmp_path / "t.csv").write_bytes("\n".join(["s,i,d,code", *lines]).encode())
+    table = read_csv_typed(spark, str(tmp_path), overrides={"code": "int"})
+    expected = read_csv_text(spark, str(tmp_path)).selectExpr(
+        "s", "bigint(i) AS i", "nanvl(double(d), NULL) AS d", "int(code) AS code"
+    )
+    assert table.dtypes == expected.dtypes
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect()))
+    assert "Generate" not in final_plan(table)
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [("", []), ("a\n", []), ('a\n""\n1\n""', [(None,), (1,), (None,)]), ("a,b\n,", [(None, None)])],
+)
+def test_files_with_next_to_nothing_in_them_keep_their_records(spark, tmp_path, text, expected):
+    (tmp_path / "t.csv").write_text(text)
+    assert read_csv_typed(spark, str(tmp_path)).collect() == expected
+
+
 def test_landed_columns_are_counted_without_unpivoting(spark, tmp_path):
     records = [(1, math.nan, "né"), (2, 0.5, None)]
     local_table(spark, records, "i bigint, d double, s string").write.parquet(
