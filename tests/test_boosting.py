@@ -1,5 +1,7 @@
 """Boosting on large training sets, against MLlib's own fit of the same made-up rows."""
 
+import gc
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -92,6 +94,26 @@ def test_more_rows_than_one_task_may_hold_get_more_tasks(rows, training, few_tre
     assert sum(row_counts) == ROW_COUNT and max(byte_counts) <= 350_000
 
 
+def test_passes_neither_copy_the_cache_nor_leave_imports_to_collect(
+    training, few_trees, monkeypatch, tmp_path
+):
+    levels, count, level_totals = [], boosting._Grower._count, boosting.level_totals
+
+    def watched_pass(self, blocks, *arguments):
+        levels.append(blocks.getStorageLevel())
+        return count(self, blocks, *arguments)
+
+    def watched_task(*arguments):
+        (tmp_path / str(os.getpid())).write_text(str(len(gc.get_objects())))
+        return level_totals(*arguments)
+
+    monkeypatch.setattr(boosting._Grower, "_count", watched_pass)
+    monkeypatch.setattr(boosting, "level_totals", watched_task)
+    few_trees.fit(training)
+    assert all(level.deserialized and level.useDisk for level in levels)
+    assert max(int(noted.read_text()) for noted in tmp_path.iterdir()) < 25_000
+
+
 def test_a_large_fit_survives_saving(rows, training, few_trees, without_vectors, tmp_path):
     model = few_trees.fit(training)
     model.save(f"{tmp_path}/model")
