@@ -11,7 +11,7 @@ from riskloom.loan_schema import LABELLED, LOAN_KEYS, LOAN_TABLES
 from riskloom.ml.error_analysis import labelled_cases
 from riskloom.ml.scoring import look_up_features
 from riskloom.operators.integrity import foreign_key_orphans, grain_check, primary_key_check
-from riskloom.operators.joins import attach_group_figures, salted_lookup
+from riskloom.operators.joins import attach_group_figures, hashed, salted_lookup
 from riskloom.operators.profiling import ValueCounts, column_profile, top_values
 from riskloom.operators.running_totals import running_totals
 from riskloom.operators.upsert import merge_by_key
@@ -64,6 +64,13 @@ def test_group_figures_are_broadcast_only_while_groups_are_few(hot_keys, many_pa
     assert few.exceptAll(many).isEmpty() and many.where("count IS NULL").isEmpty()
 
 
+def test_rows_are_chosen_by_key_without_being_sorted(spark, hot_keys, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    few, many = (hot_keys.join(hashed(spark.range(n).toDF("key")), "key") for n in (10, ROWS))
+    assert "hashpartitioning" not in final_plan(few) and "Sort" not in final_plan(many)
+    assert (few.count(), many.count()) == (ROWS // 3 + 3, 2 * ROWS // 3)
+
+
 def test_one_group_is_summed_by_equal_tasks_after_one_shuffle(spark, many_partitions, configure):
     configure({"spark.sql.shuffle.partitions": "64"})
     totals = running_totals(spark.range(ROWS).withColumn("n", F.lit(1)), [], ["id"], ["n"])
