land_csv_folder: check lines and infer types in one pass

Symptom: Landing read every CSV extract three times in full.
Evidence: One pass only checked that lines are whole records under a common header, a second inferred types and a third wrote the table; the first look at types also opened every split. At 0.01 GB: 6,268,158 rows and 242 MB read in 127 stages.
Fix: The pass that infers types now checks headers and quotes too, and hands over to joining lines if it finds a flaw. Its first look stops after the first records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2130 -> 2102 s, shuffle 0.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 25.67 -> 17.55 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 243 MB; at 6 GB of input CPU 7494 -> 8042 s, shuffle 2.60 -> 2.57 GB, spill 0.05 -> 0.30 GB, read 153.92 -> 105.24 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 772 -> 872 MB; with hot keys, at 1 GB of input CPU 2086 -> 2060 s, shuffle 0.44 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 17.79 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -12,6 +12,7 @@ from riskloom.sources.csv_records import (
     Records,
     fields,
     is_well_quoted,
+    line_fields,
     read_records,
     typed_fields,
     without_values,
@@ -67,10 +68,14 @@ def read_csv_text(
     return _text_columns(read_records(spark, path, encoding), path, strict)
 
 
-def _text_columns(source: Records, path: str, strict: bool = True) -> DataFrame:
-    header, records = source
+def _require_line_feeds(header: list[str], path: str) -> None:
     if any("\r" in name.replace("\r\n", "") for name in header):
         raise DataCheckError(f"the lines of {path} must end with a line feed")
+
+
+def _text_columns(source: Records, path: str, strict: bool = True) -> DataFrame:
+    header, records = source.header, source.rows
+    _require_line_feeds(header, path)
     record, values = F.col("text"), F.col("values")
     is_complete = F.size(values) == len(header)
     is_sound = F.when(record.contains("\n"), is_complete & is_well_quoted(record)).otherwise(
@@ -96,42 +101,56 @@ def _column_names(header: list[str]) -> list[str]:
     ]
 
 
-def infer_types(source: Records, path: str) -> dict[str, str]:
+def infer_types(source: Records, path: str) -> dict[str, str] | None:
     """The narrowest type that holds every value of each column; string if it has no values.
 
     A first look at a few records gives types that may still be too narrow. Every record is then
     tested against those in one match, and only the ones that fail are examined value by value. So
     the first look decides how long this takes, but never the result.
-    """
-    header, records = source
 
-    def widths(rows: DataFrame) -> dict[int, int]:
-        return _widths(_text_columns(Records(header, rows), path))
-
-    seen = widths(records.limit(_FIRST_LOOK_RECORDS))
+    The same pass tests whether unverified lines are whole records. If not, the result is None.
+    """
+    header = source.header
+    _require_line_feeds(header, path)
+
+    def widths(rows: DataFrame) -> dict[int, int] | None:
+        if source.unverified is not None:
+            return _widths(line_fields(rows, len(header)))
+        text_rows = _text_columns(Records(header, rows), path)
+        values = sql_text.array(map(sql_text.name, text_rows.columns), "string")
+        return _widths(text_rows.selectExpr(f"{values} AS values"))
+
+    # In one partition, the limit stops after the first records instead of opening every split.
+    seen = widths(source.rows.coalesce(1).limit(_FIRST_LOOK_RECORDS))
+    if seen is None:
+        return None
     patterns = (_SURELY_HELD[seen[at]] if at in seen else "" for at in range(len(header)))
-    others = widths(without_values(records, patterns))
+    others = widths(without_values(source, patterns))
+    if others is None:
+        return None
     widest = seen | {at: max(width, seen.get(at, 0)) for at, width in others.items()}
     return {column: _TYPES[widest.get(at, 2)] for at, column in enumerate(_column_names(header))}
 
 
-def _widths(text_rows: DataFrame) -> dict[int, int]:
-    """By position of each column with values, the place in ``_TYPES`` of the type they need."""
-    values = F.expr(sql_text.array(map(sql_text.name, text_rows.columns), "string"))
+def _widths(rows: DataFrame) -> dict[int, int] | None:
+    """By position of each column with values, the place in ``_TYPES`` of the type they need.
+
+    None if any of the rows lacks its list of ``values``.
+    """
     value = F.col("value")
     width = (
         F.when(value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull(), 0)
         .when(value.rlike(_DOUBLE), 1)
         .otherwise(2)
     )
-    return dict(
-        text_rows.select(values.alias("values"))
-        .select(F.posexplode("values").alias("position", "value"))
-        .where(value.isNotNull())
+    widths = dict(
+        rows.select(F.posexplode_outer("values").alias("position", "value"))
+        .where("position IS NULL OR value != ''")
         .groupBy("position")
         .agg(F.max(width))
         .collect()
     )
+    return None if None in widths else widths
 
 
 def read_csv_typed(
@@ -142,8 +161,11 @@ def read_csv_typed(
     Spark's own inference is not used because it trims padded numbers, turns text into booleans
     and dates, and picks 32-bit integers that the next extract may outgrow.
     """
-    source = read_records(spark, path, "UTF-8")
+    source = read_records(spark, path, "UTF-8", verify=False)
     inferred = infer_types(source, path)
+    if inferred is None:
+        source = source.joined(path)
+        inferred = infer_types(source, path)
     if not inferred:
         return _text_columns(source, path)
     declared = {column.lower(): data_type for column, data_type in (overrides or {}).items()}

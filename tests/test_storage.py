@@ -162,6 +162,63 @@ def test_stray_quotes_cannot_swallow_records(spark, tmp_path, split_size):
         read_csv_text(spark, f"{tmp_path}/pair.csv", strict=False).collect()
 
 
+def test_landing_reads_an_extract_once_for_its_types_and_once_for_its_rows(spark, tmp_path):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(file_system.getBytesRead() for file_system in file_systems)
+
+    (tmp_path / "t.csv").mkdir()
+    part = b"a,b\r\n" + b'1,"x, y"\r\n' * 50_000 + b"\r\n"
+    size = sum((tmp_path / "t.csv" / name).write_bytes(part) for name in ("one", "two"))
+    before = bytes_read()
+    land_folder(spark, str(tmp_path), f"{tmp_path}/tables")
+    assert (bytes_read() - before) // size == 2
+    landed = read_table(spark, f"{tmp_path}/tables", "t")
+    assert landed.groupBy("a", "b").count().collect() == [(1, "x, y", 100_000)]
+
+
+@pytest.fixture
+def read_parts(spark, tmp_path, configure, monkeypatch):
+    """Read made-up parts with their types, so that the first look sees a single record."""
+    monkeypatch.setattr(csv_files, "_FIRST_LOOK_RECORDS", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+
+    def read(parts: list[str]) -> list[tuple]:
+        for number, part in enumerate(parts):
+            (tmp_path / f"{number}.csv").write_bytes(part.encode())
+        return sorted(map(tuple, read_csv_typed(spark, str(tmp_path)).collect()), key=repr)
+
+    return read
+
+
+@pytest.mark.parametrize(
+    "parts, expected",
+    [
+        (['a,b\n1,x\n2,"y\nword,z"\n'], [(1, "x"), (2, "y\nword,z")]),
+        (['a,"b\n1,c"\n2,x\n'], [(2, "x")]),
+        (["a,b\nx,y\na,b\n"], [("a", "b"), ("x", "y")]),
+        (["a,b\n1,x\n", "\na,b\n2,y\n"], [(1, "x"), (2, "y")]),
+        (['a,b\n1,x\n\n1,x\n,""\n', "a,b\n", ""], [(1, "x"), (1, "x"), (None, None)]),
+    ],
+)
+def test_types_come_from_records_even_if_the_first_lines_look_whole(read_parts, parts, expected):
+    assert read_parts(parts) == expected
+
+
+@pytest.mark.parametrize(
+    "parts, message",
+    [
+        (["a,b\nx,y\nx,y\n", "b,a\ny,x\n"], "different headers"),
+        (["a,b\n" + "x,y\n" * 20, "\n" * 30 + "b,a\n"], "different headers"),
+        (['a,b\nx,y\nx,"open\n'], "never closed"),
+        (["a,b\rx,y\r"], "line feed"),
+    ],
+)
+def test_flawed_files_are_refused_while_types_are_inferred(read_parts, split_size, parts, message):
+    with pytest.raises(DataCheckError, match=message):
+        read_parts(parts)
+
+
 def test_only_a_files_first_record_is_its_header(spark, tmp_path):
     (tmp_path / "t.csv").write_text("\nx,,X\n1,2,3\nx,,X\n")
     rows = read_csv_text(spark, str(tmp_path))
