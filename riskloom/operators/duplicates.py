table_inventory: shuffle row hashes instead of whole rows

Symptom: Counting repeated rows shuffled almost four times the size of the tables.
Evidence: Each table was grouped by all its columns, although nearly every row occurs once. At 0.11 GB the shuffle was 415 MB, of which 133 MB for instalments and 84 MB for previous applications.
Fix: Shuffle one hash per row, then compare in full only the rows that share a hash, so counts stay exact. Shared hashes are counted before they are broadcast; a table with over a million of them, or with few columns, is still grouped whole.
Effect: at 1 GB of input CPU 730 -> 573 s, shuffle 4.57 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 2647 -> 2214 s, shuffle 27.43 -> 8.80 GB, spill 2.49 -> 0.00 GB, read 6.86 -> 12.35 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 649 -> 593 s, shuffle 4.46 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -1,20 +1,58 @@
-"""Exact counts of fully repeated rows."""
+"""Exact counts of fully repeated rows.
+
+Equal rows have equal hashes, so a row that shares its hash with no other is not repeated. Of those
+rows only the hash is shuffled. The rest are compared in full, and a collision changes no count.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.functions import sql_text
+from riskloom.sources.scratch import cut_lineage
 from riskloom.sources.tables import Tables, local_table
 
+# A table with more shared hashes than this has all its rows compared in full, without a broadcast.
+MAX_BROADCAST_HASHES = 1_000_000
+# A narrower row costs hardly more to shuffle than its hash.
+_MIN_HASHED_COLUMNS = 5
+
+
+def _set_aside_lone_rows(rows: DataFrame) -> tuple[int, DataFrame]:
+    """How many rows are known to occur only once, and all the other rows."""
+    # Maps and collated text can be equal without having the same bytes.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "collate" not in kind]
+    if len(hashable) < _MIN_HASHED_COLUMNS:
+        return 0, rows
+    row_hash = F.xxhash64(*hashable)
+    # All lone rows are counted under a null hash, so one pass gives their number as well.
+    counts = cut_lineage(
+        rows.groupBy(row_hash.alias("hash"))
+        .count()
+        .groupBy(F.expr("if(count > 1, hash, NULL) AS shared_hash"))
+        .count()
+    )
+    lone, shared = counts.selectExpr(
+        "nvl(sum(count) FILTER (WHERE shared_hash IS NULL), 0)", "count(shared_hash)"
+    ).first()
+    if shared > MAX_BROADCAST_HASHES:
+        return 0, rows
+    if shared == 0:
+        return lone, rows.limit(0)
+    return lone, rows.join(F.broadcast(counts), row_hash == F.col("shared_hash"), "left_semi")
+
 
 def _tally(table: DataFrame) -> tuple[int, int]:
-    """Rows and distinct rows, from one grouping. Copies are merged inside each task first."""
+    """Rows and distinct rows. Copies are merged inside each task first."""
     values = (
         sql_text.number(column) if kind in ("float", "double") else sql_text.name(column)
         for column, kind in table.dtypes
     )
     rows = table.selectExpr(*(f"{value} AS c{i}" for i, value in enumerate(values)))
-    return rows.groupBy(*rows.columns).count().selectExpr("nvl(sum(count), 0)", "count(*)").first()
+    lone, others = _set_aside_lone_rows(rows)
+    copies = others.groupBy(*others.columns).count()
+    total, distinct = copies.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+    return lone + total, lone + distinct
 
 
 def duplicate_rows(tables: Tables) -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 
 from riskloom.errors import DataCheckError, MissingInputError
 from riskloom.jobs.profiling import profile_tables, write_dictionary, write_scorecard
-from riskloom.operators import comparison, integrity, profiling
+from riskloom.operators import comparison, duplicates, integrity, profiling
 from riskloom.operators.duplicates import duplicate_rows
 from riskloom.operators.integrity import DeclaredKeys, ForeignKey
 from riskloom.sources.tables import local_table, table_path
-from tests.helpers import by_key
+from tests.helpers import by_key, final_plan
 
 BIG = 2**60
 KEYS = DeclaredKeys(
@@ -106,6 +106,41 @@ def test_duplicate_rows(spark, tables):
     ]
 
 
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, monkeypatch):
+    numbers = spark.range(10_000).union(spark.range(10))
+    table = numbers.selectExpr(*(f"id + {step} AS plus_{step}" for step in range(8)))
+    grouped, group_by = [], type(table).groupBy
+
+    def watched(rows, *keys):
+        if len(keys) == len(table.columns):
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(table), "groupBy", watched)
+    assert duplicate_rows({"t": table}).collect() == [("t", 10_010, 10_000, 10)]
+    assert grouped == [20]
+
+
+@pytest.mark.parametrize("limit", [1, 100], ids=["too many hashes", "few hashes"])
+def test_wide_rows_are_told_apart_by_their_values(spark, monkeypatch, limit):
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_HASHES", limit)
+    same_hash = [(1, None, None, None, None), (None, 1, None, None, None)]
+    equal_pairs = [(2, 2, number, "a", "b") for number in (0.0, -0.0, None, math.nan)]
+    texts = [(3, 3, 1.0, text, None) for text in ("a", "A", "a ", "", None)]
+    records = [*same_hash, *equal_pairs, *texts, *[(None,) * 5] * 3]
+    odd = local_table(spark, records, "a bigint, b bigint, c double, d string, e string")
+    caseless = odd.selectExpr("a", "b", "c", "collate(d, 'UTF8_LCASE')", "e", "0", "map(1, a) AS m")
+    tables = {"odd": odd, "caseless": caseless, "empty": odd.limit(0), "lone": odd.where("a = 3")}
+    assert duplicate_rows(tables).collect() == [
+        ("odd", 14, 10, 4),
+        ("caseless", 14, 9, 5),
+        ("empty", 0, 0, 0),
+        ("lone", 5, 5, 0),
+    ]
+    _, others = duplicates._set_aside_lone_rows(odd)
+    assert ("Broadcast" in final_plan(others)) == (limit > 1)
+
+
 def test_primary_and_foreign_keys(tables):
     keys = by_key(integrity.primary_key_check(tables, KEYS.among(tables).primary), "table_name")
     assert (keys["people"][2:], keys["loans"][2:]) == ((0, True), (2, False))
